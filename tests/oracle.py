@@ -1,0 +1,60 @@
+"""Compare a Spark result with DuckDB reference SQL over the same Parquet tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+import math
+import os
+from collections import Counter
+
+import duckdb
+
+TABLES = ["order_facts", "order_reviews", "metric_history", "whatif_scenarios", "booster_trees", "sentiment_terms"]
+
+
+def duck(root: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("set TimeZone = 'UTC'")
+    for t in TABLES:
+        p = os.path.join(root, f"{t}.parquet")
+        if os.path.exists(p):
+            con.execute(f"create view {t} as select * from read_parquet('{p}')")
+    return con
+
+
+def _norm(v, places: int):
+    if v is None:
+        return None
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "nan"
+        return round(v, places) + 0.0
+    if isinstance(v, decimal.Decimal):
+        return round(float(v), places) + 0.0
+    if isinstance(v, (dt.datetime, dt.date)):
+        return v.isoformat()
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x, places) for x in v)
+    if hasattr(v, "item"):
+        return _norm(v.item(), places)
+    return v
+
+
+def rows_of_spark(df, places: int = 9) -> Counter:
+    return Counter(tuple(_norm(x, places) for x in r) for r in df.collect())
+
+
+def rows_of_duck(con, sql: str, places: int = 9) -> Counter:
+    return Counter(tuple(_norm(x, places) for x in r) for r in con.execute(sql).fetchall())
+
+
+def assert_same(df, root: str, sql: str, places: int = 9) -> None:
+    got = rows_of_spark(df, places)
+    want = rows_of_duck(duck(root), sql, places)
+    missing = want - got
+    extra = got - want
+    assert not missing and not extra, (
+        f"{sum(missing.values())} rows missing, {sum(extra.values())} extra; "
+        f"e.g. missing {list(missing)[:3]} extra {list(extra)[:3]}"
+    )

@@ -1,0 +1,43 @@
+"""Cohort jobs against their DuckDB reference SQL on the shared test tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from rebuy.plans import cohort_jobs as J
+from rebuy.plans import cohort_sql as Q
+from tests.oracle import assert_same
+
+CASES = [
+    (J.read_order_facts, Q.READ_ORDER_FACTS_SQL),
+    (J.read_reviews, Q.READ_REVIEWS_SQL),
+    (J.delivered_orders, Q.DELIVERED_ORDERS_SQL),
+    (J.dataset_end, Q.DATASET_END_SQL),
+    (J.first_order, Q.FIRST_ORDER_SQL),
+    (J.second_purchase, Q.SECOND_PURCHASE_SQL),
+    (J.censoring_cohort, Q.CENSORING_COHORT_SQL),
+    (J.repeat_label, Q.REPEAT_LABEL_SQL),
+    (J.attach_review, Q.ATTACH_REVIEW_SQL),
+    (J.features, Q.CUSTOMER_FEATURES_SQL),
+    (J.cohort_summary, Q.COHORT_SUMMARY_SQL),
+    (J.purchase_calendar, Q.PURCHASE_CALENDAR_SQL),
+    (J.label_window_sweep, Q.LABEL_WINDOW_SWEEP_SQL),
+    (J.repeat_rate_by_first_month, Q.REPEAT_RATE_BY_FIRST_MONTH_SQL),
+    (J.repeat_rate_by_state, Q.REPEAT_RATE_BY_STATE_SQL),
+    (J.time_to_second_purchase, Q.TIME_TO_SECOND_PURCHASE_SQL),
+    (J.censored_customers, Q.CENSORED_CUSTOMERS_SQL),
+    (J.tied_first_orders, Q.TIED_FIRST_ORDERS_SQL),
+    (J.multi_review_first_orders, Q.MULTI_REVIEW_FIRST_ORDERS_SQL),
+    (J.customer_purchase_history, Q.CUSTOMER_PURCHASE_HISTORY_SQL),
+    (J.imputation_counts, Q.IMPUTATION_COUNTS_SQL),
+    (J.feature_contract_checks, Q.FEATURE_CONTRACT_CHECKS_SQL),
+    (J.customer_features, Q.CUSTOMER_FEATURES_SQL),
+    (J.feature_table_round_trip, Q.CUSTOMER_FEATURES_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+def test_matches_reference_sql(spark, request, scale, job, sql):
+    root = request.getfixturevalue(scale)
+    assert_same(job(spark, root), root, sql)
