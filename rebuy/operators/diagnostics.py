@@ -98,7 +98,7 @@ def tied_first_orders(delivered: DataFrame) -> DataFrame:
     top = C.earliest_instants(delivered.select(KEY, "order_id", "purchased_at"))
     first = top.filter((F.col("_instant") == 1) & F.col("purchased_at").isNotNull())
     # Collapse stored repeats of one order before counting.
-    orders = first.groupBy(KEY, "purchased_at", "order_id").agg()
+    orders = first.select(KEY, "purchased_at", "order_id").distinct()
     g = orders.groupBy(KEY, "purchased_at").agg(
         F.count(F.lit(1)).alias("tied_orders"), F.min("order_id").alias("chosen_order_id")
     )
