@@ -47,6 +47,18 @@ def job_dir(spark: SparkSession, name: str, fresh: bool = False) -> str:
     return f"{base}/{uuid.uuid4().hex}" if fresh else base
 
 
+def stable(df):
+    """Materialise ``df`` as a reliable checkpoint in the shared folder and cut its lineage.
+
+    Used where a job reads the same intermediate table several times (a
+    scored cohort feeding several metrics, folds feeding several fits): the
+    plan runs once, and a lost executor re-reads the checkpoint instead of
+    recomputing the feature build.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def tuned(builder: SparkSession.Builder) -> SparkSession.Builder:
     """Settings every job relies on: UTC wall-clock times and adaptive execution."""
     return (
