@@ -11,6 +11,8 @@ from rebuy import schemas as S
 # Categorical inputs have a handful of levels; more than this means a wrong column.
 MAX_LEVELS = 10_000
 KEY_SHIFT = 50
+# Stand-in for a missing numeric input inside model vectors.
+MISSING = -1.0e12
 
 
 class DesignError(ValueError):
@@ -62,8 +64,13 @@ class Encoding:
         return F.concat(*[one_hot(c, self.levels[c]) for c in self.columns], F.array(*numeric))
 
     def vector(self) -> Column:
-        """The design row as an MLlib vector; a missing input becomes NaN."""
-        arr = F.transform(self.features(), lambda v: F.coalesce(v, F.lit(float("nan"))))
+        """The design row as an MLlib vector for the tree learner.
+
+        MLlib trees take finite values only, so a missing input becomes
+        ``MISSING``, below every real value: a split can then send exactly the
+        missing rows (with the smallest values) to the left.
+        """
+        arr = F.transform(self.features(), lambda v: F.coalesce(v, F.lit(MISSING)))
         return array_to_vector(arr)
 
 

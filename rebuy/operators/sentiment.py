@@ -104,7 +104,7 @@ def tfidf_rows(ngrams: DataFrame, weights: TermWeights, keep: list[str]) -> Data
 
 
 def fit(ngrams: DataFrame, polarity: str = "polarity", vocab: DataFrame | None = None,
-        max_iter: int = 1000, tol: float = 1e-12) -> tuple[TermWeights, LogisticRegressionModel]:
+        max_iter: int = 1000, tol: float = 1e-11) -> tuple[TermWeights, LogisticRegressionModel]:
     """Fit the L2 logistic regression (C = 1, intercept unpenalised) on TF-IDF vectors.
 
     Spark minimises mean log-loss + regParam/2·|w|², so regParam = 1/(C·n)

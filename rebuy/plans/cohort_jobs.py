@@ -15,7 +15,7 @@ from rebuy import schemas as S
 from rebuy.operators import cohort as C
 from rebuy.operators import contracts as Q
 from rebuy.operators import diagnostics as D
-from rebuy.session import job_dir
+from rebuy.session import job_dir, stable
 from rebuy.sources.feature_store import read_feature_table, write_feature_table
 from rebuy.sources.tables import Tables
 
@@ -76,6 +76,22 @@ def features(spark: SparkSession, root: str, window_days: int = W) -> DataFrame:
     return C.customer_features(t.order_facts(), t.reviews(), window_days)
 
 
+_BUILT: dict[tuple, DataFrame] = {}
+
+
+def built_features(spark: SparkSession, root: str, window_days: int = W) -> DataFrame:
+    """The feature table, built once per session and folder and kept as a checkpoint.
+
+    Training, scoring and evaluation jobs read the table many times; the
+    checkpoint in the shared folder makes those reads cheap and lets a lost
+    executor recover without rebuilding the cohort.
+    """
+    key = (spark.sparkContext.applicationId, root, window_days)
+    if key not in _BUILT:
+        _BUILT[key] = stable(features(spark, root, window_days))
+    return _BUILT[key]
+
+
 def build_feature_table(spark: SparkSession, root: str, out_path: str, window_days: int = W) -> dict:
     """Build, write (replacing, sorted by customer) and summarise the feature table."""
     write_feature_table(features(spark, root, window_days), out_path)

@@ -16,7 +16,7 @@ from rebuy import schemas as S
 from rebuy.functions.columns import has_review_text, mask_customer_id, round_half_even
 from rebuy.operators import metrics as M
 from rebuy.operators.published import DEFAULT_VERSION, SentimentModel, score_published
-from rebuy.plans.cohort_jobs import features
+from rebuy.plans.cohort_jobs import built_features as features
 from rebuy.session import job_dir
 from rebuy.sources.tables import Tables
 

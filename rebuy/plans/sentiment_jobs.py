@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rebuy.operators import sentiment as SM
-from rebuy.plans.cohort_jobs import features
+from rebuy.plans.cohort_jobs import built_features as features
 from rebuy.session import stable
 
 KEY = "customer_unique_id"
