@@ -53,18 +53,12 @@ def _tree_expression(nodes: dict[int, dict], node_id: int, inputs: dict[str, Col
     return F.when(x.isNull(), on_null).when(goes_left, left).otherwise(right)
 
 
-def booster_margin(trees: DataFrame, version: str = DEFAULT_VERSION, inputs: dict[str, Column] | None = None) -> Column:
-    """Sum over the version's trees of the reached leaf value (log-odds).
-
-    A numeric split sends a value at or below the threshold left; a
-    categorical split sends an equal value left; a null input follows
-    ``default_left``.  ``inputs`` maps model-input names to columns (default:
-    the columns of the same names).
-    """
+def load_trees(trees: DataFrame, version: str = DEFAULT_VERSION) -> dict[int, dict[int, dict]]:
+    """Nodes of every tree of ``version``: tree id → node id → node fields (size-checked)."""
     rows = (
         trees.filter(F.col("model_version") == F.lit(version))
         .select("tree_id", "node_id", "feature", "threshold", "category", "default_left",
-                "left_child", "right_child", "leaf_value")
+                "left_child", "right_child", "leaf_value", "cover")
         .distinct()
         .limit(MAX_TREE_NODES + 1)
         .collect()
@@ -76,6 +70,18 @@ def booster_margin(trees: DataFrame, version: str = DEFAULT_VERSION, inputs: dic
     by_tree: dict[int, dict[int, dict]] = {}
     for r in rows:
         by_tree.setdefault(r["tree_id"], {})[r["node_id"]] = r.asDict()
+    return by_tree
+
+
+def booster_margin(trees: DataFrame, version: str = DEFAULT_VERSION, inputs: dict[str, Column] | None = None) -> Column:
+    """Sum over the version's trees of the reached leaf value (log-odds).
+
+    A numeric split sends a value at or below the threshold left; a
+    categorical split sends an equal value left; a null input follows
+    ``default_left``.  ``inputs`` maps model-input names to columns (default:
+    the columns of the same names).
+    """
+    by_tree = load_trees(trees, version)
     inputs = inputs or {n: F.col(n) for n in S.MODEL_INPUTS}
     parts = [_tree_expression(by_tree[t], 0, inputs) for t in sorted(by_tree)]
     total = parts[0]

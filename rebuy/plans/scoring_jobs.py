@@ -169,3 +169,83 @@ def campaign_top_list(spark: SparkSession, root: str) -> DataFrame:
     out = job_dir(spark, "campaign_top_list")
     write_top_list(top_list(scored_cohort(spark, root)), out)
     return spark.read.parquet(out)
+
+
+MAX_SCENARIOS = 10_000
+
+
+def scenarios(spark: SparkSession, root: str) -> DataFrame:
+    """What-if scenarios (a small, size-checked table)."""
+    table = Tables(spark, root).whatif_scenarios()
+    if table.limit(MAX_SCENARIOS + 1).count() > MAX_SCENARIOS:
+        raise ValueError(f"more than {MAX_SCENARIOS} what-if scenarios")
+    return table
+
+
+def what_if_scores(spark: SparkSession, root: str, version: str = DEFAULT_VERSION) -> DataFrame:
+    """Each cohort row under each scenario: non-null overrides replace the row's model inputs.
+
+    The scenario table is small and size-checked, so it is broadcast; the
+    cohort streams past it once and both scores are column expressions.
+    """
+    t = Tables(spark, root)
+    trees = t.booster_trees()
+    scored = scored_cohort(spark, root, version).select(KEY, *S.MODEL_INPUTS, F.col("propensity").alias("base_propensity"))
+    sc = scenarios(spark, root).select("scenario_id", *[F.col(n).alias(f"_s_{n}") for n in S.MODEL_INPUTS])
+    edited = {n: F.coalesce(F.col(f"_s_{n}").cast(S.MODEL_INPUT_TYPES[n]), F.col(n)) for n in S.MODEL_INPUTS}
+    from rebuy.operators.published import booster_margin, sigmoid
+
+    out = scored.crossJoin(F.broadcast(sc)).withColumn("propensity", sigmoid(booster_margin(trees, version, edited)))
+    return out.select(
+        KEY, "scenario_id", "base_propensity", "propensity",
+        (F.col("propensity") - F.col("base_propensity")).alias("delta"),
+    )
+
+
+def what_if_summary(spark: SparkSession, root: str, version: str = DEFAULT_VERSION) -> DataFrame:
+    rows = what_if_scores(spark, root, version)
+    per = rows.groupBy("scenario_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg("base_propensity").alias("mean_base_propensity"),
+        F.avg("propensity").alias("mean_propensity"),
+        F.count_if(F.col("delta") > 1e-12).alias("_up"),
+        F.count_if(F.col("delta") < -1e-12).alias("_down"),
+    )
+    every = scenarios(spark, root).select("scenario_id", "description")
+    j = every.join(per, "scenario_id", "left")
+    n = F.coalesce(F.col("rows"), F.lit(0)).cast("bigint")
+    return j.select(
+        "scenario_id", "description", n.alias("rows"),
+        "mean_base_propensity", "mean_propensity",
+        (F.col("mean_propensity") - F.col("mean_base_propensity")).alias("mean_delta"),
+        F.try_divide(F.col("_up").cast("double"), F.col("rows").cast("double")).alias("share_up"),
+        F.try_divide(F.col("_down").cast("double"), F.col("rows").cast("double")).alias("share_down"),
+    )
+
+
+def score_attributions(spark: SparkSession, root: str, version: str = DEFAULT_VERSION) -> DataFrame:
+    from rebuy.operators.explain import TreeExplainer
+
+    explainer = TreeExplainer(Tables(spark, root).booster_trees(), version)
+    return explainer.explode(scored_cohort(spark, root, version), [KEY])
+
+
+def mean_abs_attribution(spark: SparkSession, root: str, version: str = DEFAULT_VERSION) -> DataFrame:
+    """Mean |contribution| and mean contribution per input, ranked (ties by input order)."""
+    from rebuy.operators.explain import TreeExplainer
+
+    explainer = TreeExplainer(Tables(spark, root).booster_trees(), version)
+    contrib = scored_cohort(spark, root, version).select(explainer.contributions().alias("_c"))
+    k = len(S.MODEL_INPUTS)
+    sums = contrib.agg(
+        *[F.avg(F.abs(F.col("_c")[i])).alias(f"a{i}") for i in range(k)],
+        *[F.avg(F.col("_c")[i]).alias(f"m{i}") for i in range(k)],
+    )
+    long = sums.select(F.inline(F.array(*[
+        F.struct(F.lit(n).alias("feature"), F.lit(i).alias("_pos"), F.col(f"a{i}").alias("mean_abs_contribution"),
+                 F.col(f"m{i}").alias("mean_contribution"))
+        for i, n in enumerate(S.MODEL_INPUTS)
+    ])))
+    w = Window.orderBy(F.col("mean_abs_contribution").desc_nulls_last(), F.col("_pos"))
+    return long.select("feature", "mean_abs_contribution", "mean_contribution",
+                       F.row_number().over(w).cast("bigint").alias("rank"))
