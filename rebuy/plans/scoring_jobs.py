@@ -249,3 +249,18 @@ def mean_abs_attribution(spark: SparkSession, root: str, version: str = DEFAULT_
     w = Window.orderBy(F.col("mean_abs_contribution").desc_nulls_last(), F.col("_pos"))
     return long.select("feature", "mean_abs_contribution", "mean_contribution",
                        F.row_number().over(w).cast("bigint").alias("rank"))
+
+
+def permutation_importance_published(spark: SparkSession, root: str, version: str = DEFAULT_VERSION) -> DataFrame:
+    from rebuy.operators.importance import permutation_importance
+    from rebuy.operators.published import booster_margin, load_trees
+
+    t = Tables(spark, root)
+    trees = t.booster_trees()
+    used = {n["feature"] for nodes in load_trees(trees, version).values() for n in nodes.values() if n["feature"]}
+    rows = scored_cohort(spark, root, version).select(*S.MODEL_INPUTS, F.col(LABEL).cast("boolean").alias(LABEL))
+    margin = booster_margin(trees, version)
+    return permutation_importance(
+        rows, S.MODEL_INPUTS, lambda df: df.withColumn("_score", margin), LABEL,
+        unused=set(S.MODEL_INPUTS) - used,
+    )
