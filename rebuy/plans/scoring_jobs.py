@@ -17,7 +17,7 @@ from rebuy.functions.columns import has_review_text, mask_customer_id, round_hal
 from rebuy.operators import metrics as M
 from rebuy.operators.published import DEFAULT_VERSION, SentimentModel, score_published
 from rebuy.plans.cohort_jobs import built_features as features
-from rebuy.session import job_dir
+from rebuy.session import job_dir, stable
 from rebuy.sources.tables import Tables
 
 KEY = "customer_unique_id"
@@ -264,3 +264,57 @@ def permutation_importance_published(spark: SparkSession, root: str, version: st
         rows, S.MODEL_INPUTS, lambda df: df.withColumn("_score", margin), LABEL,
         unused=set(S.MODEL_INPUTS) - used,
     )
+
+
+def score_recent_first_buyers(spark: SparkSession, root: str, version: str = DEFAULT_VERSION,
+                              window_days: int = S.LABEL_WINDOW_DAYS) -> DataFrame:
+    """Score the customers too recent for a label and write the campaign list."""
+    from rebuy.operators import cohort as C
+
+    t = Tables(spark, root)
+    rows = C.feature_columns(
+        C.cohort_rows(t.order_facts(), t.reviews(), window_days, censored=True),
+        [F.col("purchased_at").alias("first_purchased_at")],
+    )
+    scored = score_published(rows, t.booster_trees(), t.sentiment_terms(), version)
+    out = job_dir(spark, "score_recent_first_buyers")
+    scored.select(KEY, "first_purchased_at", "review_sentiment", "margin", "propensity").write.mode(
+        "overwrite"
+    ).parquet(out)
+    return spark.read.parquet(out)
+
+
+def approx_score_cutoff(spark: SparkSession, root: str) -> DataFrame:
+    """0.9 quantile from a mergeable sketch: rank error at most n/10,000, one of the scores."""
+    return scored_cohort(spark, root).agg(
+        F.percentile_approx(F.col("propensity"), F.lit(0.9), F.lit(10_000)).alias("cutoff")
+    )
+
+
+def approx_roc_auc(spark: SparkSession, root: str, places: int = 6, max_error: float = 0.001) -> DataFrame:
+    """AUC from scores rounded to ``places`` decimals, exact when the bound is not met.
+
+    Scores sharing a rounded value count as ties, which moves the AUC by at
+    most half the share of positive-negative pairs inside one bin; that bound
+    is computed alongside, and the exact distinct-score AUC is used instead
+    when it exceeds ``max_error``.
+    """
+    scored = stable(scored_cohort(spark, root).select("propensity", LABEL))
+    binned = scored.withColumn("propensity", F.bround("propensity", places))
+    table = M.score_table(binned, "propensity", LABEL)
+    row = table.groupBy().agg(
+        F.sum(F.col("pos") * F.col("neg")).alias("_same"),
+        F.first("pos_total").alias("_p"),
+        F.first("neg_total").alias("_n"),
+    ).first()
+    if row["_p"] and row["_n"] and row["_same"] / (2.0 * row["_p"] * row["_n"]) <= max_error:
+        return M.ranking_metrics(table).select("roc_auc")
+    return M.ranking_metrics(M.score_table(scored, "propensity", LABEL)).select("roc_auc")
+
+
+def approx_distinct_customers(spark: SparkSession, root: str) -> DataFrame:
+    """HyperLogLog++ count of distinct customers with a delivered order (0.5% standard error)."""
+    from rebuy.operators import cohort as C
+
+    delivered = C.delivered_orders(Tables(spark, root).order_facts())
+    return delivered.agg(F.approx_count_distinct(KEY, rsd=0.005).cast("bigint").alias("customers"))
