@@ -45,6 +45,13 @@ class Encoding:
         self.columns = list(columns or S.CATEGORICAL)
         self.levels = {c: levels(training, c) for c in self.columns}
 
+    @classmethod
+    def from_levels(cls, levels: dict[str, list[str | None]]) -> "Encoding":
+        enc = cls.__new__(cls)
+        enc.columns = list(levels)
+        enc.levels = {c: list(v) for c, v in levels.items()}
+        return enc
+
     def width(self) -> int:
         return sum(len(v) for v in self.levels.values()) + len(S.NUMERIC)
 

@@ -83,6 +83,12 @@ class TermWeights:
         self.terms = [r["term"] for r in rows]
         self.idf = [math.log((1 + n_rows) / (1 + r["doc_count"])) + 1 for r in rows]
 
+    @classmethod
+    def from_lists(cls, terms: list[str], idf: list[float]) -> "TermWeights":
+        w = cls.__new__(cls)
+        w.terms, w.idf = list(terms), list(idf)
+        return w
+
     def vectors(self, rows: DataFrame, terms_col: str = "terms", out_col: str = "tfidf") -> DataFrame:
         """Add the unit-length TF-IDF vector of ``terms_col`` (sparse, vocabulary order)."""
         counter = CountVectorizerModel.from_vocabulary(self.terms, inputCol=terms_col, outputCol="_tf")
