@@ -160,19 +160,25 @@ def attach_review(cohort: DataFrame, reviews: DataFrame, order_col: str = "first
     return cohort.join(r, cohort[order_col] == r["_review_order_id"], "left").drop("_review_order_id")
 
 
-def cohort_rows(orders: DataFrame, reviews: DataFrame, window_days: int, censored: bool = False) -> DataFrame:
+def cohort_rows(orders: DataFrame, reviews: DataFrame, window_days: int, censored: bool | None = False,
+                end: DataFrame | None = None) -> DataFrame:
     """First-order rows of the cohort (or of the censored customers) joined to reviews.
 
     Columns keep their source names and nulls; ``feature_columns`` applies the
     defaults.  With ``censored`` the rows are the customers too recent for a
     label, those whose first purchase is after the cutoff (a null time is
-    excluded from both).
+    excluded from both); with ``censored=None`` every customer with a
+    non-null first time.  ``end`` (a one-row dataset end) overrides the end
+    found in ``orders``, for rebuilding a subset of customers.
     """
     delivered = delivered_orders(orders)
-    st = with_cutoff(customer_state(delivered), dataset_end(delivered), window_days)
+    end = dataset_end(delivered) if end is None else end
+    st = with_cutoff(customer_state(delivered), end, window_days)
     keep = in_cohort(window_days)
     if censored:
         keep = F.coalesce(F.col("purchased_at") > F.col("cutoff"), F.lit(False))
+    elif censored is None:
+        keep = F.col("purchased_at").isNotNull()
     st = st.filter(keep).withColumn("repeated_within_window", repeat_flag(window_days))
     return attach_review(st, reviews, "order_id")
 
@@ -200,9 +206,10 @@ def feature_columns(rows: DataFrame, extra: list[str] | None = None) -> DataFram
     )
 
 
-def customer_features(orders: DataFrame, reviews: DataFrame, window_days: int = S.LABEL_WINDOW_DAYS) -> DataFrame:
+def customer_features(orders: DataFrame, reviews: DataFrame, window_days: int = S.LABEL_WINDOW_DAYS,
+                      end: DataFrame | None = None) -> DataFrame:
     """The labelled feature table: one row per cohort customer and matching review row."""
-    return feature_columns(cohort_rows(orders, reviews, window_days))
+    return feature_columns(cohort_rows(orders, reviews, window_days, end=end))
 
 
 def cohort_summary(features: DataFrame) -> DataFrame:
