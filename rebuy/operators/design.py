@@ -77,8 +77,11 @@ class Encoding:
         ``MISSING``, below every real value: a split can then send exactly the
         missing rows (with the smallest values) to the left.
         """
-        arr = F.transform(self.features(), lambda v: F.coalesce(v, F.lit(MISSING)))
-        return array_to_vector(arr)
+        return array_to_vector(self.model_array())
+
+    def model_array(self) -> Column:
+        """The design row as the trees read it: a missing input becomes ``MISSING``."""
+        return F.transform(self.features(), lambda v: F.coalesce(v, F.lit(MISSING)))
 
 
 def model_ready(features: DataFrame) -> DataFrame:

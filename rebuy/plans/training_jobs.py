@@ -52,9 +52,7 @@ class Propensity:
     trees: B.BoostedTrees
 
     def score(self, rows: DataFrame, out: str = "propensity") -> DataFrame:
-        return self.trees.score(rows.withColumn("_features", self.encoding.vector()), "_features", out).drop(
-            "_features"
-        )
+        return rows.withColumn(out, self.trees.propensity(self.encoding.model_array()))
 
 
 def fit_model(train: DataFrame, params: B.BoostParams | None = None, weight: str | None = None,

@@ -1,14 +1,13 @@
 """Save and load fitted models with Spark writers, so any executor-visible folder works.
 
-A propensity model is stored as its category levels and booster header
-(small Parquet tables) plus one MLlib tree per round; a sentiment model as its
+A propensity model is stored as three small Parquet tables: category levels,
+the booster header and the tree nodes; a sentiment model as its
 vocabulary with idf (Parquet) plus the MLlib logistic-regression model.
 """
 
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.ml.regression import DecisionTreeRegressionModel
 from pyspark.sql import SparkSession
 
 from rebuy.operators import boosting as B
@@ -26,8 +25,11 @@ def save_propensity(spark: SparkSession, model, path: str) -> None:
         [(float(trees.prior), float(trees.learning_rate), trees.n_trees, trees.validation_log_loss)],
         "prior double, learning_rate double, n_trees int, validation_log_loss double",
     ).coalesce(1).write.mode("overwrite").parquet(f"{path}/header")
-    for i, tree in enumerate(trees.trees):
-        tree.write().overwrite().save(f"{path}/trees/{i:05d}")
+    spark.createDataFrame(
+        trees.node_rows(),
+        "tree_id int, node_id int, feature_index int, threshold double, left_child int, right_child int, "
+        "leaf_value double",
+    ).coalesce(1).write.mode("overwrite").parquet(f"{path}/trees")
 
 
 def load_propensity(spark: SparkSession, path: str):
@@ -39,8 +41,9 @@ def load_propensity(spark: SparkSession, path: str):
     for r in sorted(rows, key=lambda r: (r["column"], r["position"])):
         levels.setdefault(r["column"], []).append(r["level"])
     enc = D.Encoding.from_levels(levels)
-    trees = [DecisionTreeRegressionModel.load(f"{path}/trees/{i:05d}") for i in range(header["n_trees"])]
-    booster = B.BoostedTrees(header["prior"], header["learning_rate"], trees, header["validation_log_loss"])
+    nodes = [tuple(r) for r in spark.read.parquet(f"{path}/trees").collect()]
+    booster = B.BoostedTrees.from_node_rows(header["prior"], header["learning_rate"], nodes,
+                                            header["validation_log_loss"])
     return Propensity(enc, booster)
 
 
