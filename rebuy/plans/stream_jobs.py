@@ -37,9 +37,9 @@ SCORE_SCHEMA = T.StructType([
 ])
 
 
-def _sources(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    orders = read_stream(spark, root, "order_facts", S.ORDER_FACTS_SCHEMA)
-    reviews = read_stream(spark, root, "order_reviews", S.ORDER_REVIEWS_SCHEMA)
+def _sources(spark: SparkSession, root: str, max_files: int = 100) -> tuple[DataFrame, DataFrame]:
+    orders = read_stream(spark, root, "order_facts", S.ORDER_FACTS_SCHEMA, max_files)
+    reviews = read_stream(spark, root, "order_reviews", S.ORDER_REVIEWS_SCHEMA, max_files)
     return orders, reviews
 
 
@@ -56,17 +56,19 @@ def _write_summary(stream: FeatureStream, batch_id: int) -> None:
         "overwrite").parquet(f"{stream.folder}/summary/batch={batch_id}")
 
 
-def stream_customer_features(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+def stream_customer_features(spark: SparkSession, root: str, folder: str | None = None,
+                             max_files: int = 100) -> DataFrame:
     folder = folder or job_dir(spark, "stream_customer_features", fresh=True)
     stream = feature_stream(spark, folder, _write_summary)
-    stream.run(*_sources(spark, root)).awaitTermination()
+    stream.run(*_sources(spark, root, max_files)).awaitTermination()
     return stream.current()
 
 
-def stream_cohort_summary(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+def stream_cohort_summary(spark: SparkSession, root: str, folder: str | None = None,
+                          max_files: int = 100) -> DataFrame:
     folder = folder or job_dir(spark, "stream_cohort_summary", fresh=True)
     stream = feature_stream(spark, folder, _write_summary)
-    stream.run(*_sources(spark, root)).awaitTermination()
+    stream.run(*_sources(spark, root, max_files)).awaitTermination()
     return C.cohort_summary(stream.current())
 
 
