@@ -33,8 +33,10 @@ def _direction(node: dict, x: Column) -> Column:
     """True when the row goes left at ``node`` (null follows ``default_left``)."""
     if node["category"] is not None:
         goes_left = x == F.lit(node["category"])
-    else:
+    elif node["threshold"] is not None:
         goes_left = x <= F.lit(float(node["threshold"]))
+    else:
+        goes_left = F.lit(False)
     return F.when(x.isNull(), F.lit(bool(node["default_left"]))).otherwise(F.coalesce(goes_left, F.lit(False)))
 
 
@@ -52,18 +54,23 @@ class TreeTable:
         self.base = self._value(0, frozenset(), 0)
         self.table = [self._shapley(p) for p in range(1 << len(self.splits))]
 
-    def _value(self, node_id: int, subset: frozenset, pattern: int) -> float:
-        node = self.nodes[node_id]
-        if node["feature"] is None:
-            return float(node["leaf_value"])
+    def _value(self, node_id: int | None, subset: frozenset, pattern: int) -> float:
+        node = self.nodes.get(node_id) if node_id is not None else None
+        if node is None or node["feature"] is None:
+            value = None if node is None else node["leaf_value"]
+            return 0.0 if value is None else float(value)
         left, right = node["left_child"], node["right_child"]
         if node["feature"] in subset:
             go_left = (pattern >> self.bit[node_id]) & 1
             return self._value(left if go_left else right, subset, pattern)
-        cl, cr = float(self.nodes[left]["cover"]), float(self.nodes[right]["cover"])
+        cl, cr = self._cover(left), self._cover(right)
         vl, vr = self._value(left, subset, pattern), self._value(right, subset, pattern)
         return (cl * vl + cr * vr) / (cl + cr) if cl + cr > 0 else 0.5 * (vl + vr)
 
+    def _cover(self, node_id: int | None) -> float:
+        node = self.nodes.get(node_id) if node_id is not None else None
+        return float(node["cover"]) if node is not None and node["cover"] is not None else 0.0
+
     def _shapley(self, pattern: int) -> list[float]:
         feats = self.features
         m = len(feats)

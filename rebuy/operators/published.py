@@ -29,16 +29,18 @@ class ModelError(ValueError):
     """A published model version is missing or malformed."""
 
 
-def _tree_expression(nodes: dict[int, dict], node_id: int, inputs: dict[str, Column], depth: int = 0) -> Column:
-    node = nodes.get(node_id)
-    if node is None:
-        raise ModelError(f"tree references missing node {node_id}")
+def _tree_expression(nodes: dict[int, dict], node_id: int | None, inputs: dict[str, Column], depth: int = 0) -> Column:
+    """A tree as nested CASE expressions.
+
+    A walk that reaches no leaf value (a missing child, or a node with
+    neither a split input nor a value) adds nothing to the margin.
+    """
+    node = nodes.get(node_id) if node_id is not None else None
     if depth > 64:
         raise ModelError("tree is deeper than 64 levels")
-    if node["feature"] is None:
-        if node["leaf_value"] is None:
-            raise ModelError(f"node {node_id} has neither a split nor a leaf value")
-        return F.lit(float(node["leaf_value"]))
+    if node is None or node["feature"] is None:
+        value = None if node is None else node["leaf_value"]
+        return F.lit(0.0 if value is None else float(value))
     name = node["feature"]
     if name not in inputs:
         raise ModelError(f"tree splits on unknown input '{name}'")
@@ -47,8 +49,10 @@ def _tree_expression(nodes: dict[int, dict], node_id: int, inputs: dict[str, Col
     right = _tree_expression(nodes, node["right_child"], inputs, depth + 1)
     if node["category"] is not None:
         goes_left = x == F.lit(node["category"])
-    else:
+    elif node["threshold"] is not None:
         goes_left = x <= F.lit(float(node["threshold"]))
+    else:
+        goes_left = F.lit(False)
     on_null = left if node["default_left"] else right
     return F.when(x.isNull(), on_null).when(goes_left, left).otherwise(right)
 
@@ -115,7 +119,9 @@ class SentimentModel:
     def __init__(self, terms: DataFrame):
         rows = terms.select("term", "idf", "weight").distinct().limit(MAX_VOCABULARY + 2).collect()
         intercepts = [r["weight"] for r in rows if r["term"] is None]
-        vocab = sorted((r for r in rows if r["term"] is not None), key=lambda r: r["term"])
+        # A term without an idf cannot be weighted; it is treated as unknown.
+        vocab = sorted((r for r in rows if r["term"] is not None and r["idf"] is not None and r["weight"] is not None),
+                       key=lambda r: r["term"])
         if len(intercepts) != 1:
             raise ModelError(f"sentiment model needs exactly one intercept row, found {len(intercepts)}")
         if len(vocab) > MAX_VOCABULARY:

@@ -1,0 +1,152 @@
+"""DuckDB SQL stating what the published-model scoring and metric jobs return.
+
+The SQL walks the published trees with a recursive query and scores review
+text with the published vocabulary, over the same feature rows as the
+feature-build SQL.  Tests compare the Spark jobs with it.
+"""
+
+from __future__ import annotations
+
+from rebuy.plans.cohort_sql import DELIVERED_CTE, FEATURE_SELECT
+
+VERSION = "2023-w52"
+
+NUMERIC_INPUTS = ["first_order_value", "freight_value", "item_count", "distinct_products", "installments",
+                  "delivery_days", "is_late_delivery", "review_score", "review_sentiment", "purchase_month",
+                  "purchase_dow"]
+
+_NUMERIC_CASE = "case n.feature " + " ".join(
+    f"when '{c}' then cast(r.{c} as double)" for c in NUMERIC_INPUTS
+) + " end"
+_CATEGORY_CASE = "case n.feature when 'payment_type' then r.payment_type when 'customer_state' then r.customer_state end"
+
+# Feature rows numbered once, their review text scored, then every tree walked.
+SCORED_CTE = f"""
+{DELIVERED_CTE},
+feats as materialized (select row_number() over () as rid, f.* from ({FEATURE_SELECT}) f),
+terms as (select * from sentiment_terms where model_version = '{VERSION}'),
+intercept as (select max(weight) as b from terms where term is null),
+toks as (
+  select rid, regexp_extract_all(lower(review_text), '[\\p{{L}}\\p{{N}}_]{{2,}}') as t
+  from feats where length(review_text) > 3
+),
+grams as (
+  select rid, unnest(list_concat(t, list_transform(range(1, len(t)), lambda i: t[i] || ' ' || t[i + 1]))) as term
+  from toks
+),
+counts as (select rid, term, count(*) as c from grams group by rid, term),
+raw as (
+  select c.rid, c.c * v.idf as x, v.weight as w
+  from counts c join (select * from terms where term is not null) v on v.term = c.term
+),
+dots as (select rid, sum(x * w) / sqrt(sum(x * x)) as d from raw group by rid),
+sent as (
+  select f.rid,
+         case when length(f.review_text) > 3
+              then 1 / (1 + exp(-((select b from intercept) + coalesce(d.d, 0))))
+              else 0.5 end as review_sentiment
+  from feats f left join dots d on d.rid = f.rid
+),
+rows as materialized (
+  select f.*, cast(f.is_late_delivery as bigint) as late01, s.review_sentiment
+  from feats f join sent s on s.rid = f.rid
+),
+r0 as (select * exclude (is_late_delivery) replace (late01 as late01) from rows),
+model_rows as (select * exclude (late01), late01 as is_late_delivery from r0),
+trees as (select * from booster_trees where model_version = '{VERSION}'),
+walk(rid, tree_id, node_id) as (
+  select r.rid, t.tree_id, 0 from model_rows r, (select distinct tree_id from trees) t
+  union all
+  select w.rid, w.tree_id,
+         case when (case when n.category is not null
+                         then case when {_CATEGORY_CASE} is null then n.default_left
+                                   else {_CATEGORY_CASE} = n.category end
+                         else case when {_NUMERIC_CASE} is null then n.default_left
+                                   else {_NUMERIC_CASE} <= n.threshold end end)
+              then n.left_child else n.right_child end
+  from walk w
+  join trees n on n.tree_id = w.tree_id and n.node_id = w.node_id
+  join model_rows r on r.rid = w.rid
+  where n.feature is not null
+),
+margins as (
+  select w.rid, sum(n.leaf_value order by w.tree_id) as margin
+  from walk w join trees n on n.tree_id = w.tree_id and n.node_id = w.node_id
+  where n.feature is null group by w.rid
+),
+scored as (
+  select r.*, m.margin, 1 / (1 + exp(-m.margin)) as propensity
+  from model_rows r join margins m on m.rid = r.rid
+),
+per_score as (
+  select propensity as s, count(*) as n, count(*) filter (where repeated_within_window) as pos
+  from scored group by propensity
+),
+ranked as (
+  select s, n, pos, n - pos as neg,
+         coalesce(sum(n - pos) over (order by s rows between unbounded preceding and 1 preceding), 0) as neg_below,
+         coalesce(sum(pos) over (order by s desc rows between unbounded preceding and current row), 0) as pos_ge,
+         coalesce(sum(n) over (order by s desc rows between unbounded preceding and current row), 0) as n_ge,
+         sum(pos) over () as p_total, sum(n - pos) over () as n_total
+  from per_score
+),
+auc as (
+  select case when max(p_total) > 0 and max(n_total) > 0
+              then sum(pos * (neg_below + neg / 2.0)) / (max(p_total) * max(n_total)) end as roc_auc,
+         case when max(p_total) > 0 then sum(pos * (pos_ge * 1.0 / n_ge)) / max(p_total) end as average_precision
+  from ranked
+),
+cut as (select quantile_cont(propensity, 0.9) as cutoff from scored),
+top as (
+  select count(*) filter (where propensity >= (select cutoff from cut)) as sel_n,
+         count(*) filter (where propensity >= (select cutoff from cut) and repeated_within_window) as sel_p,
+         count(*) filter (where repeated_within_window) as p, count(*) as n
+  from scored
+),
+top_metrics as (
+  select sel_p * 1.0 / greatest(p, 1) as recall, sel_n * 1.0 / nullif(n, 0) as share_selected,
+         sel_p * 1.0 / greatest(p, 1) / 0.1 as lift
+  from top
+)
+"""
+
+SCORE_CUSTOMERS_PUBLISHED_SQL = f"""
+with recursive {SCORED_CTE}
+select customer_unique_id, review_sentiment, margin, propensity, repeated_within_window from scored
+"""
+
+ROC_AUC_SQL = f"with recursive {SCORED_CTE} select roc_auc from auc"
+AVERAGE_PRECISION_SQL = f"with recursive {SCORED_CTE} select average_precision from auc"
+SCORE_CUTOFF_SQL = f"with recursive {SCORED_CTE} select cutoff from cut"
+RECALL_AT_TOP_DECILE_SQL = f"with recursive {SCORED_CTE} select recall, share_selected from top_metrics"
+LIFT_AT_TOP_DECILE_SQL = f"with recursive {SCORED_CTE} select lift from top_metrics"
+BRIER_SCORE_SQL = f"""
+with recursive {SCORED_CTE}
+select avg(power(propensity - cast(repeated_within_window as double), 2)) as brier from scored
+"""
+
+PUBLISHED_MODEL_CARD_SQL = f"""
+with recursive {SCORED_CTE}
+select round_even(a.roc_auc, 4) as roc_auc, round_even(a.average_precision, 4) as pr_auc,
+       coalesce(round_even(t.recall, 4), 0.0) as recall_at_top_decile,
+       coalesce(round_even(t.lift, 2), 0.0) as lift_at_top_decile,
+       (select round_even(avg(power(propensity - cast(repeated_within_window as double), 2)), 5) from scored) as brier,
+       (select round_even(avg(cast(repeated_within_window as double)), 4) from scored) as base_rate,
+       (select count(*) from scored) as n_customers
+from auc a, top_metrics t
+"""
+
+SENTIMENT_BY_STAR_SQL = f"""
+with recursive {SCORED_CTE}
+select review_score, count(*) as rows, avg(review_sentiment) as mean_sentiment
+from model_rows where length(review_text) > 3 group by review_score
+"""
+
+SCORE_REVIEW_SENTIMENT_SQL = f"""
+with recursive {SCORED_CTE}
+select customer_unique_id, review_text, review_sentiment from model_rows
+"""
+
+INCUMBENT_METRICS_SQL = """
+select distinct * from metric_history where published_at = (select max(published_at) from metric_history)
+"""

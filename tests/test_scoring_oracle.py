@@ -1,0 +1,30 @@
+"""Published-model scoring and metrics against their DuckDB reference SQL."""
+
+from __future__ import annotations
+
+import pytest
+
+from rebuy.plans import scoring_jobs as J
+from rebuy.plans import scoring_sql as Q
+from tests.oracle import assert_same
+
+CASES = [
+    (J.score_customers_published, Q.SCORE_CUSTOMERS_PUBLISHED_SQL),
+    (J.score_review_sentiment, Q.SCORE_REVIEW_SENTIMENT_SQL),
+    (J.roc_auc, Q.ROC_AUC_SQL),
+    (J.average_precision, Q.AVERAGE_PRECISION_SQL),
+    (J.score_cutoff, Q.SCORE_CUTOFF_SQL),
+    (J.recall_at_top_decile, Q.RECALL_AT_TOP_DECILE_SQL),
+    (J.lift_at_top_decile, Q.LIFT_AT_TOP_DECILE_SQL),
+    (J.brier_score, Q.BRIER_SCORE_SQL),
+    (J.published_model_card, Q.PUBLISHED_MODEL_CARD_SQL),
+    (J.sentiment_by_star, Q.SENTIMENT_BY_STAR_SQL),
+    (J.incumbent_metrics, Q.INCUMBENT_METRICS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+def test_matches_reference_sql(spark, request, scale, job, sql):
+    root = request.getfixturevalue(scale)
+    assert_same(job(spark, root), root, sql, places=7)
