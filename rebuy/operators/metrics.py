@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rebuy.functions.columns import round_half_even, safe_ratio
 from rebuy.operators.ranking import running_totals
+from rebuy.session import stable
 
 TOP_FRACTION_TENTHS = 1  # the top decile: a tenth of the rows
 NOMINAL_TOP_SHARE = 0.10
@@ -27,7 +28,9 @@ def score_table(scored: DataFrame, score: str = "propensity", label: str = "repe
         F.count(F.lit(1)).alias("n"),
         F.count_if(y).alias("pos"),
     ).withColumn("neg", F.col("n") - F.col("pos"))
-    return running_totals(per_score, "score", ["n", "pos", "neg"], groups)
+    # The distinct-score table is read by the bucket sampling and by the totals:
+    # checkpoint it so the scored rows are aggregated once.
+    return running_totals(stable(per_score), "score", ["n", "pos", "neg"], groups)
 
 
 def auc_expr() -> Column:
@@ -129,7 +132,7 @@ def brier(scored: DataFrame, score: str = "propensity", label: str = "repeated_w
 
 def model_card(scored: DataFrame, score: str = "propensity", label: str = "repeated_within_window") -> DataFrame:
     """One row with the published rounding: AUC, AP, recall 4; lift 2; Brier 5; base rate 4."""
-    table = score_table(scored, score, label).persist()
+    table = stable(score_table(scored, score, label))
     rank = ranking_metrics(table)
     top = top_decile(table)
     cal = scored.agg(

@@ -50,8 +50,9 @@ def sentiment_by_star(spark: SparkSession, root: str, version: str = DEFAULT_VER
 
 
 def _table(spark: SparkSession, root: str, groups: list[str] | None = None) -> DataFrame:
+    """The distinct-score table with exact running totals, checkpointed (several metrics read it)."""
     scored = scored_cohort(spark, root)
-    return M.score_table(scored, "propensity", LABEL, groups)
+    return stable(M.score_table(scored, "propensity", LABEL, groups))
 
 
 def roc_auc(spark: SparkSession, root: str) -> DataFrame:
@@ -79,7 +80,8 @@ def brier_score(spark: SparkSession, root: str) -> DataFrame:
 
 
 def published_model_card(spark: SparkSession, root: str, version: str = DEFAULT_VERSION) -> DataFrame:
-    return M.model_card(scored_cohort(spark, root, version), "propensity", LABEL)
+    scored = stable(scored_cohort(spark, root, version).select("propensity", LABEL))
+    return M.model_card(scored, "propensity", LABEL)
 
 
 def decile_lift_table(spark: SparkSession, root: str) -> DataFrame:
