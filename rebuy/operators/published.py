@@ -1,16 +1,19 @@
 """Score rows with published models: boosted trees and the review-sentiment model.
 
 Published models are small artifacts (a depth-limited tree list, a capped
-vocabulary).  Each is read once into the Spark driver and turned into plain
-column expressions or a one-row broadcast table, so scoring a table of any
-size is a narrow, shuffle-free projection that stays inside whole-stage
-codegen.
+vocabulary).  Each is read once into the Spark driver, size-checked, and
+shipped with the plan: trees as nested CASE expressions (inside whole-stage
+codegen), the vocabulary inside an Arrow-batched lookup.  Scoring a table of
+any size is a narrow, shuffle-free projection.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
+import math
+
+import numpy as np
+import pandas as pd
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -138,33 +141,38 @@ class SentimentModel:
         t = table.filter(F.col("model_version") == F.lit(version))
         return cls(t)
 
-    def _weights_row(self, spark) -> DataFrame:
-        return spark.createDataFrame(
-            [(self.idf, self.weight)], "_idf array<double>, _w array<double>"
-        )
-
     def score(self, df: DataFrame, text_col: str = "review_text", out_col: str = "review_sentiment") -> DataFrame:
         """Add P(positive) of ``text_col``; exactly 0.5 for text of 3 characters or fewer.
 
-        Term counts come from a vocabulary lookup in the JVM; the weights ride
-        on a one-row broadcast table, so the per-row work is linear in the
-        text and there is no shuffle.
+        Terms come from JVM tokenising; the vocabulary lookup, TF-IDF and
+        logistic run in an Arrow-batched function whose cost is linear in the
+        text (a hash lookup per term), independent of the vocabulary size.
+        The work is row-local: no shuffle, and streams are scored the same way.
         """
         usable = has_review_text(F.col(text_col))
-        if not self.vocabulary:
-            logit = F.lit(self.intercept)
-            return df.withColumn(out_col, F.when(usable, sigmoid(logit)).otherwise(F.lit(NEUTRAL_SENTIMENT)))
-        counter = CountVectorizerModel.from_vocabulary(self.vocabulary, inputCol="_terms", outputCol="_counts")
-        staged = df.withColumn("_terms", F.when(usable, review_terms(text_col)).otherwise(F.array().cast("array<string>")))
-        counted = counter.transform(staged).withColumn("_c", vector_to_array("_counts")).drop("_terms", "_counts")
-        joined = counted.crossJoin(F.broadcast(self._weights_row(df.sparkSession)))
-        raw = F.zip_with("_c", "_idf", lambda c, i: c * i)
-        norm = F.sqrt(F.aggregate(raw, F.lit(0.0), lambda acc, v: acc + v * v))
-        dot = F.aggregate(F.zip_with(raw, "_w", lambda v, w: v * w), F.lit(0.0), lambda acc, v: acc + v)
-        logit = F.lit(self.intercept) + F.coalesce(F.try_divide(dot, norm), F.lit(0.0))
-        return joined.withColumn(out_col, F.when(usable, sigmoid(logit)).otherwise(F.lit(NEUTRAL_SENTIMENT))).drop(
-            "_c", "_idf", "_w"
-        )
+        terms = F.when(usable, review_terms(text_col)).otherwise(F.array().cast("array<string>"))
+        logit = self._lookup_logit()(terms) if self.vocabulary else F.lit(self.intercept)
+        return df.withColumn(out_col, F.when(usable, sigmoid(logit)).otherwise(F.lit(NEUTRAL_SENTIMENT)))
+
+    def _lookup_logit(self):
+        table = {t: (i, w) for t, i, w in zip(self.vocabulary, self.idf, self.weight)}
+        intercept = self.intercept
+
+        @F.pandas_udf("double")
+        def logit(batch: pd.Series) -> pd.Series:
+            out = np.empty(len(batch))
+            for k, row in enumerate(batch):
+                raw: dict[str, float] = {}
+                for term in row:
+                    hit = table.get(term)
+                    if hit is not None:
+                        raw[term] = raw.get(term, 0.0) + hit[0]
+                norm = math.sqrt(sum(v * v for v in raw.values()))
+                dot = sum(v * table[t][1] for t, v in raw.items())
+                out[k] = intercept + (dot / norm if norm > 0 else 0.0)
+            return pd.Series(out)
+
+        return logit
 
 
 def score_published(features: DataFrame, trees: DataFrame, terms: DataFrame, version: str = DEFAULT_VERSION) -> DataFrame:

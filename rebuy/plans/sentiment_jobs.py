@@ -39,9 +39,15 @@ def review_tfidf(spark: SparkSession, root: str) -> DataFrame:
     return SM.tfidf_rows(ngrams, weights, [KEY, "review_text"])
 
 
+_TRAINED: dict[tuple, tuple] = {}
+
+
 def trained_sentiment(spark: SparkSession, root: str):
-    """(term weights, fitted model) trained on every sentiment training row."""
-    return SM.fit(_training_ngrams(spark, root))
+    """(term weights, fitted model) trained on every sentiment training row, once per session and folder."""
+    key = (spark.sparkContext.applicationId, root)
+    if key not in _TRAINED:
+        _TRAINED[key] = SM.fit(_training_ngrams(spark, root))
+    return _TRAINED[key]
 
 
 def fit_sentiment_model(spark: SparkSession, root: str) -> DataFrame:

@@ -34,10 +34,25 @@ HOLDOUT_TENTHS = 10
 SEED = S.SEED
 
 
+# Within one session a folder's tables are treated as fixed, so the training
+# rows, the fitted model and the out-of-fold scores are computed once per
+# folder and shared by the jobs that read them.
+_ROWS: dict[tuple, DataFrame] = {}
+_FITTED: dict[tuple, "Propensity"] = {}
+_OOF: dict[tuple, DataFrame] = {}
+
+
+def _key(spark: SparkSession, root: str) -> tuple:
+    return (spark.sparkContext.applicationId, root)
+
+
 def training_rows(spark: SparkSession, root: str) -> DataFrame:
     """Feature rows with ``review_sentiment`` from the fitted sub-model and a 0/1 ``label``, checkpointed."""
-    weights, model = trained_sentiment(spark, root)
-    return stable(D.model_ready(SM.score(features(spark, root), weights, model)))
+    key = _key(spark, root)
+    if key not in _ROWS:
+        weights, model = trained_sentiment(spark, root)
+        _ROWS[key] = stable(D.model_ready(SM.score(features(spark, root), weights, model)))
+    return _ROWS[key]
 
 
 def with_folds(rows: DataFrame, k: int = K_FOLDS, seed: int = SEED) -> DataFrame:
@@ -120,8 +135,20 @@ def stratified_folds(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fitted_propensity(spark: SparkSession, root: str) -> tuple[DataFrame, Propensity]:
+    """The training rows and the model fitted on all of them."""
     rows = training_rows(spark, root)
-    return rows, fit_model(rows)
+    key = _key(spark, root)
+    if key not in _FITTED:
+        _FITTED[key] = fit_model(rows)
+    return rows, _FITTED[key]
+
+
+def cohort_oof(spark: SparkSession, root: str) -> DataFrame:
+    """Unweighted out-of-fold scores of the training rows (k = 5, seed 42)."""
+    key = _key(spark, root)
+    if key not in _OOF:
+        _OOF[key] = oof_scores(training_rows(spark, root))
+    return _OOF[key]
 
 
 def fit_propensity_model(spark: SparkSession, root: str) -> DataFrame:
@@ -137,7 +164,7 @@ def early_stopping_rounds(spark: SparkSession, root: str) -> DataFrame:
 
 
 def out_of_fold_scores(spark: SparkSession, root: str) -> DataFrame:
-    return oof_scores(training_rows(spark, root)).select(KEY, "fold", "oof_propensity", LABEL)
+    return cohort_oof(spark, root).select(KEY, "fold", "oof_propensity", LABEL)
 
 
 def compare_class_weights(spark: SparkSession, root: str) -> DataFrame:
@@ -146,7 +173,7 @@ def compare_class_weights(spark: SparkSession, root: str) -> DataFrame:
     rows = training_rows(spark, root)
     out = None
     for variant, balanced in (("unweighted", False), ("balanced", True)):
-        scored = oof_scores(rows, balanced=balanced)
+        scored = oof_scores(rows, balanced=True) if balanced else cohort_oof(spark, root)
         table = M.score_table(scored, "oof_propensity", LABEL)
         part = M.ranking_metrics(table).select("roc_auc").crossJoin(M.brier(scored, "oof_propensity", LABEL))
         part = part.select(F.lit(variant).alias("variant"), "roc_auc", "brier")
@@ -155,7 +182,7 @@ def compare_class_weights(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scored_sample(spark: SparkSession, root: str) -> DataFrame:
-    scored = oof_scores(training_rows(spark, root))
+    scored = cohort_oof(spark, root)
     out = job_dir(spark, "scored_sample")
     write_top_list(top_list(scored, score="oof_propensity"), out)
     return spark.read.parquet(out)
