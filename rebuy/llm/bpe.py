@@ -22,15 +22,15 @@ from pyspark.sql import DataFrame
 #: How a text is split; no token crosses a split.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPLIT = regex.compile(PATTERN)
-#: A space before other white space or the end: only there does a split depend on what follows.
-LOOSE_SPACE = regex.compile(r" (?!\S)")
+#: A space before other white space: only there, or at the end, does a split depend on what follows.
+LOOSE_SPACES = [" " + chr(c) for c in range(0x3001) if chr(c).isspace()]
 #: Entries of a cache before it is emptied.
 CACHED = 400_000
 
 
 def space_parts(text: str) -> list[str] | None:
     """The text cut before every space, or None where such parts can't be split on their own."""
-    if LOOSE_SPACE.search(text):
+    if text.endswith(" ") or any(s in text for s in LOOSE_SPACES):
         return None
     first, *rest = text.split(" ")
     parts = [" " + w for w in rest]
@@ -45,7 +45,9 @@ class BytePairs:
         self.tokens = {i: t for t, i in ranks.items()}
         self.longest = max(map(len, ranks))
         self._follows: dict[tuple[int, int], bool] = {}
+        self._edges: dict[tuple[int, int], list[tuple[bytes, int, int]]] = {}
         self._parts: dict[str, tuple[int, ...]] = {}
+        self._pieces: dict[bytes, tuple[int, ...]] = {}
 
     @classmethod
     def load(cls, path: str) -> BytePairs:
@@ -53,42 +55,81 @@ class BytePairs:
         with open(path, "rb") as f:
             return cls({base64.b64decode(t): int(r) for t, r in (line.split() for line in f if line.strip())})
 
-    def merged(self, data: bytes) -> list[int]:
-        """Encode by merging the adjacent pair of lowest rank until none is left; for short inputs."""
+    def merged(self, data: bytes, whole: bool = True) -> list[bytes]:
+        """Merge the adjacent pair of lowest rank until none is left, or until two parts are; for short inputs."""
         parts = [data[i : i + 1] for i in range(len(data))]
-        while len(parts) > 1:
+        while len(parts) > (1 if whole else 2):
             rank, at = min((self.ranks.get(a + b, 1 << 60), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
             if rank == 1 << 60:
                 break
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return [self.ranks[p] for p in parts]
+        return parts
+
+    def edge(self, token: int, side: int) -> list[tuple[bytes, int, int]]:
+        """What stands at the left (0) or right (-1) edge of a token while it is merged together.
+
+        For each such part: its bytes, the rank of the merge that makes it and
+        of the one that takes it up (none for the token itself).
+        """
+        found = self._edges.get((token, side))
+        if found is None:
+            data, found, until = self.tokens[token], [], 1 << 60
+            while len(data) > 1:
+                found.append((data, self.ranks[data], until))
+                until = self.ranks[data]
+                data = self.halves(data)[side]
+            found.append((data, -1, until))
+            self._edges[token, side] = found
+        return found
+
+    def halves(self, data: bytes) -> tuple[bytes, bytes]:
+        """The two parts that the last merge of a token joins."""
+        parts = self.merged(data, whole=False)
+        return parts[0], parts[1]
 
     def follows(self, a: int, b: int) -> bool:
-        """Whether tokens ``a`` and ``b`` stay apart when their bytes are encoded together (a = -1: the start)."""
+        """Whether tokens ``a`` and ``b`` stay apart when their bytes are encoded together (a = -1: the start).
+
+        They don't if a part at the right edge of ``a`` and one at the left edge
+        of ``b`` exist at the same time and merge before others take them up.
+        Of equal merges the left one comes first.
+        """
         found = self._follows.get((a, b))
         if found is None:
             if len(self._follows) >= CACHED:
                 self._follows.clear()
-            pair = [b] if a < 0 else [a, b]
-            found = self._follows[a, b] = self.merged(b"".join(self.tokens[t] for t in pair)) == pair
+            found, ranks = True, self.ranks
+            for x, made, taken in self.edge(a, -1) if a >= 0 else ():
+                for y, made_y, taken_y in self.edge(b, 0):
+                    rank = ranks.get(x + y)
+                    if rank is not None and rank < taken and rank <= taken_y and made < taken_y and made_y < taken:
+                        found = False
+            self._follows[a, b] = found
         return found
 
-    def last_token(self, data: bytes, end: int, last: list[int]) -> int:
-        """The token that ends the valid encoding of ``data[:end]``, given those of shorter prefixes."""
-        ranks, follows = self.ranks, self._follows
-        for start in range(end - 1, max(end - self.longest, 0) - 1, -1):
-            token = ranks.get(data[start:end])
-            if token is not None:
-                before = last[start]
-                ok = follows.get((before, token))
-                if self.follows(before, token) if ok is None else ok:
-                    return token
-        raise ValueError("the vocabulary lacks a single byte")
+    def extend(self, data: bytes, last: list[int], end: int) -> None:
+        """Add the last tokens of the prefixes of ``data`` up to ``end`` to those of shorter prefixes."""
+        ranks, known = self.ranks.get, self._follows.get
+        for stop in range(len(last), end + 1):
+            for start in range(stop - 1, max(stop - self.longest, 0) - 1, -1):
+                token = ranks(data[start:stop])
+                if token is not None:
+                    ok = known((last[start], token))
+                    if self.follows(last[start], token) if ok is None else ok:
+                        last.append(token)
+                        break
+            else:
+                raise ValueError("the vocabulary lacks a single byte")
 
     def piece(self, data: bytes) -> tuple[int, ...]:
         """Ids of one piece of a split text; a piece that is a token stays whole."""
-        whole = self.ranks.get(data)
-        return (whole,) if whole is not None else tuple(Prefixes(self, data).ids())
+        found = self._pieces.get(data)
+        if found is None:
+            whole = self.ranks.get(data)
+            found = (whole,) if whole is not None else tuple(Prefixes(self, data).ids())
+            if len(data) < 64:
+                self._pieces[data] = found
+        return found
 
     def encode(self, text: str) -> list[int]:
         """Ids of a text.  Parts between spaces recur, so their ids are kept for a while."""
@@ -97,6 +138,7 @@ class BytePairs:
             parts = SPLIT.findall(text)
         if len(kept) > CACHED:
             kept.clear()
+            self._pieces.clear()
         out = []
         for part in parts:
             ids = kept.get(part)
@@ -122,9 +164,8 @@ class Prefixes:
 
     def append(self, more: bytes) -> None:
         """Add bytes at the end; earlier prefixes keep their tokens."""
-        end, self.data = len(self.data), self.data + more
-        for i in range(end + 1, len(self.data) + 1):
-            self.last.append(self.pairs.last_token(self.data, i, self.last))
+        self.data += more
+        self.pairs.extend(self.data, self.last, len(self.data))
 
     def replace(self, start: int, stop: int, new: bytes) -> None:
         """Put ``new`` in place of ``data[start:stop]``.
@@ -139,9 +180,8 @@ class Prefixes:
             if same >= self.pairs.longest:
                 self.last += old[i - shift :]
                 break
-            token = self.pairs.last_token(self.data, i, self.last)
-            self.last.append(token)
-            same = same + 1 if i > start + len(new) and token == old[i - shift] else 0
+            self.pairs.extend(self.data, self.last, i)
+            same = same + 1 if i > start + len(new) and self.last[i] == old[i - shift] else 0
 
     def ids(self, end: int | None = None) -> list[int]:
         """Ids of the prefix of ``end`` bytes, by default of all."""

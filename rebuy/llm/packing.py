@@ -11,7 +11,6 @@ placement itself runs in parallel over all documents.
 
 from __future__ import annotations
 
-import os
 import zlib
 from bisect import bisect_left, insort
 from collections import defaultdict
@@ -22,50 +21,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rebuy.llm.bpe import space_parts
+from tiktoken import Encoding
+
+from rebuy.llm.bpe import PATTERN, vocabulary
 from rebuy.llm.common import persisted
 
 #: Tokens of a sequence, and the id that ends a document.
 CAPACITY, END = 1024, 2
-#: Entries of the cache of parts before it is emptied.
-CACHED = 400_000
 
 
-class PartTokenizer:
-    """Encode texts with a byte-level tokenizer file, keeping the ids of parts between spaces.
+@lru_cache(maxsize=2)
+def encoder(path: str | None = None) -> Encoding:
+    """An encoder over a file of ranks, by default ``byte_bpe_50k.tiktoken`` in the folder TOKENIZER_DIR.
 
-    Such parts are encoded alike wherever they stand, and most recur, which
-    saves most of the tokenizer's time.  Strings of special tokens are ordinary text.
+    Strings of special tokens are ordinary text to it.
     """
-
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.kept: dict[str, list[int]] = {}
-
-    def encode_batch(self, texts: list[str]) -> list[np.ndarray]:
-        """Token ids of each text."""
-        if len(self.kept) > CACHED:
-            self.kept.clear()
-        kept, split = self.kept, [space_parts(t) for t in texts]
-        new = list({p for parts in split if parts for p in parts if p not in kept})
-        long = [t for t, parts in zip(texts, split) if parts is None]
-        for part, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            kept[part] = found.ids
-        whole = iter(self.tokenizer.encode_batch_fast(long, add_special_tokens=False))
-        out = []
-        for parts in split:
-            ids = next(whole).ids if parts is None else [i for p in parts for i in kept[p]]
-            out.append(np.array(ids, np.uint32))
-        return out
-
-
-@lru_cache(maxsize=2)
-def tokenizer(path: str | None = None) -> PartTokenizer:
-    """A tokenizer file, by default ``byte_bpe_50k.json`` in the folder TOKENIZER_DIR; kept while the process lives."""
-    return PartTokenizer(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return Encoding("packing", pat_str=PATTERN, mergeable_ranks=vocabulary(path).ranks, special_tokens={})
 
 
 def cuts(n: int, capacity: int) -> list[int]:
@@ -83,13 +54,11 @@ def pieces(documents: DataFrame, path: str | None = None, capacity: int = CAPACI
     """
 
     def run(batches):
-        os.environ["RAYON_NUM_THREADS"] = "1"
         for batch in batches:
             for lo in range(0, batch.num_rows, 500):
-                docs, texts = (c.to_pylist() for c in batch.slice(lo, 500).columns)
                 rows = []
-                for doc, ids in zip(docs, tokenizer(path).encode_batch([t or "" for t in texts])):
-                    ids = np.append(ids, np.uint32(end)).astype("<u4")
+                for doc, text in zip(*(c.to_pylist() for c in batch.slice(lo, 500).columns)):
+                    ids = np.append(encoder(path).encode_to_numpy(text or "", disallowed_special=()), end).astype("<u4")
                     starts = cuts(len(ids), capacity)
                     for k, (a, b) in enumerate(zip(starts, [*starts[1:], len(ids)])):
                         rows.append((doc, k, a, b - a, zlib.crc32(ids[a:b].tobytes())))
@@ -157,8 +126,9 @@ def pack(items: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """
     columns = items.columns
     place = "__place"
+    # Range-sorting reads its input twice, once for a sample: the items are written first.
     ordered = persisted(
-        items.repartitionByRange("length", "doc_id", "piece").sortWithinPartitions("length", "doc_id", "piece")
+        persisted(items).repartitionByRange("length", "doc_id", "piece").sortWithinPartitions("length", "doc_id", "piece")
         .withColumn(place, F.monotonically_increasing_id())
     )
     # A length is spread over neighbouring partitions only: about as many rows as partitions and lengths.

@@ -50,16 +50,20 @@ def test_any_text_is_encoded_like_the_public_encoder(text):
 @given(st.binary(max_size=60), st.binary(max_size=20), st.integers(0, 60), st.integers(0, 20))
 def test_appends_and_edits_equal_a_fresh_encoding(data, more, start, width):
     pairs = bpe.vocabulary()
+
+    def merged(text):
+        return [pairs.ranks[p] for p in pairs.merged(text)]
+
     text = (b"the information about " + data) * 4
     state = bpe.Prefixes(pairs, text)
-    assert state.ids() == pairs.merged(text)
+    assert state.ids() == merged(text)
     state.append(more)
-    assert state.ids() == pairs.merged(text + more)
+    assert state.ids() == merged(text + more)
     state.replace(start, start + width, more)
     text += more
     text = text[:start] + more + text[start + width :]
-    assert state.data == text and state.ids() == pairs.merged(text)
-    assert state.ids(10) == pairs.merged(text[:10])
+    assert state.data == text and state.ids() == merged(text)
+    assert state.ids(10) == merged(text[:10])
 
 
 def test_tables_are_encoded_and_decoded(spark, reference):
