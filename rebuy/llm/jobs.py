@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rebuy.llm import bpe, packing, toxicity, url_filter
+from rebuy.llm import bpe, lm, packing, toxicity, url_filter
 from rebuy.llm.common import read_table
 
 #: URL rules of the page filter.
@@ -51,3 +51,14 @@ def token_digests(spark: SparkSession, root: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Pack the tokens of all documents into as few sequences of 1024 as best fit finds."""
     return packing.pack(packing.pieces(read_table(spark, root, "documents")))
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log10 probability of every document by a model and by smoothed word counts; a seventh is held out of both."""
+    documents = read_table(spark, root, "documents")
+    model = lm.fit(documents.where(fold(7) != 2))
+    base = F.col("log_counts") - F.col("n_tokens") * F.log10(F.lit(float(model.n_tokens + model.n_words + 1)))
+    return lm.score(documents, model).select(
+        "doc_id", (fold(7) == 2).alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"), base.alias("base_score"), "score",
+    )

@@ -20,7 +20,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
 from tiktoken import Encoding
 
 from rebuy.llm.bpe import PATTERN, vocabulary
@@ -58,7 +57,7 @@ def pieces(documents: DataFrame, path: str | None = None, capacity: int = CAPACI
             for lo in range(0, batch.num_rows, 500):
                 rows = []
                 for doc, text in zip(*(c.to_pylist() for c in batch.slice(lo, 500).columns)):
-                    ids = np.append(encoder(path).encode_to_numpy(text or "", disallowed_special=()), end).astype("<u4")
+                    ids = np.append(encoder(path).encode_ordinary(text or ""), end).astype("<u4")
                     starts = cuts(len(ids), capacity)
                     for k, (a, b) in enumerate(zip(starts, [*starts[1:], len(ids)])):
                         rows.append((doc, k, a, b - a, zlib.crc32(ids[a:b].tobytes())))
