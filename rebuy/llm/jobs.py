@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rebuy.llm import bpe, lm, packing, toxicity, url_filter
+from rebuy.llm import bpe, jaccard, line_dedup, lm, packing, toxicity, url_filter, warc
 from rebuy.llm.common import read_table
+from rebuy.session import shared_dir
 
 #: URL rules of the page filter.
 URL_RULES = (
@@ -62,3 +65,23 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", (fold(7) == 2).alias("held_out"), "n_tokens", "n_known",
         F.lit(model.n_tokens).cast("long").alias("train_tokens"), base.alias("base_score"), "score",
     )
+
+
+def archived_records(arc: DataFrame) -> DataFrame:
+    """Convert ARC records (``key``, ``record``) to WARC archives in the shared folder and list what they hold."""
+    spark = arc.sparkSession
+    path = f"{shared_dir(spark)}/rebuy-corpus/warc-{uuid.uuid4().hex}"
+    warc.write(warc.convert(arc), path)
+    return warc.read(spark, path).select(
+        F.col("key").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to", "url", "date"
+    )
+
+
+def documents_without_shared_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the passages that an earlier one has, too."""
+    return line_dedup.remove_shared_passages(read_table(spark, root, "documents"))
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents linked by sets of four-word n-grams that are equal in 85 of 100 parts."""
+    return jaccard.similar_groups(read_table(spark, root, "documents"), jaccard.Rule(n=4, percent=85))

@@ -29,7 +29,7 @@ FREQUENT, ENDINGS, WIDTH = 512, 64, 16
 #: Words whose counts every task holds; counts of the others are joined.
 HELD = 200_000
 #: Noise classes drawn for each batch of words.
-NOISE, BATCH = 64, 8192
+NOISE, BATCH = 32, 4096
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -171,7 +171,7 @@ class LanguageModel:
         return np.array([-1 - ending(w) if (i := get(w)) is None else i for w in words], np.int32)
 
     def class_of(self, codes: np.ndarray) -> np.ndarray:
-        return np.where(codes >= 0, self.classes[codes], FREQUENT - 1 - codes)
+        return np.where(codes >= 0, self.classes[np.maximum(codes, 0)], FREQUENT - 1 - codes)
 
 
 def count_corpus(training: DataFrame) -> LanguageModel:
@@ -219,8 +219,8 @@ def train(training: DataFrame, model: LanguageModel) -> LogBilinear:
         begin = spark.sparkContext.broadcast(found)
 
         def run(batches):
-            known, own = shared.value, LogBilinear(*[a.copy() for a in begin.value.arrays()])
-            trainer, n = Trainer(own, known.shares, seed=5), 0
+            known, own = shared.value, LogBilinear(*[a.astype(np.float32) for a in begin.value.arrays()])
+            trainer, n = Trainer(own, known.shares.astype(np.float32), seed=5), 0
             for _, texts in text_batches(batches):
                 _, _, classes, near, far, _ = contexts(known, texts)
                 order = trainer.rng.permutation(len(classes))
@@ -229,7 +229,7 @@ def train(training: DataFrame, model: LanguageModel) -> LogBilinear:
                     trainer.step(far[at], near[at], classes[at])
                 n += len(classes)
             if n:
-                yield summed([(n, np.concatenate([a.ravel() for a in own.arrays()]) * n)])
+                yield summed([(n, np.concatenate([a.ravel() for a in own.arrays()]).astype(np.float64) * n)])
 
         def merge(batches):
             rows = [(n, np.frombuffer(a)) for b in batches for n, a in zip(*(c.to_pylist() for c in b.columns))]
@@ -287,7 +287,7 @@ def score(documents: DataFrame, model: LanguageModel) -> DataFrame:
             words, codes, classes, near, far, starts = contexts(known, texts)
             log10 = (near_table[near, classes] + far_table[far, classes] - total[far, near]) / np.log(10)
             held = codes >= 0
-            counts = np.where(held, known.log_counts[codes], 0)
+            counts = np.where(held, known.log_counts[np.maximum(codes, 0)], 0)
             inside = np.where(classes >= FREQUENT, counts - known.log_sizes[np.maximum(classes - FREQUENT, 0)], 0)
             counted, logs, scores = (np.add.reduceat(x, starts[:-1]) for x in (held.astype(np.int64), counts, log10 + inside))
             rare = pa.array([words[i] for i in np.flatnonzero(~held)], pa.binary())

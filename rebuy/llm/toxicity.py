@@ -13,6 +13,7 @@ import zlib
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -153,3 +154,16 @@ def score(documents: DataFrame, model: FactorizationMachine) -> DataFrame:
         lambda b: {"doc_id": b["doc_id"], "score": [shared.value.score(term_slots(t)) for t in b["text"]]},
         "doc_id long, score double",
     )
+
+
+def filtered(documents: DataFrame, model: FactorizationMachine, limit: float) -> DataFrame:
+    """The rows of ``documents``, with all their columns, that score less than ``limit``."""
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+    at = documents.columns.index("text")
+
+    def run(batches):
+        for batch in batches:
+            keep = [shared.value.score(term_slots(t.as_py())) < limit for t in batch.column(at)]
+            yield batch.filter(pa.array(keep, pa.bool_()))
+
+    return documents.mapInArrow(run, documents.schema)

@@ -19,7 +19,7 @@ def made_up_texts(n: int, seed: int) -> list[str]:
 
 def test_scores_counts_and_odd_texts(spark, monkeypatch):
     monkeypatch.setattr(lm, "HELD", 600)  # so that rare words are joined
-    texts = made_up_texts(300, 1)
+    texts = made_up_texts(1500, 1)
     rows = [(i, t, 0.0) for i, t in enumerate(texts)]
     training = spark.createDataFrame(rows, "doc_id long, text string, score double")
     model = lm.fit(training)
