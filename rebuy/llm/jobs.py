@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rebuy.llm import bpe, jaccard, line_dedup, lm, packing, toxicity, url_filter, warc
+from rebuy.llm import bpe, jaccard, line_dedup, lm, packing, toxicity, url_filter, vectors, warc
 from rebuy.llm.common import read_table
 from rebuy.session import shared_dir
 
@@ -85,3 +85,10 @@ def documents_without_shared_passages(spark: SparkSession, root: str) -> DataFra
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents linked by sets of four-word n-grams that are equal in 85 of 100 parts."""
     return jaccard.similar_groups(read_table(spark, root, "documents"), jaccard.Rule(n=4, percent=85))
+
+
+def similar_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Embeddings of one label with a cosine of at least 0.93, and which one of each group to keep."""
+    return vectors.near_duplicates(read_table(spark, root, "embeddings"), 0.93).withColumn(
+        "kept", F.col("vec_id") == F.col("component_id")
+    )
