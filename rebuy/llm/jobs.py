@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rebuy.llm import bpe, jaccard, line_dedup, lm, packing, toxicity, url_filter, vectors, warc
+from rebuy.llm import bpe, jaccard, line_dedup, lm, neighbours, packing, toxicity, url_filter, vectors, warc
 from rebuy.llm.common import read_table
 from rebuy.session import shared_dir
 
@@ -92,3 +92,9 @@ def similar_vectors(spark: SparkSession, root: str) -> DataFrame:
     return vectors.near_duplicates(read_table(spark, root, "embeddings"), 0.93).withColumn(
         "kept", F.col("vec_id") == F.col("component_id")
     )
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    embeddings = read_table(spark, root, "embeddings")
+    return neighbours.nearest(embeddings, embeddings.where("vec_id % 20 = 0"), 20)

@@ -1,4 +1,4 @@
-"""Embeddings: near-duplicates by a subspace pigeonhole join, and nearest neighbours by blocks.
+"""Near-duplicate embeddings by a subspace pigeonhole join.
 
 Two unit vectors of a given cosine are so close that, cut into blocks, at least
 one block holds no more than its share of the squared distance.  So pairs are
