@@ -68,11 +68,12 @@ def quantiles(table: DataFrame, tenths: list[int], groups: list[str] | None = No
     )
     t = table.select(*groups, "score", "n", "n_below")
     # A distinct score covers ranks n_below .. n_below + n - 1; keep those holding k or k + 1.
-    hit = ranks.alias("r").join(
-        t.alias("t"),
+    # Only the requested ranks are broadcast: one row for each group and quantile.
+    hit = t.alias("t").join(
+        F.broadcast(ranks).alias("r"),
         [F.col(f"t.{g}").eqNullSafe(F.col(f"r.{g}")) for g in groups]
         + [(F.col("t.n_below") <= F.col("r._k") + 1) & (F.col("r._k") < F.col("t.n_below") + F.col("t.n"))],
-        "left",
+        "inner",
     )
     at_k = (F.col("t.n_below") <= F.col("r._k")) & (F.col("r._k") < F.col("t.n_below") + F.col("t.n"))
     at_k1 = (F.col("t.n_below") <= F.col("r._k") + 1) & (F.col("r._k") + 1 < F.col("t.n_below") + F.col("t.n"))
@@ -82,7 +83,11 @@ def quantiles(table: DataFrame, tenths: list[int], groups: list[str] | None = No
         F.first("r._frac").alias("_frac"),
     )
     value = F.col("_sk") + F.col("_frac") * (F.coalesce(F.col("_sk1"), F.col("_sk")) - F.col("_sk"))
-    return agg.select(*groups, "tenths", F.when(F.col("_sk").isNotNull(), value).alias("quantile"))
+    found = agg.select(*groups, "tenths", F.when(F.col("_sk").isNotNull(), value).alias("quantile"))
+    if groups:
+        return found
+    # Without rows there is no quantile, but still a row for it.
+    return qs.join(found, "tenths", "left")
 
 
 def top_decile(table: DataFrame, groups: list[str] | None = None) -> DataFrame:
@@ -93,7 +98,9 @@ def top_decile(table: DataFrame, groups: list[str] | None = None) -> DataFrame:
     """
     groups = list(groups or [])
     cut = quantiles(table, [10 - TOP_FRACTION_TENTHS], groups).select(*groups, F.col("quantile").alias("cutoff"))
-    joined = table.join(cut, on=groups, how="inner") if groups else table.crossJoin(F.broadcast(cut))
+    cut = cut.withColumnsRenamed({g: f"_k_{g}" for g in groups})
+    same = [F.col(g).eqNullSafe(F.col(f"_k_{g}")) for g in groups]
+    joined = table.join(cut, same, "inner") if groups else table.crossJoin(F.broadcast(cut))
     sel = F.col("score") >= F.col("cutoff")
     agg = joined.groupBy(*groups).agg(
         F.first("cutoff").alias("cutoff"),

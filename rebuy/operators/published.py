@@ -121,14 +121,14 @@ class SentimentModel:
 
     def __init__(self, terms: DataFrame):
         rows = terms.select("term", "idf", "weight").distinct().limit(MAX_VOCABULARY + 2).collect()
+        if len(rows) > MAX_VOCABULARY + 1:
+            raise ModelError(f"sentiment vocabulary has more than {MAX_VOCABULARY} terms")
         intercepts = [r["weight"] for r in rows if r["term"] is None]
         # A term without an idf cannot be weighted; it is treated as unknown.
         vocab = sorted((r for r in rows if r["term"] is not None and r["idf"] is not None and r["weight"] is not None),
                        key=lambda r: r["term"])
         if len(intercepts) != 1:
             raise ModelError(f"sentiment model needs exactly one intercept row, found {len(intercepts)}")
-        if len(vocab) > MAX_VOCABULARY:
-            raise ModelError("sentiment vocabulary is too large to score")
         if len({r["term"] for r in vocab}) != len(vocab):
             raise ModelError("sentiment model lists a term twice with different values")
         self.intercept = float(intercepts[0])

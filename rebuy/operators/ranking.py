@@ -64,7 +64,10 @@ def running_totals(
     inner = t.select(
         "*", *[F.coalesce(F.sum(c).over(wb), F.lit(0)).alias(f"_i_{c}") for c in sum_cols]
     )
-    joined = inner.join(offsets, on=group_cols + [BUCKET], how="inner")
+    # A null group is a group of its own, so keys are compared null-safely.
+    keys = group_cols + [BUCKET]
+    offsets = offsets.withColumnsRenamed({c: f"_k_{c}" for c in keys})
+    joined = inner.join(offsets, [F.col(c).eqNullSafe(F.col(f"_k_{c}")) for c in keys], "inner")
     return joined.select(
         *[c for c in table.columns],
         *[(F.col(f"_o_{c}") + F.col(f"_i_{c}")).alias(f"{c}_below") for c in sum_cols],

@@ -17,7 +17,7 @@ from rebuy.operators import contracts as Q
 from rebuy.operators import diagnostics as D
 from rebuy.session import job_dir, stable
 from rebuy.sources.feature_store import read_feature_table, write_feature_table
-from rebuy.sources.tables import Tables
+from rebuy.sources.tables import Tables, source_state
 
 log = logging.getLogger(__name__)
 W = S.LABEL_WINDOW_DAYS
@@ -80,13 +80,13 @@ _BUILT: dict[tuple, DataFrame] = {}
 
 
 def built_features(spark: SparkSession, root: str, window_days: int = W) -> DataFrame:
-    """The feature table, built once per session and folder and kept as a checkpoint.
+    """The feature table, built once per session and state of the source files, and kept as a checkpoint.
 
     Training, scoring and evaluation jobs read the table many times; the
     checkpoint in the shared folder makes those reads cheap and lets a lost
     executor recover without rebuilding the cohort.
     """
-    key = (spark.sparkContext.applicationId, root, window_days)
+    key = (spark.sparkContext.applicationId, root, source_state(spark, root), window_days)
     if key not in _BUILT:
         _BUILT[key] = stable(features(spark, root, window_days))
     return _BUILT[key]

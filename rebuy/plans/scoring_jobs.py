@@ -173,21 +173,15 @@ def campaign_top_list(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-MAX_SCENARIOS = 10_000
-
-
 def scenarios(spark: SparkSession, root: str) -> DataFrame:
-    """What-if scenarios (a small, size-checked table)."""
-    table = Tables(spark, root).whatif_scenarios()
-    if table.limit(MAX_SCENARIOS + 1).count() > MAX_SCENARIOS:
-        raise ValueError(f"more than {MAX_SCENARIOS} what-if scenarios")
-    return table
+    """What-if scenarios."""
+    return Tables(spark, root).whatif_scenarios()
 
 
 def what_if_scores(spark: SparkSession, root: str, version: str = DEFAULT_VERSION) -> DataFrame:
     """Each cohort row under each scenario: non-null overrides replace the row's model inputs.
 
-    The scenario table is small and size-checked, so it is broadcast; the
+    Spark broadcasts the scenario table while it is small; the
     cohort streams past it once and both scores are column expressions.
     """
     t = Tables(spark, root)

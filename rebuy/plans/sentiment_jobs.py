@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rebuy.operators import sentiment as SM
 from rebuy.plans.cohort_jobs import built_features as features
 from rebuy.session import stable
+from rebuy.sources.tables import source_state
 
 KEY = "customer_unique_id"
 
@@ -43,8 +44,8 @@ _TRAINED: dict[tuple, tuple] = {}
 
 
 def trained_sentiment(spark: SparkSession, root: str):
-    """(term weights, fitted model) trained on every sentiment training row, once per session and folder."""
-    key = (spark.sparkContext.applicationId, root)
+    """(term weights, fitted model) trained on every sentiment training row, once per session and state of the source files."""
+    key = (spark.sparkContext.applicationId, root, source_state(spark, root))
     if key not in _TRAINED:
         _TRAINED[key] = SM.fit(_training_ngrams(spark, root))
     return _TRAINED[key]

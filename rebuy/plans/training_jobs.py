@@ -25,7 +25,7 @@ from rebuy.plans.cohort_jobs import built_features as features
 from rebuy.plans.scoring_jobs import top_list, write_top_list
 from rebuy.plans.sentiment_jobs import trained_sentiment
 from rebuy.session import job_dir, stable
-from rebuy.sources.tables import Tables
+from rebuy.sources.tables import Tables, source_state
 
 KEY = "customer_unique_id"
 LABEL = "repeated_within_window"
@@ -34,16 +34,16 @@ HOLDOUT_TENTHS = 10
 SEED = S.SEED
 
 
-# Within one session a folder's tables are treated as fixed, so the training
-# rows, the fitted model and the out-of-fold scores are computed once per
-# folder and shared by the jobs that read them.
+# The training rows, the fitted model and the out-of-fold scores are computed
+# once per session and state of a folder's files, and shared by the jobs that
+# read them.
 _ROWS: dict[tuple, DataFrame] = {}
 _FITTED: dict[tuple, "Propensity"] = {}
 _OOF: dict[tuple, DataFrame] = {}
 
 
 def _key(spark: SparkSession, root: str) -> tuple:
-    return (spark.sparkContext.applicationId, root)
+    return (spark.sparkContext.applicationId, root, source_state(spark, root))
 
 
 def training_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -184,5 +184,5 @@ def compare_class_weights(spark: SparkSession, root: str) -> DataFrame:
 def scored_sample(spark: SparkSession, root: str) -> DataFrame:
     scored = cohort_oof(spark, root)
     out = job_dir(spark, "scored_sample")
-    write_top_list(top_list(scored, score="oof_propensity"), out)
+    write_top_list(top_list(scored, score="oof_propensity").drop("rank"), out)
     return spark.read.parquet(out)

@@ -32,6 +32,16 @@ def _load(spark: SparkSession, path: str) -> DataFrame:
         raise
 
 
+def source_state(spark: SparkSession, root: str) -> int:
+    """A number that changes when files of the orders or reviews of a folder are added, removed or replaced."""
+    total = 0
+    for name in ("order_facts", "order_reviews"):
+        # Only names, sizes and times are read, not the contents.
+        files = spark.read.format("binaryFile").load(table_path(root, name)).select("path", "length", "modificationTime")
+        total ^= files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0] or 0
+    return total
+
+
 _NUMERIC_INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 _TIMESTAMPS = (T.TimestampNTZType, T.TimestampType, T.DateType)
 
