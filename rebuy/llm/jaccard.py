@@ -23,6 +23,8 @@ from rebuy.llm.common import linked_groups, persisted
 BITS = 2048
 #: Frequent n-grams that every task knows, so that they come last among the rarest.
 FREQUENT = 100_000
+#: Turns in which each document is compared with one other, before all the rest are.
+STARS = 1
 
 
 @dataclass(frozen=True)
@@ -160,6 +162,13 @@ def verified(pairs: DataFrame, sets: DataFrame, documents: DataFrame, rule: Rule
     return close.join(left, "a").join(right, "b").select("a", "b", "grams_a", "grams_b").mapInArrow(exact, "a long, b long")
 
 
+def open_tiles(shared: DataFrame, groups: DataFrame) -> DataFrame:
+    """Those n-grams with their documents that occur in several groups."""
+    rows = shared.join(groups, shared["doc_id"] == groups["id"]).select("gram", "doc_id", "size", "at", "group")
+    several = rows.groupBy("gram").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x <> y").select("gram")
+    return rows.join(several, "gram", "left_semi")
+
+
 def similar_groups(documents: DataFrame, rule: Rule = Rule()) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id reachable by links, for every document.
 
@@ -179,38 +188,44 @@ def similar_groups(documents: DataFrame, rule: Rule = Rule()) -> DataFrame:
     sets = persisted(_texts(documents, describe, "doc_id long, size long, digest binary, signature binary, rare array<long>"))
     # Documents with equal sets are one from here on: the one with the smallest id.
     same = persisted(sets.where("size > 0").groupBy("digest").agg(F.min("doc_id").alias("id")))
-    rare = persisted(
-        sets.join(same, F.col("doc_id") == F.col("id"), "left_semi").select("doc_id", "size", F.explode("rare").alias("gram"))
-    )
-    # First, each document is compared with the first one that shares a rare n-gram.  That
-    # settles copies with small changes, which else meet each other in very many tiles.
-    first = rare.groupBy("gram").agg(F.min(F.struct("doc_id", "size")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    near = F.least("size", "first.size") * 100 >= F.greatest("size", "first.size") * rule.percent
-    stars = (
-        rare.join(first, "gram").where(near & (F.col("doc_id") != F.col("first.doc_id")))
-        .select(F.col("first.doc_id").alias("a"), F.col("doc_id").alias("b")).distinct()
-    )
-    links = persisted(verified(stars, sets, documents, rule))
+    rare = sets.join(same, F.col("doc_id") == F.col("id"), "left_semi").select(
+        "doc_id", "size", F.posexplode("rare").alias("at", "gram"))
+    # Most n-grams have one document only and are dropped here for good.
+    several = rare.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
+    shared = persisted(rare.join(several, "gram", "left_semi").select("gram", "doc_id", "size", "at"))
     nodes = same.select("id")
-    groups = persisted(linked_groups(nodes, links))
-    # Then, within tiles, documents that aren't connected yet are compared with each other.
+    groups, links = nodes.select("id", F.col("id").alias("group")), None
+    # First, each document is compared with one other: of those that come first in its tiles,
+    # the one it meets most often.  That soon connects copies with small changes, which else
+    # would all be compared with each other.
+    for _ in range(STARS):
+        tiles = open_tiles(shared, groups)
+        first = tiles.groupBy("gram").agg(F.min(F.struct("group", "doc_id", "size")).alias("first"))
+        near = F.least("size", "first.size") * 100 >= F.greatest("size", "first.size") * rule.percent
+        stars = (
+            tiles.join(first, "gram").where(near & (F.col("group") != F.col("first.group")))
+            .groupBy("doc_id", F.col("first.doc_id").alias("other")).count()
+            .groupBy(F.col("doc_id").alias("b")).agg(F.max(F.struct("count", "other"))["other"].alias("a"))
+        )
+        found = verified(stars.select("a", "b"), sets, documents, rule)
+        links = persisted(found if links is None else links.union(found))
+        groups = persisted(linked_groups(nodes, links))
+    # Then, within tiles, all documents that aren't connected yet are compared with each other.
     # A size band is as wide as sizes of linked sets can differ, so partners are in the same or the next one.
     band = F.floor(F.log(F.col("size").cast("double")) / float(-np.log(rule.percent / 100)) + 1e-9)
-    open_grams = (
-        rare.join(groups, rare["doc_id"] == groups["id"]).select("gram", "doc_id", "size", "group")
-        .withColumn("band", band)
-    )
-    several = open_grams.groupBy("gram").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x <> y").select("gram")
-    tiles = persisted(open_grams.join(several, "gram", "left_semi"))
-    left = tiles.select("gram", "band", F.col("doc_id").alias("a"), F.col("size").alias("m"), F.col("group").alias("x"))
+    tiles = persisted(open_tiles(shared, groups).withColumn("band", band))
+    left = tiles.select("gram", "band", F.col("doc_id").alias("a"), F.col("size").alias("m"), F.col("group").alias("x"), F.col("at").alias("i"))
     right = tiles.select(
         "gram", F.explode(F.array(F.col("band"), F.col("band") - 1)).alias("band"),
-        F.col("doc_id").alias("b"), F.col("size").alias("n"), F.col("group").alias("y"),
+        F.col("doc_id").alias("b"), F.col("size").alias("n"), F.col("group").alias("y"), F.col("at").alias("j"),
     )
+    # At the rarest n-gram that two sets share, no more than it and what follows can be shared.
+    most = F.least(F.col("m") - F.col("i"), F.col("n") - F.col("j"))
     rest = (
         left.join(right, ["gram", "band"]).where(F.col("x") != F.col("y"))
         .where(((F.col("m") < F.col("n")) | ((F.col("m") == F.col("n")) & (F.col("a") < F.col("b"))))
-               & (F.col("m") * 100 >= F.col("n") * rule.percent))
+               & (F.col("m") * 100 >= F.col("n") * rule.percent)
+               & (most * (100 + rule.percent) >= (F.col("m") + F.col("n")) * rule.percent))
         .select("a", "b").distinct()
     )
     more = persisted(verified(persisted(rest), sets, documents, rule))
