@@ -139,7 +139,8 @@ def convert(arc: DataFrame) -> DataFrame:
         found.where(F.col("size") >= SHARED_BYTES).groupBy("digest", "size")
         .agg(F.max(F.struct("key", "record_id")).alias("first"), F.count("*").alias("n")).where("n > 1")
     )
-    revisits = (
+    # Written first, so that Spark knows their size and moves the records only if revisits are many.
+    revisits = persisted(
         found.join(first, ["digest", "size"]).where("key <> first.key")
         .select("key", F.col("first.key").alias("first_key"), F.col("first.record_id").alias("first_id"))
     )
