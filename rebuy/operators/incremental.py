@@ -64,3 +64,28 @@ def merge_features(stored: DataFrame, all_orders: DataFrame, reviews: DataFrame,
     rebuilt = rebuild(orders, reviews, end)
     kept = stored.join(hit, stored[KEY].eqNullSafe(hit["_k"]), "left_anti")
     return kept.unionByName(rebuilt.select(*stored.columns))
+
+
+def change_counts(before: DataFrame, after: DataFrame) -> DataFrame:
+    """One row: customers ``added``, customers ``changed`` and all ``customers`` after a merge.
+
+    A customer has changed when its rows differ in any column or in number; null is one customer.
+    """
+    def side(table: DataFrame, sign: int) -> DataFrame:
+        return table.select(KEY, F.xxhash64(*before.columns).cast("decimal(38,0)").alias("_row"), F.lit(sign).alias("_side"))
+
+    def rows(sign: int):
+        return F.count_if(F.col("_side") == sign)
+
+    def content(sign: int):
+        return F.coalesce(F.sum(F.when(F.col("_side") == sign, F.col("_row"))), F.lit(0))
+
+    each = side(before, 0).unionByName(side(after, 1)).groupBy(KEY).agg(
+        rows(0).alias("_before"), rows(1).alias("_after"), (content(0) != content(1)).alias("_differs")
+    )
+    old, new = F.col("_before") > 0, F.col("_after") > 0
+    return each.agg(
+        F.count_if(~old & new).alias("added"),
+        F.count_if(old & new & (F.col("_differs") | (F.col("_before") != F.col("_after")))).alias("changed"),
+        F.count_if(new).alias("customers"),
+    )

@@ -11,9 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,6 +21,7 @@ from rebuy.operators import cohort as C
 from rebuy.operators import incremental as I
 from rebuy.operators.published import DEFAULT_VERSION, SentimentModel, score_published
 from rebuy.session import job_dir
+from rebuy.sources import snapshots
 from rebuy.sources.tables import Tables
 from rebuy.streaming.feature_stream import FeatureStream, read_stream
 
@@ -109,23 +108,6 @@ def stream_review_sentiment(spark: SparkSession, root: str, folder: str | None =
     return spark.read.parquet(f"{folder}/scores")
 
 
-def _stored_version(spark: SparkSession, store: str) -> tuple[int, str | None]:
-    """Number and folder of the newest snapshot; no folder before the first one."""
-    try:
-        versions = spark.read.schema("version long, path string").parquet(f"{store}/versions")
-    except AnalysisException as exc:
-        if exc.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return -1, None
-    row = versions.orderBy(F.desc("version"), "path").first()
-    return (row["version"], row["path"]) if row else (-1, None)
-
-
-def _publish_version(spark: SparkSession, store: str, version: int, path: str) -> None:
-    spark.createDataFrame([(version, path)], "version long, path string").coalesce(1).write.mode("append").parquet(
-        f"{store}/versions")
-
-
 def upsert_customer_features(spark: SparkSession, root: str, since: dt.datetime = UPSERT_SINCE,
                              store: str | None = None) -> DataFrame:
     """Merge order rows landed after ``since`` into the stored feature table.
@@ -143,21 +125,15 @@ def upsert_customer_features(spark: SparkSession, root: str, since: dt.datetime
     new = orders.filter(~landed_before).drop("loaded_at")
     everything = orders.drop("loaded_at")
     store = store or job_dir(spark, "upsert_customer_features", fresh=True)
-    version, current = _stored_version(spark, store)
+    version, current = snapshots.newest(spark, store)
     if current is None:
-        version, current = 0, f"{store}/{uuid.uuid4().hex}"
-        C.customer_features(old, reviews, W).write.parquet(current)
-        _publish_version(spark, store, version, current)
+        version, current = 0, snapshots.add(C.customer_features(old, reviews, W), store, 0)
     stored = spark.read.schema(S.FEATURE_SCHEMA).parquet(current)
     old_end = C.dataset_end(C.delivered_orders(old))
     new_end = C.dataset_end(C.delivered_orders(everything))
     affected = I.affected_customers(everything, new, None, old_end, new_end, W)
     merged = I.merge_features(stored, everything, reviews, affected, W)
-    out = f"{store}/{uuid.uuid4().hex}"
-    merged.write.parquet(out)
-    _publish_version(spark, store, version + 1, out)
-    result = spark.read.schema(S.FEATURE_SCHEMA).parquet(out)
-    keys_before = stored.select(KEY).distinct()
-    added = result.select(KEY).distinct().join(keys_before, KEY, "left_anti").count()
-    log.info("upsert: %d customers rebuilt, %d added", affected.count(), added)
+    result = spark.read.schema(S.FEATURE_SCHEMA).parquet(snapshots.add(merged, store, version + 1))
+    counts = I.change_counts(stored, result).first()
+    log.info("upsert: %d customers added, %d changed, %d in all", *counts)
     return result

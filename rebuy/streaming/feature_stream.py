@@ -8,10 +8,11 @@ reviews that arrived together.  Each batch:
    replay, so a restarted batch never doubles input);
 2. merges them into the previous snapshot, rebuilding only the customers the
    new rows can change (see ``rebuy.operators.incremental``);
-3. writes the result as snapshot ``<id>`` and then points ``current`` at it.
+3. writes the result to a folder of its own and publishes it as snapshot ``<id>``.
 
-A stop before step 3 finishes leaves ``current`` on the previous complete
-snapshot; the checkpoint replays the unfinished batch with the same input.
+A stop before step 3 finishes leaves the previous snapshot the newest one, and
+the checkpoint replays the unfinished batch with the same input.  A batch that
+is replayed after its snapshot was published leaves the table as it is.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from pyspark.errors import AnalysisException
 from rebuy import schemas as S
 from rebuy.operators import cohort as C
 from rebuy.operators import incremental as I
+from rebuy.sources import snapshots
 
 ORDER = "orders"
 REVIEW = "reviews"
@@ -69,20 +71,21 @@ class FeatureStream:
             return self.spark.createDataFrame([], schema)
         return df.filter(F.col("batch") <= F.lit(upto)).drop("batch")
 
-    def snapshot_path(self, batch_id: int) -> str:
-        return f"{self.folder}/snapshots/{batch_id:010d}"
-
     def current(self) -> DataFrame:
         """The latest complete snapshot (empty before the first batch)."""
-        try:
-            row = self.spark.read.parquet(f"{self.folder}/current").first()
-        except AnalysisException:
-            row = None
-        if row is None:
+        _, path = snapshots.newest(self.spark, self.folder)
+        if path is None:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.snapshot_path(row["batch"]))
+        return self.spark.read.schema(self.schema).parquet(path)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Merge a batch unless an earlier attempt published it, then update what depends on the table."""
+        if snapshots.newest(self.spark, self.folder)[0] < batch_id:
+            self._merge(batch, batch_id)
+        if self.after_batch is not None:
+            self.after_batch(self, batch_id)
+
+    def _merge(self, batch: DataFrame, batch_id: int) -> None:
         order_schema = T.StructType(batch.schema["o"].dataType.fields)
         review_schema = T.StructType(batch.schema["r"].dataType.fields)
         new_orders = batch.filter(F.col("o").isNotNull()).select("o.*")
@@ -97,12 +100,7 @@ class FeatureStream:
         affected = I.affected_customers(orders_now, new_orders, new_reviews, old_end, new_end, self.window_days)
         previous = self.current()
         merged = I.merge_features(previous, orders_now, reviews_now, affected, self.window_days, self.rebuild)
-        merged.write.mode("overwrite").parquet(self.snapshot_path(batch_id))
-        self.spark.createDataFrame([(batch_id,)], "batch long").coalesce(1).write.mode("overwrite").parquet(
-            f"{self.folder}/current"
-        )
-        if self.after_batch is not None:
-            self.after_batch(self, batch_id)
+        snapshots.add(merged, self.folder, batch_id)
 
     def run(self, orders: DataFrame, reviews: DataFrame, available_now: bool = True):
         """Start the stream (all available input, then stop, when ``available_now``)."""

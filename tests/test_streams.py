@@ -5,10 +5,15 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from rebuy.plans import cohort_jobs as CJ
 from rebuy.plans import stream_jobs as SJ
+from rebuy import schemas as S
+from rebuy.operators.incremental import change_counts
+from rebuy.sources import snapshots
+from rebuy.streaming.feature_stream import tagged_stream
 
 
 def same_rows(a, b) -> bool:
@@ -58,3 +63,36 @@ def test_upsert_equals_full_build_and_is_idempotent(spark, odd):
     assert same_rows(first, full)
     again = SJ.upsert_customer_features(spark, odd, store=store)
     assert same_rows(again, full)
+
+
+@pytest.mark.parametrize("stop", ["before the snapshot", "before its pointer", "after it"])
+def test_replayed_batches_leave_the_table_whole(spark, odd, monkeypatch, stop):
+    orders = spark.read.schema(S.ORDER_FACTS_SCHEMA).parquet(os.path.join(odd, "order_facts.parquet"))
+    reviews = spark.read.schema(S.ORDER_REVIEWS_SCHEMA).parquet(os.path.join(odd, "order_reviews.parquet"))
+    half = F.pmod(F.xxhash64("order_id"), F.lit(2))
+    batches = [tagged_stream(orders.where(half == i), reviews.where(half == i)) for i in (0, 1)]
+    stream = SJ.feature_stream(spark, tempfile.mkdtemp(prefix="stream-state-"))
+    stream.process(batches[0], 0)
+    before = stream.current()
+
+    def fail(*args):
+        raise InterruptedError
+
+    if stop != "after it":
+        with monkeypatch.context() as patch:
+            patch.setattr(snapshots, "add" if stop == "before the snapshot" else "publish", fail)
+            with pytest.raises(InterruptedError):
+                stream.process(batches[1], 1)
+        assert same_rows(stream.current(), before)
+    else:
+        stream.process(batches[1], 1)
+    stream.process(batches[1], 1)
+    assert same_rows(stream.current(), CJ.features(spark, odd))
+
+
+def test_changed_customers_are_counted_exactly(spark):
+    names = "customer_unique_id string, item_count long"
+    before = spark.createDataFrame([("same", 1), ("more", 1), ("other", 1), (None, 1), ("gone", 1)], names)
+    after = spark.createDataFrame([("same", 1), ("more", 1), ("more", 1), ("other", None), (None, 2), ("new", 1)], names)
+    assert tuple(change_counts(before, after).first()) == (1, 3, 5)
+    assert tuple(change_counts(after, after).first()) == (0, 0, 5)
