@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from rebuy import schemas as S
+from rebuy.operators import boosting as B
 from rebuy.operators import design as D
 from rebuy.operators import sentiment as SM
 from rebuy.operators.explain import TreeExplainer
@@ -84,6 +85,29 @@ def test_booster_finds_a_planted_signal(spark, sf001):
     assert 1 <= model.trees.n_trees <= 400
 
 
+def test_booster_ignores_order_and_finds_the_best_first_split(spark):
+    rng = np.random.default_rng(5)
+    x = np.column_stack([rng.integers(0, 9, 3000), rng.normal(size=3000), rng.integers(0, 2, 3000)]).astype(float)
+    y = (rng.random(3000) < np.where(x[:, 0] > 4, 0.5, 0.2)).astype(int)
+    rows = spark.createDataFrame([(a.tolist(), int(b), i % 10 == 0) for i, (a, b) in enumerate(zip(x, y))],
+                                 "x array<double>, label int, held boolean")
+    data = rows.select(array_to_vector("x").alias("features"), "label", "held")
+    params = B.BoostParams(max_trees=13, patience=20)
+    one = B.fit(data, params, holdout="held")
+    other = B.fit(data.repartition(5, F.rand(1)).sortWithinPartitions(F.rand(2)), params, holdout="held")
+    assert one == other and one.n_trees == 13
+    train = np.arange(3000) % 10 > 0
+    g = (y - y[train].mean())[train]
+
+    def gain(f, t):
+        left = x[train, f] <= t
+        return sum(g[side].sum() ** 2 / side.sum() for side in (left, ~left)) if min(left.sum(), (~left).sum()) >= 20 else -1
+
+    f, t = one.trees[0][0][:2]
+    best = max(gain(i, v) for i in (0, 2) for v in np.unique(x[:, i]))
+    assert gain(f, t) >= best - 1e-9
+
+
 def test_attributions_add_up_to_the_margin(spark, sf001):
     trees = Tables(spark, sf001).booster_trees()
     explainer = TreeExplainer(trees)
