@@ -18,6 +18,7 @@ from rebuy.operators import metrics as M
 from rebuy.operators.published import DEFAULT_VERSION, SentimentModel, score_published
 from rebuy.plans.cohort_jobs import built_features as features
 from rebuy.session import job_dir, stable
+from rebuy.sources import snapshots
 from rebuy.sources.tables import Tables
 
 KEY = "customer_unique_id"
@@ -107,8 +108,14 @@ def latest_metrics(history: DataFrame) -> DataFrame:
     )
 
 
-def incumbent_metrics(spark: SparkSession, root: str) -> DataFrame:
-    return latest_metrics(Tables(spark, root).metric_history())
+def metric_history(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """The history last published to folder ``store``; the given table while nothing is published there."""
+    _, path = snapshots.newest(spark, f"{store}/history") if store else (-1, None)
+    return spark.read.schema(S.METRIC_HISTORY_SCHEMA).parquet(path) if path else Tables(spark, root).metric_history()
+
+
+def incumbent_metrics(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    return latest_metrics(metric_history(spark, root, store))
 
 
 def gate(card: DataFrame, incumbent: DataFrame, tolerance: str = S.GATE_TOLERANCE) -> DataFrame:

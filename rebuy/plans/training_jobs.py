@@ -25,7 +25,7 @@ from rebuy.plans.cohort_jobs import built_features as features
 from rebuy.plans.scoring_jobs import top_list, write_top_list
 from rebuy.plans.sentiment_jobs import trained_sentiment
 from rebuy.session import job_dir, stable
-from rebuy.sources.tables import Tables, source_state
+from rebuy.sources.tables import Tables
 
 KEY = "customer_unique_id"
 LABEL = "repeated_within_window"
@@ -34,25 +34,10 @@ HOLDOUT_TENTHS = 10
 SEED = S.SEED
 
 
-# The training rows, the fitted model and the out-of-fold scores are computed
-# once per session and state of a folder's files, and shared by the jobs that
-# read them.
-_ROWS: dict[tuple, DataFrame] = {}
-_FITTED: dict[tuple, "Propensity"] = {}
-_OOF: dict[tuple, DataFrame] = {}
-
-
-def _key(spark: SparkSession, root: str) -> tuple:
-    return (spark.sparkContext.applicationId, root, source_state(spark, root))
-
-
 def training_rows(spark: SparkSession, root: str) -> DataFrame:
     """Feature rows with ``review_sentiment`` from the fitted sub-model and a 0/1 ``label``, checkpointed."""
-    key = _key(spark, root)
-    if key not in _ROWS:
-        weights, model = trained_sentiment(spark, root)
-        _ROWS[key] = stable(D.model_ready(SM.score(features(spark, root), weights, model)))
-    return _ROWS[key]
+    weights, model = trained_sentiment(spark, root)
+    return stable(D.model_ready(SM.score(features(spark, root), weights, model)))
 
 
 def with_folds(rows: DataFrame, k: int = K_FOLDS, seed: int = SEED) -> DataFrame:
@@ -137,18 +122,12 @@ def stratified_folds(spark: SparkSession, root: str) -> DataFrame:
 def fitted_propensity(spark: SparkSession, root: str) -> tuple[DataFrame, Propensity]:
     """The training rows and the model fitted on all of them."""
     rows = training_rows(spark, root)
-    key = _key(spark, root)
-    if key not in _FITTED:
-        _FITTED[key] = fit_model(rows)
-    return rows, _FITTED[key]
+    return rows, fit_model(rows)
 
 
 def cohort_oof(spark: SparkSession, root: str) -> DataFrame:
     """Unweighted out-of-fold scores of the training rows (k = 5, seed 42)."""
-    key = _key(spark, root)
-    if key not in _OOF:
-        _OOF[key] = oof_scores(training_rows(spark, root))
-    return _OOF[key]
+    return oof_scores(training_rows(spark, root))
 
 
 def fit_propensity_model(spark: SparkSession, root: str) -> DataFrame:
@@ -173,7 +152,7 @@ def compare_class_weights(spark: SparkSession, root: str) -> DataFrame:
     rows = training_rows(spark, root)
     out = None
     for variant, balanced in (("unweighted", False), ("balanced", True)):
-        scored = oof_scores(rows, balanced=True) if balanced else cohort_oof(spark, root)
+        scored = oof_scores(rows, balanced=balanced)
         table = M.score_table(scored, "oof_propensity", LABEL)
         part = M.ranking_metrics(table).select("roc_auc").crossJoin(M.brier(scored, "oof_propensity", LABEL))
         part = part.select(F.lit(variant).alias("variant"), "roc_auc", "brier")
