@@ -29,6 +29,30 @@ def _missing(df: DataFrame, name: str) -> Column:
     return c.isNull()
 
 
+def row_faults(features: DataFrame, not_null: list[str] = NOT_NULL_COLUMNS, score_column: str = "review_score",
+               score_range: tuple[int, int] = (0, 5)) -> dict[str, Column]:
+    """For each check on single rows, whether a row breaks it."""
+    any_missing = F.lit(False)
+    for c in not_null:
+        any_missing = any_missing | _missing(features, c)
+    value = F.col("first_order_value")
+    bad_value = value.isNull() | F.isnan(value) | (value < 0)
+    return {
+        "not_null": any_missing,
+        "review_score_domain": ~F.coalesce(F.col(score_column).between(*score_range), F.lit(False)),
+        "value_ranges": bad_value | F.col("item_count").isNull() | (F.col("item_count") < 1),
+    }
+
+
+def with_failed_checks(features: DataFrame, key: str = "customer_unique_id") -> DataFrame:
+    """Add ``failed_checks``: the checks that each row breaks, a repeated customer id (null is one) included."""
+    repeated = features.groupBy(key).count().where("count > 1").select(F.col(key).alias("_id"), F.lit(True).alias("_repeated"))
+    joined = features.join(repeated, F.col(key).eqNullSafe(F.col("_id")), "left")
+    faults = {"unique_customer": F.col("_repeated").isNotNull()} | row_faults(features)
+    names = F.array_compact(F.array(*[F.when(broken, F.lit(name)) for name, broken in faults.items()]))
+    return joined.select(*features.columns, names.alias("failed_checks"))
+
+
 def feature_contract_checks(
     features: DataFrame,
     key: str = "customer_unique_id",
@@ -39,23 +63,16 @@ def feature_contract_checks(
     score_range: tuple[int, int] = (0, 5),
 ) -> DataFrame:
     """Five contracts: unique key, base-rate band, not-null, score domain, value ranges."""
-    any_missing = F.lit(False)
-    for c in not_null:
-        any_missing = any_missing | _missing(features, c)
-    value = F.col("first_order_value")
-    bad_value = value.isNull() | F.isnan(value) | (value < 0)
-    bad_items = F.col("item_count").isNull() | (F.col("item_count") < 1)
-    lo, hi = score_range
-    bad_score = ~F.coalesce(F.col(score_column).between(lo, hi), F.lit(False))
+    faults = row_faults(features, not_null, score_column, score_range)
     n = F.count(F.lit(1))
     one = features.agg(
         n.alias("rows"),
         # distinct ids, counting null as one value
         (F.count_distinct(key) + F.max(F.col(key).isNull().cast("int"))).alias("distinct_keys"),
         F.try_divide(F.count_if(F.col(label)).cast("double"), n.cast("double")).alias("rate"),
-        F.count_if(any_missing).alias("missing"),
-        F.count_if(bad_score).alias("bad_score"),
-        F.count_if(bad_value | bad_items).alias("bad_range"),
+        F.count_if(faults["not_null"]).alias("missing"),
+        F.count_if(faults["review_score_domain"]).alias("bad_score"),
+        F.count_if(faults["value_ranges"]).alias("bad_range"),
     )
     low, high = base_rate_band
     dup = (F.col("rows") - F.coalesce(F.col("distinct_keys"), F.lit(0))).cast("double")

@@ -148,3 +148,24 @@ def imputation_counts(rows: DataFrame) -> DataFrame:
     one = rows.agg(F.count(F.lit(1)).alias("_rows"), *aggs)
     stacked = ", ".join(f"'{name}', `{name}`" for name, _ in IMPUTED)
     return one.select(F.expr(f"stack({len(IMPUTED)}, {stacked}) as (column_name, imputed_rows)"), F.col("_rows").alias("rows"))
+
+
+def label_leakage(delivered: DataFrame, reviews: DataFrame, window_days: int) -> DataFrame:
+    """How many repeaters' delivery and review inputs became known only after their second purchase.
+
+    ``reviews`` holds ``order_id``, ``created_at`` and ``answered_at``.  A
+    delivery is known when it has arrived, a review when it is answered.
+    """
+    state = C.with_cutoff(C.customer_state(delivered, ["delivery_days"]), C.dataset_end(delivered), window_days)
+    repeaters = state.where(C.in_cohort(window_days) & C.repeat_flag(window_days))
+    answered = reviews.groupBy("order_id").agg(F.min(F.coalesce("answered_at", "created_at")).alias("review"))
+    known = repeaters.join(answered, "order_id", "left").withColumn(
+        "delivery", F.col("purchased_at") + F.make_dt_interval(F.col("delivery_days").cast("int")))
+    groups = ("delivery", "review")
+    counts = known.agg(F.count(F.lit(1)).alias("repeaters"), *[F.count(g).alias(g) for g in groups],
+                       *[F.count_if(F.col(g) > F.col("second_purchase_at")).alias(f"{g}_late") for g in groups])
+    return counts.select(F.inline(F.array(*[
+        F.struct(F.lit(g).alias("input_group"), "repeaters", F.col(g).alias("with_value"), F.col(f"{g}_late").alias("known_late"),
+                 F.try_divide(F.col(f"{g}_late").cast("double"), F.col(g).cast("double")).alias("share_late"))
+        for g in groups
+    ])))

@@ -166,3 +166,18 @@ def feature_table_round_trip(spark: SparkSession, root: str) -> DataFrame:
     write_feature_table(built, out)
     write_feature_table(built, out)
     return read_feature_table(spark, out)
+
+
+def quarantine_features(spark: SparkSession, root: str) -> DataFrame:
+    """Write the rows that pass all row checks as a training table, and the others apart from it with the reasons."""
+    checked = stable(Q.with_failed_checks(built_features(spark, root)))
+    out = job_dir(spark, "quarantine_features", fresh=True)
+    passed = F.size("failed_checks") == 0
+    checked.where(passed).drop("failed_checks").write.parquet(f"{out}/accepted")
+    checked.where(~passed).write.parquet(f"{out}/rejected")
+    return spark.read.parquet(f"{out}/rejected")
+
+
+def label_leakage_audit(spark: SparkSession, root: str) -> DataFrame:
+    reviews = Tables(spark, root).reviews(("order_id", "created_at", "answered_at"))
+    return D.label_leakage(_delivered(spark, root), reviews, W)

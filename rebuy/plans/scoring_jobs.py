@@ -118,6 +118,27 @@ def incumbent_metrics(spark: SparkSession, root: str, store: str | None = None)
     return latest_metrics(metric_history(spark, root, store))
 
 
+def history_trend(history: DataFrame, tolerance: str = S.GATE_TOLERANCE) -> DataFrame:
+    """Each published run compared with the one before and with the best so far, in exact decimals.
+
+    The window is not partitioned: the history has one row per retrain.
+    """
+    runs = Window.orderBy("published_at", "run_id")
+    exact = {c: F.col(c).cast("decimal(20,10)") for c in ("roc_auc", "brier", "base_rate")}
+    change = {c: v - F.lag(v).over(runs) for c, v in exact.items()}
+    best = F.max(exact["roc_auc"]).over(runs.rowsBetween(Window.unboundedPreceding, 0))
+    found = {
+        "auc_change": change["roc_auc"], "brier_change": change["brier"], "base_rate_change": change["base_rate"],
+        "gate_margin": change["roc_auc"] + F.lit(Decimal(tolerance)), "auc_below_best": best - exact["roc_auc"],
+    }
+    return history.dropDuplicates(["run_id"]).select(
+        "run_id", "published_at", *exact, *[F.bround(v, 5).cast("double").alias(n) for n, v in found.items()])
+
+
+def retrain_history_trend(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    return history_trend(metric_history(spark, root, store))
+
+
 def gate(card: DataFrame, incumbent: DataFrame, tolerance: str = S.GATE_TOLERANCE) -> DataFrame:
     """(candidate_auc, incumbent_auc, floor, passed), compared as decimals.
 
