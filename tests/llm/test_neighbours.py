@@ -1,4 +1,4 @@
-"""Nearest neighbours against a full sort, with ties, copies and unusable vectors."""
+"""Nearest neighbours against a full sort: exact in one group, nearly so across many; with ties, copies and unusable vectors."""
 
 from __future__ import annotations
 
@@ -15,9 +15,9 @@ def test_neighbours_equal_those_of_a_full_sort(spark):
     odd = [(900, None, "x", "y"), (920, [0.0] * 6, "x", "y"), (940, [float("nan")] * 6, "x", "y"), (960, [None] * 6, "x", "y")]
     table = spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>, rank string, data string")
     asked = table.where("vec_id % 20 = 0")
-    for blocks in ((20_000, 5_000), (70, 4)):
+    for sizes in ((60, 500), (100, 400)):
         found = {}
-        for r in neighbours.nearest(table, asked, 20, *blocks).orderBy("query_id", "rank").collect():
+        for r in neighbours.nearest(table, asked, 20, *sizes).orderBy("query_id", "rank").collect():
             found.setdefault(r["query_id"], []).append((r["rank"], r["vec_id"], r["score"]))
         assert set(found) == {r[0] for r in rows if r[0] % 20 == 0}
         for q, got in found.items():
@@ -26,3 +26,22 @@ def test_neighbours_equal_those_of_a_full_sort(spark):
     few = table.where("vec_id < 3")
     assert neighbours.nearest(few, few, 20).count() == 6
     assert neighbours.nearest(few.limit(0), few, 20).count() == neighbours.nearest(few, few.limit(0), 20).count() == 0
+
+
+def test_search_across_many_groups_finds_nearly_all(spark):
+    rng = np.random.default_rng(2)
+    data = rng.normal(size=(1500, 16))
+    data[:400] = data[0]  # One vector with many copies
+    data /= np.linalg.norm(data, axis=1)[:, None]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(data)], "vec_id long, embedding array<double>")
+    found = {}
+    for r in neighbours.nearest(table, table.where("vec_id % 20 = 0"), 10, 30, 100).orderBy("query_id", "rank").collect():
+        found.setdefault(r["query_id"], []).append(r["vec_id"])
+    assert set(found) == set(range(0, 1500, 20))
+    assert found[380] == list(range(10))
+    hits = 0
+    for q, got in found.items():
+        assert len(got) == 10 and q not in got
+        score = np.where(np.arange(1500) == q, -np.inf, (data * data[q]).sum(1))
+        hits += len(set(got) & set(np.lexsort((np.arange(1500), -score))[:10].tolist()))
+    assert hits >= 0.9 * 10 * len(found)
