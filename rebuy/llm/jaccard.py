@@ -19,12 +19,10 @@ from pyspark.sql import functions as F
 
 from rebuy.llm.common import linked_groups, persisted
 
-#: Bits of a signature.
-BITS = 2048
+#: A signature has at least so many bits for each n-gram.
+BITS_PER_GRAM = 4
 #: Frequent n-grams that every task knows, so that they come last among the rarest.
 FREQUENT = 100_000
-#: Turns in which each document is compared with one other, before all the rest are.
-STARS = 1
 
 
 @dataclass(frozen=True)
@@ -57,15 +55,20 @@ def shingles(text: str | None, n: int) -> np.ndarray:
 
 
 def signature(grams: np.ndarray) -> bytes:
-    """A bitmap with one bit set for each n-gram."""
-    bits = np.zeros(BITS, bool)
-    bits[grams % np.uint64(BITS)] = True
+    """A bitmap with one bit set for each n-gram; its length is a power of two and grows with the set."""
+    length = max(64, 1 << (BITS_PER_GRAM * len(grams) - 1).bit_length())
+    bits = np.zeros(length, bool)
+    bits[grams % np.uint64(length)] = True
     return np.packbits(bits).tobytes()
 
 
 def overlap_bound(a: bytes, b: bytes, size_a: int, size_b: int) -> int:
-    """No more n-grams can be shared: each bit that only one set has stands for one that the other lacks."""
-    x, y = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
+    """No more n-grams can be shared: each bit that only one set has stands for one that the other lacks.
+
+    The longer bitmap is folded to the length of the other.
+    """
+    length = min(len(a), len(b)) // 8
+    x, y = (np.bitwise_or.reduce(np.frombuffer(s, np.uint64).reshape(-1, length)) for s in (a, b))
     both = int(np.bitwise_count(x & y).sum())
     return min(size_a - int(np.bitwise_count(x).sum()), size_b - int(np.bitwise_count(y).sum())) + both
 
@@ -187,29 +190,25 @@ def similar_groups(documents: DataFrame, rule: Rule = Rule()) -> DataFrame:
 
     sets = persisted(_texts(documents, describe, "doc_id long, size long, digest binary, signature binary, rare array<long>"))
     # Documents with equal sets are one from here on: the one with the smallest id.
-    same = persisted(sets.where("size > 0").groupBy("digest").agg(F.min("doc_id").alias("id")))
-    rare = sets.join(same, F.col("doc_id") == F.col("id"), "left_semi").select(
-        "doc_id", "size", F.posexplode("rare").alias("at", "gram"))
-    # Most n-grams have one document only and are dropped here for good.
+    same = persisted(sets.where("size > 0").groupBy("digest").agg(F.min("doc_id").alias("id"), F.min("size").alias("size")))
+    # Most n-grams have one document only and are dropped for good, before anything else moves.
+    rare = sets.select("doc_id", F.posexplode("rare").alias("at", "gram"))
     several = rare.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
-    shared = persisted(rare.join(several, "gram", "left_semi").select("gram", "doc_id", "size", "at"))
+    shared = persisted(rare.join(several, "gram", "left_semi").join(same, F.col("doc_id") == F.col("id"))
+                       .select("gram", "doc_id", "size", "at"))
     nodes = same.select("id")
-    groups, links = nodes.select("id", F.col("id").alias("group")), None
     # First, each document is compared with one other: of those that come first in its tiles,
     # the one it meets most often.  That soon connects copies with small changes, which else
     # would all be compared with each other.
-    for _ in range(STARS):
-        tiles = open_tiles(shared, groups)
-        first = tiles.groupBy("gram").agg(F.min(F.struct("group", "doc_id", "size")).alias("first"))
-        near = F.least("size", "first.size") * 100 >= F.greatest("size", "first.size") * rule.percent
-        stars = (
-            tiles.join(first, "gram").where(near & (F.col("group") != F.col("first.group")))
-            .groupBy("doc_id", F.col("first.doc_id").alias("other")).count()
-            .groupBy(F.col("doc_id").alias("b")).agg(F.max(F.struct("count", "other"))["other"].alias("a"))
-        )
-        found = verified(stars.select("a", "b"), sets, documents, rule)
-        links = persisted(found if links is None else links.union(found))
-        groups = persisted(linked_groups(nodes, links))
+    first = shared.groupBy("gram").agg(F.min(F.struct("doc_id", "size")).alias("first"))
+    near = F.least("size", "first.size") * 100 >= F.greatest("size", "first.size") * rule.percent
+    stars = (
+        shared.join(first, "gram").where(near & (F.col("doc_id") != F.col("first.doc_id")))
+        .groupBy("doc_id", F.col("first.doc_id").alias("other")).count()
+        .groupBy(F.col("doc_id").alias("b")).agg(F.max(F.struct("count", "other"))["other"].alias("a"))
+    )
+    links = persisted(verified(stars.select("a", "b"), sets, documents, rule))
+    groups = persisted(linked_groups(nodes, links))
     # Then, within tiles, all documents that aren't connected yet are compared with each other.
     # A size band is as wide as sizes of linked sets can differ, so partners are in the same or the next one.
     band = F.floor(F.log(F.col("size").cast("double")) / float(-np.log(rule.percent / 100)) + 1e-9)
