@@ -1,25 +1,31 @@
-"""Remove passages that several documents share, found by content-defined chunks of lines.
+"""Remove passages that several documents share, wherever in a text they begin and end.
 
-Lines are sentences or printed lines.  A rolling hash over two neighbouring
-lines decides where a chunk ends, and so does a line break, where the hash
-starts anew.  Boundaries thus depend on nearby text only: what is inserted
-elsewhere doesn't move them, and a shared passage falls into the same chunks in
-every document.  All steps are DataFrame expressions.
+A passage is long enough if it holds a window of so many words that an earlier
+document has, too, and it is the union of all such windows.  So it is found and
+cut to the word, whatever lines and sentences it begins or ends in.
+
+Most windows are unique, so few are compared.  Each one is first known by the
+smallest hash among its short n-grams, which neighbouring windows mostly have in
+common.  Equal windows have equal smallest hashes, so only windows whose smallest
+hash occurs in other documents, too, are compared as a whole.  All steps are
+DataFrame expressions.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rebuy.llm.common import persisted
 
-#: A line ends after a line break, or after a sentence's end and one space.
-LINE_END = r"(?<=\n)|(?<=[.!?] )"
 #: Fewer words than this in a row are no passage.
 MIN_WORDS = 30
+#: Words in the n-grams by which windows are known, at most.
+GRAM = 10
+#: Characters between words.
+BLANKS = " \t\n\x0b\f\r"
 
 
 def _with(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -27,76 +33,86 @@ def _with(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), use), 1)
 
 
-def chunks(text: Column) -> Column:
-    """The text as an array of chunks that join to it again; an empty or null text is one empty chunk."""
+def words(text: Column) -> Column:
+    """The words of a text that has some, without the blanks between them."""
+    return F.split(F.trim(text, F.lit(BLANKS)), r"\s+")
+
+
+def spaced_words(text: Column) -> Column:
+    """The same words, each with the blanks after it."""
+    return F.split(F.ltrim(text, F.lit(BLANKS)), r"(?<=\s)(?=\S)")
+
+
+def window_groups(found: Column, size: int) -> Column:
+    """Neighbouring windows of ``size`` words with one smallest hash: ``hash``, first window ``at`` and the one after the last, ``end``."""
+    gram = min(GRAM, size)
+    n = F.size(found) - size + 1
+
+    def runs(low: Column) -> Column:
+        starts = F.filter(F.sequence(F.lit(0), F.size(low) - 1), lambda i: (i == 0) | (F.get(low, i) != F.get(low, i - 1)))
+        return _with(starts, lambda s: F.transform(s, lambda at, k: F.struct(
+            F.get(low, at).alias("hash"), at.alias("at"), F.coalesce(F.get(s, k + 1), F.size(low)).alias("end"))))
 
-    def ends(lines: Column, i: Column) -> Column:
-        """Whether a chunk ends with line ``i`` (from 1)."""
-        before = F.get(lines, i - 2)
-        rolling = F.xxhash64(F.when(before.endswith("\n"), "").otherwise(F.coalesce(before, F.lit(""))), F.get(lines, i - 1))
-        return F.get(lines, i - 1).endswith("\n") | (F.pmod(rolling, F.lit(2)) == 0)
+    def lowest(grams: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.size(grams) - size + gram), lambda i: F.array_min(F.slice(grams, i, size - gram + 1)))
 
-    def cut(lines: Column) -> Column:
-        starts = F.filter(F.sequence(F.lit(1), F.size(lines)), lambda i: (i == 1) | ends(lines, i - 1))
-        return _with(starts, lambda s: F.transform(s, lambda at, k: F.array_join(
-            F.slice(lines, at, F.coalesce(F.get(s, k + 1), F.size(lines) + 1) - at), "")))
+    def hashes(each: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.size(each) - gram + 1), lambda i: F.xxhash64(F.slice(each, i, gram)))
 
-    return _with(F.split(F.coalesce(text, F.lit("")), LINE_END), cut)
+    return F.when(n > 0, _with(_with(_with(F.transform(found, lambda w: F.xxhash64(w)), hashes), lowest), runs))
 
 
-def words_in(text: Column) -> Column:
-    """Blanks and line breaks that end a word, plus one: about the number of words."""
-    return F.length(text) - F.length(F.translate(text, " \n", "")) + 1
+def digest(found: Column, at: Column, size: int) -> Column:
+    """128 bits of the SHA-256 of the window of ``size`` words from ``at`` on: equal for equal words only."""
+    return F.unhex(F.substring(F.sha2(F.array_join(F.slice(found, at + 1, size), " "), 256), 1, 32))
+
+
+def in_several(rows: DataFrame, key: str, owner: Column) -> DataFrame:
+    """Each ``key`` that different owners have, with the ``first`` of them."""
+    return persisted(rows.groupBy(key).agg(F.min(owner).alias("first"), F.max(owner).alias("last"))
+                     .where("first <> last").select(key, "first"))
 
 
 def remove_shared_passages(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Cut every passage of at least ``min_words`` words that an earlier document has, too.
 
     ``documents`` has ``doc_id`` and ``text``; the document with the smallest id
-    keeps the passage.  A passage is a row of neighbouring chunks that all occur
-    elsewhere.  Chunks count as equal only if all their bytes are.  Returns all
-    rows and columns with the new ``text`` and ``removed_words``.  Repeats within
-    one document stay, and fully equal rows count as one document.  Null texts
-    stay null.
+    keeps the passage.  Words are what stands between blanks and line breaks, and
+    which of these separate them makes no difference.  Returns all rows and
+    columns with the new ``text`` and ``removed_words``.  Repeats within one
+    document stay, and fully equal rows count as one document.  Null texts stay
+    null.
     """
     columns = [c for c in documents.columns if c != "removed_words"]
     docs = documents.select(*[f"`{c}`" for c in columns]).withColumn("__key", F.xxhash64("doc_id", "text"))
-    owner = F.struct("doc_id", "__key")
-    parts = persisted(
-        docs.where("text is not null and text <> ''")
-        .select("doc_id", "__key", F.posexplode(F.transform(
-            chunks(F.col("text")), lambda c: F.struct(F.xxhash64(c).alias("hash"), words_in(c).alias("words")))))
-        .select("doc_id", "__key", F.col("pos").alias("at"), "col.hash", "col.words")
+    groups = persisted(
+        docs.select("__key", F.explode(_with(words(F.col("text")), lambda w: window_groups(w, min_words))).alias("g"))
+        .select("__key", "g.*")
     )
-    shared = parts.groupBy("hash").agg(F.min(owner).alias("first"), F.max(owner).alias("last")).where("first <> last")
-    # Neighbouring shared chunks form passages: their positions grow as their ranks do.
-    by_doc = Window.partitionBy("doc_id", "__key")
-    found = (
-        parts.join(shared.select("hash", "first"), "hash")
-        .withColumn("run", F.col("at") - F.dense_rank().over(by_doc.orderBy("at")))
-        .withColumn("run_words", F.sum("words").over(Window.partitionBy("doc_id", "__key", "run")))
-        .where(F.col("run_words") >= min_words)
-        .groupBy("doc_id", "__key")
-        .agg(F.collect_list(F.struct("at", "hash", (owner != F.col("first")).alias("later"))).alias("__found"))
-        .select("__key", "__found")
+    met = in_several(groups, "hash", F.col("__key")).select("hash")
+    near = groups.join(met, "hash").groupBy("__key").agg(F.collect_set(F.struct("at", "end")).alias("__near"))
+    windows = persisted(
+        docs.join(near, "__key").select("doc_id", "__key", F.explode(_with(words(F.col("text")), lambda w: F.transform(
+            F.flatten(F.transform("__near", lambda g: F.sequence(g["at"], g["end"] - 1))),
+            lambda at: F.struct(at.alias("at"), digest(w, at, min_words).alias("digest"))))).alias("w"))
+        .select("doc_id", "__key", "w.*")
     )
-    marked = persisted(docs.join(found.dropDuplicates(["__key"]), "__key", "left"))
-    # Equal hashes with unequal bytes: next to none, as hashes have 64 bits.  Their chunks stay.
-    text = (
-        marked.where("__found is not null")
-        .select("__found", chunks(F.col("text")).alias("parts"))
-        .select(F.explode(F.transform("__found", lambda f: F.struct(
-            f["hash"].alias("hash"), F.get("parts", f["at"]).alias("part")))).alias("c"))
-    )
-    unequal = [r["hash"] for r in text.groupBy("c.hash").agg(F.min("c.part").alias("a"), F.max("c.part").alias("b"))
-               .where("a <> b").select("hash").collect()]
-    gone = F.transform(
-        F.filter("__found", lambda f: f["later"] & ~f["hash"].isin(unequal) if unequal else f["later"]), lambda f: f["at"]
+    owner = F.struct("doc_id", "__key")
+    later = (
+        windows.join(in_several(windows, "digest", owner), "digest").where(owner != F.col("first"))
+        .groupBy("__key").agg(F.array_sort(F.collect_set("at")).alias("__later"))
     )
-    kept = _with(gone, lambda g: F.array_join(F.filter(chunks(F.col("text")), lambda c, k: ~F.array_contains(g, k)), ""))
-    new = F.when(F.col("__found").isNull(), F.col("text")).otherwise(kept)
-    return marked.withColumn("__new", new).select(
-        *[F.col("__new").alias(c) if c == "text" else F.col(f"`{c}`") for c in columns],
-        F.when(F.col("__found").isNull(), 0).otherwise(words_in(F.col("text")) - words_in(F.col("__new")))
-        .cast("long").alias("removed_words"),
+
+    def kept(parts: Column) -> Column:
+        """What lies between the end of one shared window and the start of the next."""
+        ends = F.concat(F.array(F.lit(0)), F.transform("__later", lambda at: at + min_words))
+        starts = F.concat(F.col("__later"), F.array(F.size(parts)))
+        gaps = F.filter(F.arrays_zip(ends.alias("end"), starts.alias("start")), lambda g: g["start"] > g["end"])
+        left = F.flatten(F.transform(gaps, lambda g: F.slice(parts, g["end"] + 1, g["start"] - g["end"])))
+        return _with(left, lambda p: F.struct(F.array_join(p, "").alias("text"), (F.size(parts) - F.size(p)).alias("removed")))
+
+    new = F.when(F.col("__later").isNotNull(), _with(spaced_words(F.col("text")), kept))
+    return docs.join(later, "__key", "left").withColumn("__new", new).select(
+        *[F.coalesce("__new.text", "text").alias(c) if c == "text" else F.col(f"`{c}`") for c in columns],
+        F.coalesce("__new.removed", F.lit(0)).cast("long").alias("removed_words"),
     )

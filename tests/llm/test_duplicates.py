@@ -47,6 +47,37 @@ def test_a_passage_inside_lines_is_cut_at_most_places(spark):
         assert i == 0 or len(found[i]) < 0.75 * len(t)
 
 
+def without_shared_windows(texts: list[str], size: int) -> list[str]:
+    """Each text without the words of windows that an earlier one has, found by comparing all windows."""
+    seen, out = set(), []
+    for text in texts:
+        words = text.split()
+        windows = [tuple(words[i : i + size]) for i in range(len(words) - size + 1)]
+        gone = {k for i, w in enumerate(windows) if w in seen for k in range(i, i + size)}
+        seen.update(windows)
+        out.append(" ".join(w for i, w in enumerate(words) if i not in gone))
+    return out
+
+
+def test_passages_are_cut_to_the_word_wherever_they_begin(spark):
+    rng = random.Random(6)
+
+    def run(n: int) -> str:
+        return " ".join(f"w{rng.randrange(5000)}" for _ in range(n))
+
+    long, short, exact = run(52), f"{run(26)}. {run(26)}.", run(30)
+    texts = [f"{run(rng.randrange(40))} {p} {run(rng.randrange(40))}" for p in (long, short, exact, exact[:-6], "") for _ in range(6)]
+    texts += [long.replace(" ", "\n"), f" \t{exact}", f"{run(5)} {exact} {exact} {long}\n", "x " * 200, "x " * 90 + exact, " \n"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r for r in line_dedup.remove_shared_passages(docs).collect()}
+    want = without_shared_windows(texts, 30)
+    assert sum(len(t.split()) for t in want) < sum(len(t.split()) for t in texts) - 900
+    for i, t in enumerate(texts):
+        assert " ".join(found[i]["text"].split()) == want[i], i
+        assert found[i]["removed_words"] == len(t.split()) - len(want[i].split())
+        assert found[i]["removed_words"] or found[i]["text"] == t
+
+
 def brute_force(texts: list[str | None], n: int, percent: int) -> list[int]:
     sets = []
     for t in texts:
