@@ -5,6 +5,10 @@ vectors around each one, compares them there, and keeps the best found for every
 vector, until few lists still change.  A search walks the graph from a query's own
 place to ever nearer vectors.  Graph and search compare vectors rounded to bytes,
 which keeps shuffles small; final scores use the vectors as they are.
+
+Every vector also meets some of its length at random first, so that one that lies
+far from all others has neighbours, too.  What a search still leaves short of
+neighbours is compared with all vectors.
 """
 
 from __future__ import annotations
@@ -23,6 +27,8 @@ from rebuy.llm.vectors import matrix, usable
 NEIGHBOURS, CROWD = 60, 500
 #: Ways to cut space into first groups, and finds that one vector takes from one group.
 CUTS, FINDS = 4, 20
+#: Queries and vectors in one block of a full comparison, about.
+QUERIES, ROWS = 1000, 20_000
 #: The graph is done when a turn renews less than this share of it.
 SETTLED = 0.1
 
@@ -94,8 +100,13 @@ def best(found: DataFrame, key: str, keep: int, flag: str) -> DataFrame:
 
 def neighbour_graph(nodes: DataFrame, n: int, neighbours: int = NEIGHBOURS, crowd: int = CROWD) -> DataFrame:
     """``id``, ``other`` and rough ``score``: about the ``neighbours`` nearest of each of ``n`` rounded vectors."""
-    first = nodes.select("id", "dim", F.posexplode("groups")).select(F.xxhash64("dim", "pos", "col").alias("hub"), "id", F.lit(True).alias("fresh"))
-    places = n * CUTS // 4000 + 1
+    near = nodes.select("id", "dim", F.posexplode("groups")).select(F.xxhash64("dim", "pos", "col").alias("hub"), "id")
+    # A vector can be alone in all its groups, so each one is in a random group of its length, too.
+    lengths = nodes.groupBy("dim").agg(F.count("*").alias("n"))
+    chance = F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / crowd))
+    mixed = nodes.select("id", "dim").join(F.broadcast(lengths), "dim").select(F.xxhash64("dim", F.lit("mixed"), chance).alias("hub"), "id")
+    first = near.unionByName(mixed).withColumn("fresh", F.lit(True))
+    places = n * (CUTS + 1) // 4000 + 1
     free = nodes.withColumn("worst", F.lit(-math.inf))
     found = meet(first, free, places, crowd, neighbours).withColumn("fresh", F.lit(True))
     graph = persisted(best(found, "id", neighbours, "fresh"))
@@ -161,6 +172,32 @@ def exact(batches):
             yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(score)], names=["id", "other", "score"])
 
 
+def compared_with_all(asked: DataFrame, data: DataFrame, k: int) -> DataFrame:
+    """``id`` and ``other``: the ``k`` nearest of all ``data`` for each of ``asked``, and more.
+
+    Both have a unique ``id``, ``dim`` and ``data``.  Blocks of queries meet blocks of
+    vectors, and each such pair of blocks gives its best.
+    """
+
+    def run(queries: pa.Table, rows: pa.Table) -> pa.Table:
+        found = [(np.empty(0, np.int64), np.empty(0, np.int64))]
+        if queries.num_rows and rows.num_rows:
+            dim = queries.column("dim")[0].as_py()
+            x, ids = matrix(rows.column("data"), dim), rows.column("id").to_numpy()
+            for own, q in zip(queries.column("id").to_numpy(), matrix(queries.column("data"), dim)):
+                # One more than asked for, as a query meets itself.
+                top = ids[np.lexsort((ids, -(x * q).sum(1)))[: k + 1]]
+                found.append((np.full(len(top), own), top))
+        return pa.table(dict(zip(("id", "other"), map(np.concatenate, zip(*found)))))
+
+    spark = data.sparkSession
+    blocks, tiles = asked.count() // QUERIES + 1, data.count() // ROWS + 1
+    left = asked.toDF("id", "dim", "data").withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks))).crossJoin(spark.range(tiles).toDF("tile"))
+    right = data.withColumn("tile", F.pmod(F.xxhash64("id"), F.lit(tiles))).crossJoin(spark.range(blocks).toDF("block"))
+    at = ["dim", "block", "tile"]
+    return left.groupBy(*at).cogroup(right.groupBy(*at)).applyInArrow(run, "id long, other long")
+
+
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, neighbours: int = NEIGHBOURS, crowd: int = CROWD) -> DataFrame:
     """``query_id``, ``rank`` from 1, ``vec_id`` and ``score``: about the ``k`` nearest ``vectors`` of each of ``queries``.
 
@@ -182,13 +219,20 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, neighbours: int
     asked = persisted(member.join(queries.select("vec_id").distinct(), "vec_id", "left_semi").select(F.col("vec_id").alias("query_id"), "id"))
     pairs = search(graph, nodes, asked.select("id").distinct(), k, neighbours)
     data = same.select("id", "dim", "data")
+    # No query needs more than k + 1 copies of one vector, its own among them.
+    copy = Window.partitionBy("id").orderBy("vec_id")
+    copies = member.withColumn("copy", F.row_number().over(copy)).where(F.col("copy") <= k + 1).select(F.col("id").alias("other"), "vec_id")
+    there = rows.groupBy("dim").agg(F.count("*").alias("there"))
+    short = persisted(
+        pairs.join(copies, "other").groupBy("id").agg(F.count("*").alias("found")).where(F.col("found") <= k)
+        .join(data, "id").join(F.broadcast(there), "dim").where("found < there").select("id", "dim", "data")
+    )
+    if not short.isEmpty():
+        pairs = pairs.unionByName(compared_with_all(short, data, k)).distinct()
     scored = (
         pairs.join(data, "id").join(data.select(F.col("id").alias("other"), F.col("data").alias("other_data")), "other")
         .select("id", "other", "dim", "data", "other_data").mapInArrow(exact, "id long, other long, score double")
     )
-    # No query needs more than k + 1 copies of one vector, its own among them.
-    copy = Window.partitionBy("id").orderBy("vec_id")
-    copies = member.withColumn("copy", F.row_number().over(copy)).where(F.col("copy") <= k + 1).select(F.col("id").alias("other"), "vec_id")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
         asked.join(scored, "id").join(copies, "other").where("vec_id <> query_id")

@@ -45,3 +45,28 @@ def test_search_across_many_groups_finds_nearly_all(spark):
         score = np.where(np.arange(1500) == q, -np.inf, (data * data[q]).sum(1))
         hits += len(set(got) & set(np.lexsort((np.arange(1500), -score))[:10].tolist()))
     assert hits >= 0.9 * 10 * len(found)
+
+
+def test_vectors_far_from_all_others_have_neighbours(spark):
+    rng = np.random.default_rng(3)
+    centre = rng.normal(size=16)
+    data = [*(centre + rng.normal(0, 0.001, (1500, 16))), -centre, *rng.normal(size=(30, 5))]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(data)], "vec_id long, embedding array<double>")
+    found = {}
+    for r in neighbours.nearest(table, table.where("vec_id >= 1490"), 10, 30, 100).orderBy("query_id", "rank").collect():
+        found.setdefault(r["query_id"], []).append(r["vec_id"])
+    assert {q: len(got) for q, got in found.items()} == dict.fromkeys(range(1490, 1531), 10)
+    for q in range(1501, 1531):
+        assert found[q] == sorted((i for i in range(1501, 1531) if i != q), key=lambda i: -float(data[q] @ data[i]))[:10]
+
+
+def test_queries_left_short_by_the_search_are_compared_with_all(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "search", lambda graph, nodes, starts, *sizes: starts.selectExpr("id", "id as other"))
+    monkeypatch.setattr(neighbours, "QUERIES", 4)
+    monkeypatch.setattr(neighbours, "ROWS", 50)
+    data = np.random.default_rng(4).normal(size=(200, 5))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(data)], "vec_id long, embedding array<double>")
+    found = {}
+    for r in neighbours.nearest(table, table.where("vec_id < 12"), 7).orderBy("query_id", "rank").collect():
+        found.setdefault(r["query_id"], []).append(r["vec_id"])
+    assert found == {q: [int(i) for i in np.argsort(-(data @ data[q])) if i != q][:7] for q in range(12)}
