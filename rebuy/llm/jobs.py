@@ -68,7 +68,7 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def archived_records(arc: DataFrame) -> DataFrame:
-    """Convert ARC records (``key``, ``record``) to WARC archives in the shared folder and list what they hold."""
+    """Convert ARC records (``key``, ``record``, ``version`` if known) to WARC archives in the shared folder and list what they hold."""
     spark = arc.sparkSession
     path = f"{shared_dir(spark)}/rebuy-corpus/warc-{uuid.uuid4().hex}"
     warc.write(warc.convert(arc), path)

@@ -1,7 +1,8 @@
-"""Convert legacy ARC records to WARC, write WARC archives, and read them back.
+"""Read legacy ARC archives, convert their records to WARC, write WARC archives, and read them back.
 
-An ARC record is a header line, as many bytes as the line declares, and a line
-break.  Version 1 lines have five fields, version 2 lines ten.  WARC asks for
+An ARC archive begins with a block that tells its version.  A record is a header
+line, as many bytes as the line declares, and a line break.  Version 1 lines have
+five fields, version 2 lines ten.  WARC asks for
 more than they say, so the missing parts are derived from what is there and come
 out alike in every run: record ids from URL, date and digest, timestamps from
 14-digit dates, types and digests from the payloads.
@@ -10,8 +11,13 @@ out alike in every run: record ids from URL, date and digest, timestamps from
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
+import io
 import uuid
+from bisect import bisect_left
+from collections.abc import Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,16 +33,75 @@ ARC_FIELDS = {
 BREAK = b"\r\n"
 #: Payloads from this size on are stored once; later copies refer to them.
 SHARED_BYTES = 1000
+#: Bytes of records that a reader hands on at once, about.
+BATCH_BYTES = 16_000_000
 
 
-def parse_arc(record: bytes) -> tuple[dict[str, str], bytes]:
-    """Header fields and content of one ARC record of either version.
+def arc_blocks(archive: BinaryIO) -> Iterator[tuple[int, bytes]]:
+    """Version and bytes of every record of an ARC archive, found by declared lengths.
+
+    Archives may follow each other in one file, each with its own version block.
+    """
+    version = None
+    while line := archive.readline():
+        if not line.strip(BREAK):
+            continue
+        size = line.split()[-1:]
+        if not size or not size[0].isdigit():
+            raise ValueError(f"not an ARC header line: {line[:200]!r}")
+        content = archive.read(int(size[0]))
+        if len(content) < int(size[0]):
+            raise ValueError(f"the archive ends within the record {line[:200]!r}")
+        if line.startswith(b"filedesc://"):
+            number = content.split(maxsplit=1)[:1]
+            version = int(number[0]) if number and number[0].isdigit() else None
+            if version not in ARC_FIELDS:
+                raise ValueError(f"not a version of ARC: {content[:200]!r}")
+        elif version is None:
+            raise ValueError(f"no version block before {line[:200]!r}")
+        else:
+            yield version, line + content
+
+
+def read_arc(spark, path: str) -> DataFrame:
+    """``key``, ``version`` and ``record`` of every record of the ARC archives under ``path``, plain or by gzip.
+
+    Keys follow the names of the files and the places of the records in them.
+    """
+    files = spark.read.format("binaryFile").load(path)
+    names = sorted(r["path"] for r in files.select("path").collect())
+
+    def batch(rows: list[tuple]) -> pa.RecordBatch:
+        kinds = (pa.int64(), pa.int32(), pa.binary())
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=["key", "version", "record"])
+
+    def run(batches):
+        for found in batches:
+            for name, content in zip(*found.columns):
+                archive = io.BytesIO(content.as_py())
+                if archive.getbuffer()[:2] == b"\x1f\x8b":
+                    archive = gzip.GzipFile(fileobj=archive)
+                rows, size, first = [], 0, bisect_left(names, name.as_py()) << 32
+                for k, (version, record) in enumerate(arc_blocks(archive)):
+                    rows.append((first + k, version, record))
+                    size += len(record)
+                    if size > BATCH_BYTES:
+                        yield batch(rows)
+                        rows, size = [], 0
+                if rows:
+                    yield batch(rows)
+
+    return files.select("path", "content").mapInArrow(run, "key long, version int, record binary")
+
+
+def parse_arc(record: bytes, version: int | None = None) -> tuple[dict[str, str], bytes]:
+    """Header fields and content of one ARC record; without a ``version``, the line tells it.
 
     Counted from the end, fields hold no blanks, so a URL may contain some.
     """
     line, found, rest = record.partition(b"\n")
     words = line.decode("utf-8", "replace").rstrip("\r").split(" ")
-    version = 2 if len(words) >= 10 and words[-6].isdigit() and words[-1].isdigit() and words[-3].isdigit() else 1
+    version = version or (2 if len(words) >= 10 and words[-6].isdigit() and words[-1].isdigit() and words[-3].isdigit() else 1)
     names = ARC_FIELDS[version]
     if not found or len(words) < len(names) or not words[-1].isdigit():
         raise ValueError(f"not an ARC header line: {line[:200]!r}")
@@ -45,6 +110,8 @@ def parse_arc(record: bytes) -> tuple[dict[str, str], bytes]:
     length = int(fields["length"])
     if len(rest) < length:
         raise ValueError(f"the record declares {length} bytes and has {len(rest)}")
+    if rest[length:].strip(BREAK):
+        raise ValueError(f"more than one record: {rest[length : length + 200]!r} follows the first")
     return fields, rest[:length]
 
 
@@ -108,14 +175,19 @@ def parse_warc(archive: bytes):
         at += 4
 
 
+def versioned(arc: DataFrame) -> DataFrame:
+    """``key``, ``version`` (null where unknown) and ``record``."""
+    return arc.select("key", "version" if "version" in arc.columns else F.lit(None).cast("int").alias("version"), "record")
+
+
 def describe(arc: DataFrame) -> DataFrame:
     """``key``, payload size and digest, and the future record id of every ARC record."""
 
     def run(batches):
         for batch in batches:
             rows = []
-            for key, record in zip(*(c.to_pylist() for c in batch.columns)):
-                fields, content = parse_arc(record)
+            for key, version, record in zip(*(c.to_pylist() for c in batch.columns)):
+                fields, content = parse_arc(record, version)
                 payload = payload_of(content)
                 digest = hashlib.sha1(payload).hexdigest()
                 rows.append((key, len(payload), digest, record_id(fields["url"], fields["date"], digest, key)))
@@ -123,11 +195,11 @@ def describe(arc: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
                                              names=["key", "size", "digest", "record_id"])
 
-    return arc.select("key", "record").mapInArrow(run, "key long, size long, digest string, record_id string")
+    return versioned(arc).mapInArrow(run, "key long, size long, digest string, record_id string")
 
 
 def convert(arc: DataFrame) -> DataFrame:
-    """``key`` and WARC ``record`` for every ARC record, given as ``key`` and binary ``record``.
+    """``key`` and WARC ``record`` for every ARC record, given as ``key``, binary ``record`` and, if known, ``version``.
 
     Of equal payloads of at least 1000 bytes, the one with the largest key is a
     response and the others revisit it; smaller ones are all responses.  Keys
@@ -147,16 +219,16 @@ def convert(arc: DataFrame) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            keys, records, first_keys, first_ids = (c.to_pylist() for c in batch.columns)
+            keys, versions, records, first_keys, first_ids = (c.to_pylist() for c in batch.columns)
             out = []
-            for key, record, other, other_id in zip(keys, records, first_keys, first_ids):
-                fields, content = parse_arc(record)
+            for key, version, record, other, other_id in zip(keys, versions, records, first_keys, first_ids):
+                fields, content = parse_arc(record, version)
                 payload = payload_of(content)
                 refers_to = None if other is None else (other, other_id, len(payload))
                 out.append(warc_record(fields, content, key, hashlib.sha1(payload).hexdigest(), refers_to))
             yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(out, pa.binary())], names=["key", "record"])
 
-    rows = arc.select("key", "record").join(revisits, "key", "left").select("key", "record", "first_key", "first_id")
+    rows = versioned(arc).join(revisits, "key", "left").select("key", "version", "record", "first_key", "first_id")
     return rows.mapInArrow(run, "key long, record binary")
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
+import io
 
 import pytest
 
@@ -43,3 +45,30 @@ def test_archives_hold_every_payload_once(spark):
         assert (found[i]["record_type"], found[i]["refers_to"]) == (("revisit", last) if shared else ("response", None))
         assert found[i]["url"] == "http://a.example/x y" and found[i]["date"] == "2020-01-02T03:04:05Z"
     assert archived_records(table.limit(0)).count() == 0
+
+
+def archive(version: int, records: list[bytes]) -> bytes:
+    """An ARC archive with its version block."""
+    return arc(f"{version} 0 someone\nURL and so on\n".encode(), version, "filedesc://f.arc") + b"".join(records)
+
+
+def test_whole_archives_are_read_by_declared_lengths(spark, tmp_path):
+    # With these blanks in its URL, a line of version 1 looks like one of version 2.
+    odd = "http://a.example/x 1 2 3 4 5"
+    contents = [HTTP + b"one\n\nfiledesc://no 1 2 3 4\n", b"", b"\n\n", HTTP + b"\xff" * 2000, b"end"]
+    old, new = archive(1, [arc(c, 1, odd) for c in contents]), archive(2, [arc(c, 2) for c in contents])
+    files = {"a.arc": old, "b.arc": new, "c.arc": old + new, "d.arc": b"",
+             "e.arc.gz": b"".join(gzip.compress(part) for part in (archive(2, []), arc(contents[0], 2), arc(contents[3], 2)))}
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+    table = warc.read_arc(spark, str(tmp_path))
+    rows = table.orderBy("key").collect()
+    assert [warc.parse_arc(bytes(r["record"]), r["version"])[1] for r in rows] == [*contents * 4, contents[0], contents[3]]
+    assert [r["version"] for r in rows] == [1] * 5 + [2] * 5 + [1] * 5 + [2] * 7
+    found = archived_records(table).collect()
+    assert len(found) == len(rows) and {r["url"] for r in found} == {odd, "http://a.example/x y"}
+    for bad in (arc(b"no version block", 1), old[:-9], archive(3, []), old + b"left over\n"):
+        with pytest.raises(ValueError):
+            list(warc.arc_blocks(io.BytesIO(bad)))
+    with pytest.raises(ValueError):
+        warc.parse_arc(arc(b"one", 1) + arc(b"two", 1))
