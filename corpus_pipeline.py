@@ -31,9 +31,22 @@ def drop_shared_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, that with the smallest id, of each group with similar sets of five-word n-grams."""
-    kept = jaccard.similar_groups(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """One document, that with the smallest id, of each group with similar sets of five-word n-grams.
+
+    A null id is the smallest.  Rows are told apart by a number of their own, so that
+    ids may be null or repeated; of rows with equal id and text, one stays.
+    """
+    rows = persisted(docs.withColumn("__row", F.monotonically_increasing_id()))
+    groups = jaccard.similar_groups(rows.select(F.col("__row").alias("doc_id"), "text"))
+    # Texts without words are similar to none, so only their equal rows belong together.
+    wordless = F.col("n_shingles") == 0
+    kept = (
+        groups.select(F.col("doc_id").alias("__row"), "n_shingles", "component_id")
+        .join(rows.select("__row", "doc_id", F.xxhash64("doc_id", "text").alias("__same")), "__row")
+        .groupBy(wordless, F.when(wordless, F.col("__same")).otherwise(F.col("component_id")))
+        .agg(F.min(F.struct("doc_id", "__row")).alias("first")).select("first.__row")
+    )
+    return rows.join(kept, "__row", "left_semi").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

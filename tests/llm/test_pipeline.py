@@ -42,3 +42,14 @@ def test_each_stage_takes_effect(spark, tmp_path):
     none = docs.limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, none, root).count() == 0
+
+
+def test_null_ids_stay_and_repeated_rows_stay_once(spark, tmp_path):
+    a, b, c = (" ".join(f"{x}{k}" for k in range(200)) for x in "abc")
+    near = a.replace("a100 ", "other ")
+    rows = [(None, a), (None, b), (9, near), (7, c), (7, c), (7, c), (8, None), (8, None), (8, ""), (None, None), (6, " "), (6, " ")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.drop_near_copies(spark, docs, str(tmp_path))
+    want = [(None, a), (None, b), (7, c), (8, None), (8, ""), (None, None), (6, " ")]
+    assert sorted(map(repr, map(tuple, kept.collect()))) == sorted(map(repr, want))
+    assert corpus_pipeline.pack_sequences(spark, kept, str(tmp_path)).where("doc_id = 7").count() == 1
