@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rebuy.llm import bpe, jaccard, line_dedup, lm, neighbours, packing, toxicity, url_filter, vectors, warc
+from rebuy.llm import bpe, jaccard, line_dedup, lm, neighbours, packing, periods, toxicity, url_filter, vectors, warc
 from rebuy.llm.common import read_table
 from rebuy.session import shared_dir
 
@@ -98,3 +98,17 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one."""
     embeddings = read_table(spark, root, "embeddings")
     return neighbours.nearest(embeddings, embeddings.where("vec_id % 20 = 0"), 20)
+
+
+def run_digests(documents: DataFrame) -> DataFrame:
+    """The runs of every document: how many, the one that goes through its period most often, and digests of all and of the text without them."""
+    # Runs come by start and period, so the first of several equal ones stays.
+    strongest = F.reduce("runs", F.get("runs", F.lit(0)), lambda best, r: F.when(
+        r["length"] * best["period"] > best["length"] * r["period"], r).otherwise(best))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return periods.collapse_runs(documents).withColumn("best", strongest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.floor(1000 * F.col("best.length") / F.col("best.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
