@@ -98,7 +98,8 @@ def stretch(names: list[np.ndarray], at: np.ndarray, period: np.ndarray) -> tupl
     low, high = at.copy(), at.copy()
     for k in reversed(range(len(names))):
         size, name = 1 << k, names[k]
-        low -= np.where((low >= size) & (name[low - size] == name[low - size + period]), size, 0)
+        before = np.maximum(low - size, 0)
+        low -= np.where((low >= size) & (name[before] == name[before + period]), size, 0)
         high += np.where(name[high] == name[high + period], size, 0)
     return low, high + period
 
