@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rebuy.llm import bpe, jaccard, line_dedup, lm, neighbours, packing, periods, toxicity, url_filter, vectors, warc
+from rebuy.llm import ball_tree, bpe, jaccard, lexical, line_dedup, lm, neighbours, packing, periods, toxicity, url_filter, vectors, warc
 from rebuy.llm.common import read_table
 from rebuy.session import shared_dir
 
@@ -112,3 +112,16 @@ def run_digests(documents: DataFrame) -> DataFrame:
         F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
         F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
     )
+
+
+def highest_products(spark: SparkSession, root: str) -> DataFrame:
+    """The 5 embeddings with the largest inner products with every fiftieth one, both in steps of 1/256."""
+    x = F.col("embedding").cast("array<double>")
+    finite = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) != float("inf")))
+    steps = read_table(spark, root, "embeddings").where(finite).select("vec_id", F.transform(x, lambda v: F.floor(256 * v)).alias("embedding"))
+    return ball_tree.largest_products(steps, steps.where("vec_id % 50 = 0"), 5)
+
+
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The 10 documents that share most with each benchmark item, by rare terms and short texts."""
+    return lexical.best_documents(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
