@@ -73,7 +73,7 @@ def in_several(rows: DataFrame, key: str, owner: Column) -> DataFrame:
                      .where("first <> last").select(key, "first"))
 
 
-def remove_shared_passages(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+def remove_shared_passages(documents: DataFrame, min_words: int = MIN_WORDS, remains: float = 0.0) -> DataFrame:
     """Cut every passage of at least ``min_words`` words that an earlier document has, too.
 
     ``documents`` has ``doc_id`` and ``text``; the document with the smallest id
@@ -81,7 +81,8 @@ def remove_shared_passages(documents: DataFrame, min_words: int = MIN_WORDS) ->
     which of these separate them makes no difference.  Returns all rows and
     columns with the new ``text`` and ``removed_words``.  Repeats within one
     document stay, and fully equal rows count as one document.  Null texts stay
-    null.
+    null.  A text of which less than the share ``remains`` would be left, but
+    something, stays whole: it is a changed copy, to be compared as a whole.
     """
     columns = [c for c in documents.columns if c != "removed_words"]
     docs = documents.select(*[f"`{c}`" for c in columns]).withColumn("__key", F.xxhash64("doc_id", "text"))
@@ -109,7 +110,9 @@ def remove_shared_passages(documents: DataFrame, min_words: int = MIN_WORDS) ->
         starts = F.concat(F.col("__later"), F.array(F.size(parts)))
         gaps = F.filter(F.arrays_zip(ends.alias("end"), starts.alias("start")), lambda g: g["start"] > g["end"])
         left = F.flatten(F.transform(gaps, lambda g: F.slice(parts, g["end"] + 1, g["start"] - g["end"])))
-        return _with(left, lambda p: F.struct(F.array_join(p, "").alias("text"), (F.size(parts) - F.size(p)).alias("removed")))
+        rest = _with(left, lambda p: F.struct(F.array_join(p, "").alias("text"), (F.size(parts) - F.size(p)).alias("removed")))
+        copy = (F.size(left) > 0) & (F.size(left) < remains * F.size(parts))
+        return F.when(~copy, rest) if remains else rest
 
     new = F.when(F.col("__later").isNotNull(), _with(spaced_words(F.col("text")), kept))
     return docs.join(later, "__key", "left").withColumn("__new", new).select(

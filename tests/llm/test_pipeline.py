@@ -53,3 +53,10 @@ def test_null_ids_stay_and_repeated_rows_stay_once(spark, tmp_path):
     want = [(None, a), (None, b), (7, c), (8, None), (8, ""), (None, None), (6, " ")]
     assert sorted(map(repr, map(tuple, kept.collect()))) == sorted(map(repr, want))
     assert corpus_pipeline.pack_sequences(spark, kept, str(tmp_path)).where("doc_id = 7").count() == 1
+
+
+def test_a_column_named_like_the_count_of_removed_words_stays(spark):
+    text = " ".join(f"w{k}" for k in range(80))
+    docs = spark.createDataFrame([(1, text, 1, "a"), (2, f"{text} and more {text[::-1]}", 1, "b")], "doc_id long, text string, n_chars long, removed_words string")
+    left = corpus_pipeline.drop_shared_passages(spark, docs, "")
+    assert sorted((r["doc_id"], r["removed_words"], len(r["text"]) < 500) for r in left.collect()) == [(1, "a", True), (2, "b", True)]
