@@ -14,6 +14,8 @@ from rebuy.llm.common import persisted, read_table
 
 #: Documents with at least this toxicity are dropped.
 TOXIC = 0.7
+#: Documents with a smaller share of words of their own are changed copies.
+OWN_WORDS = 0.1
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -23,11 +25,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_shared_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without passages that an earlier one has; those of which nothing is left go."""
-    found = line_dedup.remove_shared_passages(docs)
+    """Documents without passages that an earlier one has; those of which nothing is left go.
+
+    Changed copies stay whole, since the next stage can't recognise their remains.
+    """
+    found = line_dedup.remove_shared_passages(docs.withColumnRenamed("removed_words", "__own_column"), remains=OWN_WORDS)
     left = found.where((F.col("removed_words") == 0) | (F.trim(F.translate("text", "\n\r\t", "   ")) != ""))
     size = F.when(F.col("removed_words") == 0, F.col("n_chars")).otherwise(F.length("text")).cast("long")
-    return left.withColumn("n_chars", size).select(docs.columns)
+    return left.withColumn("n_chars", size).drop("removed_words").withColumnRenamed("__own_column", "removed_words").select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
