@@ -52,8 +52,12 @@ class Encoding:
         enc.levels = {c: list(v) for c, v in levels.items()}
         return enc
 
+    def flags(self) -> int:
+        """How many indicators come before the numeric inputs."""
+        return sum(len(v) for v in self.levels.values())
+
     def width(self) -> int:
-        return sum(len(v) for v in self.levels.values()) + len(S.NUMERIC)
+        return self.flags() + len(S.NUMERIC)
 
     def names(self) -> list[str]:
         """Element names of the design vector, in order."""

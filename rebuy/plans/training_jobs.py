@@ -4,14 +4,13 @@ Rows are the labelled feature table with a sentiment feature from the
 sub-model trained on the cohort's own reviews.  Models are boosted trees
 (depth 3, learning rate 0.05, at most 400 trees, 20 rows per leaf, early
 stopping on a stratified held-out tenth).  Out-of-fold evaluation uses five
-seeded stratified folds; the fold fits are independent Spark jobs submitted
-from parallel driver threads so that small folds share the cluster.
+seeded stratified folds, whose models are fitted together.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,11 +51,12 @@ class Propensity:
     trees: B.BoostedTrees
 
     def score(self, rows: DataFrame, out: str = "propensity") -> DataFrame:
-        return rows.withColumn(out, self.trees.propensity(self.encoding.model_array()))
+        # The trees read the inputs from a column, so the plan doesn't repeat them at every split.
+        inputs = rows.withColumn("_inputs", self.encoding.model_array())
+        return inputs.withColumn(out, self.trees.propensity("_inputs")).drop("_inputs")
 
 
-def fit_model(train: DataFrame, params: B.BoostParams | None = None, weight: str | None = None,
-              seed: int = SEED) -> Propensity:
+def fit_model(train: DataFrame, params: B.BoostParams | None = None, seed: int = SEED) -> Propensity:
     """Levels from ``train``, a stratified tenth held out for early stopping, then the booster."""
     encoding = D.Encoding(train)
     held = D.stratified_folds(train, "label", HOLDOUT_TENTHS, seed, S.FEATURE_NAMES, out="_tenth")
@@ -64,41 +64,25 @@ def fit_model(train: DataFrame, params: B.BoostParams | None = None, weight: str
         encoding.vector().alias("features"),
         "label",
         (F.col("_tenth") == 0).alias("_holdout"),
-        *([weight] if weight else []),
-    )
-    trees = B.fit(data, params, "features", "label", weight, "_holdout")
-    return Propensity(encoding, trees)
-
-
-def balanced_weights(train: DataFrame) -> DataFrame:
-    """Add ``_weight`` = n / (2 × rows of the row's class) over ``train``."""
-    counts = train.groupBy("label").agg(F.count(F.lit(1)).alias("_class_n"))
-    total = train.agg(F.count(F.lit(1)).alias("_n"))
-    w = F.col("_n") / (F.lit(2.0) * F.col("_class_n"))
-    return train.join(F.broadcast(counts), "label").crossJoin(F.broadcast(total)).withColumn("_weight", w).drop(
-        "_class_n", "_n"
     )
+    return Propensity(encoding, B.fit(data, params, holdout="_holdout", flags=encoding.flags()))
 
 
 def oof_scores(rows: DataFrame, k: int = K_FOLDS, seed: int = SEED, balanced: bool = False,
                params: B.BoostParams | None = None) -> DataFrame:
-    """Every row scored once by a model fitted on the other folds: adds ``fold`` and ``oof_propensity``."""
-    folded = stable(with_folds(rows, k, seed))
-
-    def one(f: int) -> DataFrame:
-        train = folded.filter(F.col("fold") != f)
-        weight = None
-        if balanced:
-            train, weight = balanced_weights(train), "_weight"
-        model = fit_model(train, params, weight, seed)
-        return model.score(folded.filter(F.col("fold") == f), "oof_propensity")
-
-    with ThreadPoolExecutor(max_workers=k) as pool:
-        parts = list(pool.map(one, range(k)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return stable(out)
+    """Every row scored once by a model fitted on the other folds: adds ``fold`` and ``oof_propensity``.
+
+    Each model stops early on a stratified tenth of its own training rows.  A
+    level that the other folds lack is never split on, as if it were encoded as zeros.
+    """
+    part = F.col("_part")
+    folded = stable(D.stratified_folds(rows, "label", k * HOLDOUT_TENTHS, seed, S.FEATURE_NAMES, out="_part")
+                    .withColumn("fold", part % k).withColumn("_holdout", part < k).drop("_part"))
+    encoding = D.Encoding(folded)
+    data = folded.select(encoding.vector().alias("features"), "label", "fold", "_holdout")
+    models = B.fit_folds(data, k, params, holdout="_holdout", flags=encoding.flags(), balanced=balanced)
+    scored = [Propensity(encoding, trees).score(folded.filter(F.col("fold") == f), "oof_propensity") for f, trees in enumerate(models)]
+    return stable(reduce(DataFrame.unionByName, scored).drop("_holdout"))
 
 
 def one_hot_encode(spark: SparkSession, root: str) -> DataFrame:

@@ -108,6 +108,41 @@ def test_booster_ignores_order_and_finds_the_best_first_split(spark):
     assert gain(f, t) >= best - 1e-9
 
 
+def test_fold_models_equal_separate_fits(spark):
+    rng = np.random.default_rng(8)
+    n = 2400
+    x = np.column_stack([rng.integers(0, 2, n), rng.integers(0, 2, n), rng.integers(0, 40, n), rng.normal(size=n)]).astype(float)
+    y = (rng.random(n) < np.where(x[:, 0] + (x[:, 3] > 0.3) > 1, 0.6, 0.2)).astype(int)
+    rows = spark.createDataFrame([(a.tolist(), int(b), i % 3, i // 3 % 8 == 0) for i, (a, b) in enumerate(zip(x, y))],
+                                 "x array<double>, label int, fold int, held boolean")
+    data = rows.select(array_to_vector("x").alias("features"), "label", "fold", "held")
+    params = B.BoostParams(max_trees=25, patience=2, max_bins=20, learning_rate=0.5)
+    together = B.fit_folds(data, 3, params, holdout="held", flags=2)
+    assert len({m.n_trees for m in together}) > 1  # They stop on their own
+    for f, flags in ((0, 2), (2, 0)):
+        assert together[f] == B.fit(data.where(F.col("fold") != f), params, holdout="held", flags=flags)
+    weighted = data.withColumn("w", F.when(F.col("label") == 1, 1600 / (2.0 * sum(y[np.arange(n) % 3 > 0]))).otherwise(
+        1600 / (2.0 * sum(1 - y[np.arange(n) % 3 > 0]))))
+    own = B.fit(weighted.where("fold <> 0"), params, weight="w", holdout="held")
+    balanced = B.fit_folds(data, 3, params, holdout="held", balanced=True)[0]
+    assert balanced.n_trees == own.n_trees and abs(balanced.prior) < 0.2
+    assert balanced.validation_log_loss == pytest.approx(own.validation_log_loss, abs=1e-6)
+
+
+def test_values_that_differ_by_little_can_be_split(spark):
+    rows = spark.createDataFrame([([1000.0 + 4 * (i % 2), 7.0], i % 2) for i in range(100)], "x array<double>, label int")
+    model = B.fit(rows.select(array_to_vector("x").alias("features"), "label"), B.BoostParams(max_trees=2))
+    assert model.trees[0][0][:2] == (0, 1000.0)
+    scored = rows.select("label", "x", model.propensity("x").alias("p")).distinct().collect()
+    assert len(scored) == 2 and all((r["p"] > 0.5) == r["label"] for r in scored)
+
+
+def test_early_stopping_waits_for_a_run_of_useless_trees():
+    assert not B._should_stop([5.0, 4.0, 4.0, 4.0], 3, 0.1)
+    assert B._should_stop([5.0, 4.0, 4.0, 3.95, 4.2], 3, 0.1)
+    assert not B._should_stop([5.0, 4.0, 4.0, 4.0, 3.8], 3, 0.1)
+
+
 def test_attributions_add_up_to_the_margin(spark, sf001):
     trees = Tables(spark, sf001).booster_trees()
     explainer = TreeExplainer(trees)
