@@ -40,6 +40,11 @@ def review_tfidf(spark: SparkSession, root: str) -> DataFrame:
     return SM.tfidf_rows(ngrams, weights, [KEY, "review_text"])
 
 
+def fit_sentiment(features: DataFrame):
+    """(term weights, fitted model) trained on the reviews of a feature table."""
+    return SM.fit(stable(SM.with_terms(SM.training_rows(features))))
+
+
 _TRAINED: dict[tuple, tuple] = {}
 
 
@@ -47,7 +52,7 @@ def trained_sentiment(spark: SparkSession, root: str):
     """(term weights, fitted model) trained on every sentiment training row, once per session and state of the source files."""
     key = (spark.sparkContext.applicationId, root, source_state(spark, root))
     if key not in _TRAINED:
-        _TRAINED[key] = SM.fit(_training_ngrams(spark, root))
+        _TRAINED[key] = fit_sentiment(features(spark, root))
     return _TRAINED[key]
 
 

@@ -19,10 +19,10 @@ from rebuy import schemas as S
 from rebuy.operators import boosting as B
 from rebuy.operators import design as D
 from rebuy.operators import sentiment as SM
-from rebuy.operators.published import DEFAULT_VERSION, SentimentModel
+from rebuy.operators.published import DEFAULT_VERSION, NEUTRAL_SENTIMENT, SentimentModel
 from rebuy.plans.cohort_jobs import built_features as features
 from rebuy.plans.scoring_jobs import top_list, write_top_list
-from rebuy.plans.sentiment_jobs import trained_sentiment
+from rebuy.plans.sentiment_jobs import fit_sentiment, trained_sentiment
 from rebuy.session import job_dir, stable
 from rebuy.sources.tables import Tables
 
@@ -33,10 +33,34 @@ HOLDOUT_TENTHS = 10
 SEED = S.SEED
 
 
+#: Decimal places of sentiments in model inputs, so that the order of sums in fits doesn't show.
+SENTIMENT_PLACES = 6
+
+
+def with_sentiment(features: DataFrame, sentiment: tuple | None) -> DataFrame:
+    """Model inputs and a 0/1 ``label``; ``review_sentiment`` from the fitted sub-model, neutral for all without one."""
+    scored = SM.score(features, *sentiment) if sentiment else features.withColumn("review_sentiment", F.lit(NEUTRAL_SENTIMENT))
+    return D.model_ready(scored.withColumn("review_sentiment", F.round("review_sentiment", SENTIMENT_PLACES)))
+
+
+def prepared(features: DataFrame, neutral: bool = False) -> tuple[DataFrame, tuple | None]:
+    """Checkpointed training rows of a feature table, and the sentiment sub-model fitted on its reviews.
+
+    With ``neutral``, reviews that can't support a sub-model don't stop the run.
+    """
+    features = stable(features)
+    try:
+        sentiment = fit_sentiment(features)
+    except SM.SentimentTrainingError:
+        if not neutral:
+            raise
+        sentiment = None
+    return stable(with_sentiment(features, sentiment)), sentiment
+
+
 def training_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Feature rows with ``review_sentiment`` from the fitted sub-model and a 0/1 ``label``, checkpointed."""
-    weights, model = trained_sentiment(spark, root)
-    return stable(D.model_ready(SM.score(features(spark, root), weights, model)))
+    """The rows that the propensity model of a folder learns from."""
+    return stable(with_sentiment(features(spark, root), trained_sentiment(spark, root)))
 
 
 def with_folds(rows: DataFrame, k: int = K_FOLDS, seed: int = SEED) -> DataFrame:

@@ -6,7 +6,9 @@ returns a lazy DataFrame.  Nothing here writes to a source.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
@@ -32,6 +34,11 @@ def _load(spark: SparkSession, path: str) -> DataFrame:
         raise
 
 
+def timestamp(time: datetime) -> Column:
+    """A wall-clock time as a column, whatever the session's time zone."""
+    return F.lit(time.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def source_state(spark: SparkSession, root: str) -> int:
     """A number that changes when files of the orders or reviews of a folder are added, removed or replaced."""
     total = 0
@@ -112,20 +119,35 @@ def read_whatif_scenarios(spark: SparkSession, path: str) -> DataFrame:
 
 
 class Tables:
-    """A folder of Parquet tables named ``<table>.parquet``."""
+    """A folder of Parquet tables named ``<table>.parquet``.
+
+    With ``as_of``, orders and reviews are read as they were known at that time:
+    an order from when it landed, a review from when it was answered or, without an
+    answer, requested.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, as_of: datetime | None = None):
         self.spark = spark
         self.root = root
+        self.as_of = as_of
 
     def path(self, name: str) -> str:
         return table_path(self.root, name)
 
     def order_facts(self, with_loaded_at: bool = False) -> DataFrame:
-        return read_order_facts(self.spark, self.path("order_facts"), with_loaded_at)
+        path = self.path("order_facts")
+        if self.as_of is None:
+            return read_order_facts(self.spark, path, with_loaded_at)
+        known = read_order_facts(self.spark, path, True).where(F.col("loaded_at") <= timestamp(self.as_of))
+        return known if with_loaded_at else known.drop("loaded_at")
 
     def reviews(self, columns: tuple[str, ...] = ("order_id", "comment_message")) -> DataFrame:
-        return read_reviews(self.spark, self.path("order_reviews"), columns)
+        path = self.path("order_reviews")
+        if self.as_of is None:
+            return read_reviews(self.spark, path, columns)
+        rows = read_reviews(self.spark, path, (*columns, "created_at", "answered_at"))
+        known = rows.where(F.coalesce("answered_at", "created_at") <= timestamp(self.as_of))
+        return known.select(*[c for c in known.columns if c in columns])
 
     def metric_history(self) -> DataFrame:
         return read_metric_history(self.spark, self.path("metric_history"))
