@@ -19,11 +19,14 @@ class DesignError(ValueError):
     """The rows cannot be encoded."""
 
 
-def levels(rows: DataFrame, column: str) -> list[str | None]:
-    """Distinct values ascending by code point, null (when present) last as its own level."""
-    found = [r[0] for r in rows.select(column).distinct().limit(MAX_LEVELS + 1).collect()]
-    if len(found) > MAX_LEVELS:
-        raise DesignError(f"{column} has more than {MAX_LEVELS} levels")
+def levels(rows: DataFrame, column: str, max_levels: int = MAX_LEVELS) -> list[str | None]:
+    """Distinct values ascending by code point, null (when present) last as its own level.
+
+    Each level becomes a model input, so a column with more than ``max_levels`` is refused.
+    """
+    found = [r[0] for r in rows.select(column).distinct().limit(max_levels + 1).collect()]
+    if len(found) > max_levels:
+        raise DesignError(f"{column} has more than {max_levels} levels")
     values = sorted((v for v in found if v is not None), key=lambda v: [ord(ch) for ch in v])
     return values + ([None] if any(v is None for v in found) else [])
 

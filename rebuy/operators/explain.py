@@ -5,99 +5,86 @@ takes the cover-weighted mean of both children at any other split.  The
 Shapley value of input i is the weighted mean of v(S ∪ {i}) − v(S) over
 subsets S of the tree's other inputs.
 
-A row enters v(S) only through the direction it takes at each split node.
-A shallow tree has few split nodes (seven at depth 3), so every direction
-pattern is enumerated once on the Spark driver from the model alone, giving
-a table pattern → 13 attributions per tree.  Per row, the pattern is a small
-integer computed from the same comparisons as scoring, and the attribution is
-an array lookup: no Python, no shuffle, and cost independent of the subset
-enumeration.
+A leaf counts in v(S) by a product with one factor for each input on its path:
+whether the row takes the path at all splits on that input (a), for an input in S,
+or else the share of training rows that do (z).  So a leaf of value u adds
+
+    u · (a_i − z_i) · ∫ Π_{j≠i} (t·a_j + (1−t)·z_j) dt    over 0 ≤ t ≤ 1
+
+to input i.  The integrand is a polynomial of lower degree than the path has inputs, which
+Gauss-Legendre quadrature integrates exactly with half as many points.  The cost
+grows with the number of leaves and the square of the depth, not with the number of subsets.
+Rows are explained in Arrow batches, without a shuffle.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
-from math import factorial
-
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rebuy import schemas as S
-from rebuy.operators.published import DEFAULT_VERSION, ModelError, load_trees
+from rebuy.operators.published import DEFAULT_VERSION, load_trees
 
-# A tree with more split nodes than this would need too large a pattern table.
-MAX_SPLITS_PER_TREE = 12
+#: A leaf's value, and for each input on its path (by position) the share of rows that take it and the sides taken.
+Leaf = tuple[float, dict[int, tuple[float, list[tuple[tuple, bool]]]]]
 
 
-def _direction(node: dict, x: Column) -> Column:
-    """True when the row goes left at ``node`` (null follows ``default_left``)."""
-    if node["category"] is not None:
-        goes_left = x == F.lit(node["category"])
-    elif node["threshold"] is not None:
-        goes_left = x <= F.lit(float(node["threshold"]))
-    else:
-        goes_left = F.lit(False)
-    return F.when(x.isNull(), F.lit(bool(node["default_left"]))).otherwise(F.coalesce(goes_left, F.lit(False)))
-
-
-class TreeTable:
-    """Attribution table of one tree: pattern → per-input Shapley values."""
-
-    def __init__(self, nodes: dict[int, dict], inputs: list[str]):
-        self.nodes = nodes
-        self.inputs = inputs
-        self.splits = sorted(n for n, v in nodes.items() if v["feature"] is not None)
-        if len(self.splits) > MAX_SPLITS_PER_TREE:
-            raise ModelError(f"tree has {len(self.splits)} splits; attributions support {MAX_SPLITS_PER_TREE}")
-        self.bit = {n: i for i, n in enumerate(self.splits)}
-        self.features = sorted({nodes[n]["feature"] for n in self.splits}, key=inputs.index)
-        self.base = self._value(0, frozenset(), 0)
-        self.table = [self._shapley(p) for p in range(1 << len(self.splits))]
-
-    def _value(self, node_id: int | None, subset: frozenset, pattern: int) -> float:
-        node = self.nodes.get(node_id) if node_id is not None else None
+def leaves(nodes: dict[int, dict], inputs: list[str]) -> list[Leaf]:
+    """The leaves of a tree; a missing child is a leaf that adds nothing."""
+    def cover(n: int | None) -> float:
+        return float((nodes.get(n) or {}).get("cover") or 0.0)
+
+    found, todo = [], [(0, {})]
+    while todo:
+        n, path = todo.pop()
+        node = nodes.get(n)
         if node is None or node["feature"] is None:
-            value = None if node is None else node["leaf_value"]
-            return 0.0 if value is None else float(value)
+            found.append((float((node or {}).get("leaf_value") or 0.0), path))
+            continue
         left, right = node["left_child"], node["right_child"]
-        if node["feature"] in subset:
-            go_left = (pattern >> self.bit[node_id]) & 1
-            return self._value(left if go_left else right, subset, pattern)
-        cl, cr = self._cover(left), self._cover(right)
-        vl, vr = self._value(left, subset, pattern), self._value(right, subset, pattern)
-        return (cl * vl + cr * vr) / (cl + cr) if cl + cr > 0 else 0.5 * (vl + vr)
-
-    def _cover(self, node_id: int | None) -> float:
-        node = self.nodes.get(node_id) if node_id is not None else None
-        return float(node["cover"]) if node is not None and node["cover"] is not None else 0.0
-
-    def _shapley(self, pattern: int) -> list[float]:
-        feats = self.features
-        m = len(feats)
-        values = {}
-        for size in range(m + 1):
-            for combo in combinations(feats, size):
-                values[frozenset(combo)] = self._value(0, frozenset(combo), pattern)
-        out = dict.fromkeys(self.inputs, 0.0)
-        for f in feats:
-            others = [g for g in feats if g != f]
-            total = 0.0
-            for size in range(m):
-                weight = factorial(size) * factorial(m - size - 1) / factorial(m)
-                for combo in combinations(others, size):
-                    s = frozenset(combo)
-                    total += weight * (values[s | {f}] - values[s])
-            out[f] = total
-        return [out[i] for i in self.inputs]
-
-    def pattern(self, columns: dict[str, Column]) -> Column:
-        """The row's direction bits at this tree's split nodes, as an integer."""
-        expr = F.lit(0)
-        for n in self.splits:
-            node = self.nodes[n]
-            bit = F.when(_direction(node, columns[node["feature"]]), F.lit(1 << self.bit[n])).otherwise(F.lit(0))
-            expr = expr + bit
-        return expr
+        total = cover(left) + cover(right)
+        i = inputs.index(node["feature"])
+        split = (i, node["category"], node["threshold"], bool(node["default_left"]))
+        share, sides = path.get(i, (1.0, []))
+        for child, goes_left in ((left, True), (right, False)):
+            part = cover(child) / total if total > 0 else 0.5
+            todo.append((child, path | {i: (share * part, [*sides, (split, goes_left)])}))
+    return found
+
+
+def goes_left(split: tuple, columns: list[np.ndarray], missing: list[np.ndarray]) -> np.ndarray:
+    """Which rows go left: an equal category, or a value at or below the threshold; nulls by default."""
+    i, category, threshold, default = split
+    if category is not None:
+        left = columns[i] == category
+    else:
+        left = columns[i] <= threshold if threshold is not None else np.zeros(len(missing[i]), bool)
+    return np.where(missing[i], default, left).astype(bool)
+
+
+def attribute(found: list[Leaf], columns: list[np.ndarray], missing: list[np.ndarray]) -> np.ndarray:
+    """Attributions of all rows (an input in each column), summed over the leaves of all trees."""
+    out = np.zeros((len(columns), len(missing[0])))
+    sides = {}
+    for value, path in found:
+        if not value or not path:
+            continue
+        for split, _ in (s for _, taken in path.values() for s in taken):
+            if split not in sides:
+                sides[split] = goes_left(split, columns, missing)
+        takes = np.array([np.all([sides[split] == left for split, left in taken], axis=0) for _, taken in path.values()], float)
+        share = np.array([z for z, _ in path.values()])[:, None]
+        points, weights = np.polynomial.legendre.leggauss((len(path) + 1) // 2)
+        t = (points[:, None, None] + 1) / 2
+        factors = t * takes + (1 - t) * share
+        # The product of all factors but one is that of those before it and those after it.
+        one = np.ones_like(factors[:, :1])
+        before = np.concatenate([one, factors[:, :-1]], axis=1).cumprod(1)
+        after = np.concatenate([one, factors[:, :0:-1]], axis=1).cumprod(1)[:, ::-1]
+        out[list(path)] += value * (takes - share) * np.einsum("k,kin->in", weights / 2, before * after)
+    return out.T
 
 
 class TreeExplainer:
@@ -105,22 +92,23 @@ class TreeExplainer:
 
     def __init__(self, trees: DataFrame, version: str = DEFAULT_VERSION, inputs: list[str] | None = None):
         self.inputs = list(inputs or S.MODEL_INPUTS)
-        self.tables = [TreeTable(nodes, self.inputs) for _, nodes in sorted(load_trees(trees, version).items())]
-        self.base_value = sum(t.base for t in self.tables)
+        tables = load_trees(trees, version)
+        self.leaves = [leaf for _, nodes in sorted(tables.items()) for leaf in leaves(nodes, self.inputs)]
+        self.base_value = float(sum(value * np.prod([share for share, _ in path.values()]) for value, path in self.leaves))
 
     def contributions(self, columns: dict[str, Column] | None = None) -> Column:
-        """Array of 13 attributions (log-odds) in input order, summed over trees."""
-        columns = columns or {n: F.col(n) for n in self.inputs}
-        k = len(self.inputs)
-        per_tree = []
-        for t in self.tables:
-            flat = F.array(*[F.lit(v) for row in t.table for v in row])
-            start = t.pattern(columns) * F.lit(k) + F.lit(1)
-            per_tree.append(F.slice(flat, start, F.lit(k)))
-        total = per_tree[0]
-        for arr in per_tree[1:]:
-            total = F.zip_with(total, arr, lambda a, b: a + b)
-        return total
+        """Array of one attribution (log-odds) per input, in input order, summed over trees."""
+        columns, found, names = columns or {}, self.leaves, self.inputs
+        text = [n in S.CATEGORICAL for n in names]
+
+        @F.pandas_udf("array<double>")
+        def explained(rows: pd.DataFrame) -> pd.Series:
+            missing = [rows[n].isna().to_numpy() for n in names]
+            values = [rows[n].to_numpy(object if t else float, na_value=None if t else np.nan) for n, t in zip(names, text)]
+            return pd.Series(list(attribute(found, values, missing)))
+
+        return explained(F.struct(*[
+            columns.get(n, F.col(n)).cast("string" if t else "double").alias(n) for n, t in zip(names, text)]))
 
     def explode(self, rows: DataFrame, keep: list[str], margin: str = "margin") -> DataFrame:
         """One row per (input row, model input): contribution, base value and margin."""

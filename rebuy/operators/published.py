@@ -9,8 +9,6 @@ any size is a narrow, shuffle-free projection.
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
 
@@ -23,7 +21,7 @@ from rebuy.functions.text import review_terms
 
 DEFAULT_VERSION = "2023-w52"
 NEUTRAL_SENTIMENT = 0.5
-# Largest artifact the driver accepts when turning a model into expressions.
+# Largest artifacts accepted by default when a model goes into a plan.
 MAX_TREE_NODES = 50_000
 MAX_VOCABULARY = 1_000_000
 
@@ -56,24 +54,28 @@ def _tree_expression(nodes: dict[int, dict], node_id: int | None, inputs: dict[s
         goes_left = x <= F.lit(float(node["threshold"]))
     else:
         goes_left = F.lit(False)
-    on_null = left if node["default_left"] else right
-    return F.when(x.isNull(), on_null).when(goes_left, left).otherwise(right)
+    # A comparison with null holds for nothing, so nulls go right unless told otherwise.
+    return F.when(x.isNull() | goes_left if node["default_left"] else goes_left, left).otherwise(right)
+
 
+def load_trees(trees: DataFrame, version: str = DEFAULT_VERSION, max_nodes: int = MAX_TREE_NODES) -> dict[int, dict[int, dict]]:
+    """Nodes of every tree of ``version``: tree id → node id → node fields.
 
-def load_trees(trees: DataFrame, version: str = DEFAULT_VERSION) -> dict[int, dict[int, dict]]:
-    """Nodes of every tree of ``version``: tree id → node id → node fields (size-checked)."""
+    Trees are held by the Spark driver and become part of plans, so a model with
+    more than ``max_nodes`` nodes is refused.
+    """
     rows = (
         trees.filter(F.col("model_version") == F.lit(version))
         .select("tree_id", "node_id", "feature", "threshold", "category", "default_left",
                 "left_child", "right_child", "leaf_value", "cover")
         .distinct()
-        .limit(MAX_TREE_NODES + 1)
+        .limit(max_nodes + 1)
         .collect()
     )
     if not rows:
         raise ModelError(f"no trees published for model version {version}")
-    if len(rows) > MAX_TREE_NODES:
-        raise ModelError(f"model {version} has more than {MAX_TREE_NODES} nodes")
+    if len(rows) > max_nodes:
+        raise ModelError(f"model {version} has more than {max_nodes} nodes")
     by_tree: dict[int, dict[int, dict]] = {}
     for r in rows:
         by_tree.setdefault(r["tree_id"], {})[r["node_id"]] = r.asDict()
@@ -116,13 +118,14 @@ class SentimentModel:
     """A sentiment model: vocabulary with idf and weight per term, plus an intercept.
 
     ``terms`` is a DataFrame ``(term, idf, weight)`` with one null-term row
-    holding the intercept in ``weight``.
+    holding the intercept in ``weight``.  Every task holds the vocabulary, so one
+    with more than ``max_terms`` terms is refused.
     """
 
-    def __init__(self, terms: DataFrame):
-        rows = terms.select("term", "idf", "weight").distinct().limit(MAX_VOCABULARY + 2).collect()
-        if len(rows) > MAX_VOCABULARY + 1:
-            raise ModelError(f"sentiment vocabulary has more than {MAX_VOCABULARY} terms")
+    def __init__(self, terms: DataFrame, max_terms: int = MAX_VOCABULARY):
+        rows = terms.select("term", "idf", "weight").distinct().limit(max_terms + 2).collect()
+        if len(rows) > max_terms + 1:
+            raise ModelError(f"sentiment vocabulary has more than {max_terms} terms")
         intercepts = [r["weight"] for r in rows if r["term"] is None]
         # A term without an idf cannot be weighted; it is treated as unknown.
         vocab = sorted((r for r in rows if r["term"] is not None and r["idf"] is not None and r["weight"] is not None),
@@ -155,22 +158,20 @@ class SentimentModel:
         return df.withColumn(out_col, F.when(usable, sigmoid(logit)).otherwise(F.lit(NEUTRAL_SENTIMENT)))
 
     def _lookup_logit(self):
-        table = {t: (i, w) for t, i, w in zip(self.vocabulary, self.idf, self.weight)}
-        intercept = self.intercept
+        terms, idf, weight, intercept = self.vocabulary, np.array(self.idf), np.array(self.weight), self.intercept
 
         @F.pandas_udf("double")
         def logit(batch: pd.Series) -> pd.Series:
-            out = np.empty(len(batch))
-            for k, row in enumerate(batch):
-                raw: dict[str, float] = {}
-                for term in row:
-                    hit = table.get(term)
-                    if hit is not None:
-                        raw[term] = raw.get(term, 0.0) + hit[0]
-                norm = math.sqrt(sum(v * v for v in raw.values()))
-                dot = sum(v * table[t][1] for t, v in raw.items())
-                out[k] = intercept + (dot / norm if norm > 0 else 0.0)
-            return pd.Series(out)
+            n = len(batch)
+            lists = [x for x in batch if len(x)]
+            found = pd.Index(terms).get_indexer(np.concatenate(lists)) if lists else np.empty(0, int)
+            row = np.repeat(np.arange(n), [len(x) for x in batch])
+            # One number for each known term of a row, with how often it occurs.
+            known, times = np.unique(row[found >= 0] * len(terms) + found[found >= 0], return_counts=True)
+            row, term = np.divmod(known, len(terms))
+            raw = times * idf[term]
+            length = np.sqrt(np.bincount(row, raw**2, n))
+            return pd.Series(intercept + np.bincount(row, raw * weight[term], n) / np.where(length > 0, length, 1))
 
         return logit
 

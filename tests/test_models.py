@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import random
+from itertools import combinations
+from math import factorial
+
 import numpy as np
 import pytest
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -13,7 +17,7 @@ from rebuy.operators import design as D
 from rebuy.operators import sentiment as SM
 from rebuy.operators.explain import TreeExplainer
 from rebuy.operators.importance import permuted, with_index
-from rebuy.operators.published import booster_margin
+from rebuy.operators.published import SentimentModel, booster_margin
 from rebuy.plans import cohort_jobs as CJ
 from rebuy.plans import scoring_jobs as SJ
 from rebuy.plans import training_jobs as TJ
@@ -152,7 +156,7 @@ def test_attributions_add_up_to_the_margin(spark, sf001):
         F.aggregate(explainer.contributions(), F.lit(0.0), lambda a, b: a + b).alias("total"),
         explainer.contributions().alias("c"),
     ).collect()
-    used = {n["feature"] for t in explainer.tables for n in t.nodes.values() if n["feature"]}
+    used = {S.MODEL_INPUTS[i] for _, path in explainer.leaves for i in path}
     for r in check:
         assert explainer.base_value + r["total"] == pytest.approx(r["margin"], abs=1e-9)
         for i, name in enumerate(S.MODEL_INPUTS):
@@ -160,6 +164,48 @@ def test_attributions_add_up_to_the_margin(spark, sf001):
                 assert r["c"][i] == 0.0
 
 
+def subset_values(nodes, row, names):
+    """Shapley values by their definition: every subset of inputs, every path."""
+    def value(n, known):
+        feature, threshold, default, left, right, leaf, _ = nodes[n]
+        if feature is None:
+            return leaf
+        if feature in known:
+            x = row[feature]
+            return value(left if (default if x is None else x <= threshold) else right, known)
+        a, b = nodes[left][-1], nodes[right][-1]
+        return (a * value(left, known) + b * value(right, known)) / (a + b)
+
+    out = {}
+    for f in names:
+        others = [g for g in names if g != f]
+        out[f] = sum(
+            (value(0, {*s, f}) - value(0, set(s))) * factorial(k) * factorial(len(others) - k) / factorial(len(names))
+            for k in range(len(names)) for s in combinations(others, k))
+    return out
+
+
+def test_attributions_of_a_deep_tree_equal_all_subsets(spark):
+    # A made-up tree of 40 splits on five inputs, some of them several times on one path.
+    rng = random.Random(3)
+    names = ["item_count", "delivery_days", "review_score", "purchase_month", "first_order_value"]
+    nodes = {0: (None, None, None, None, None, 0.3, 500.0)}
+    for _ in range(40):
+        n = rng.choice([k for k, v in nodes.items() if v[0] is None])
+        a, b, part = len(nodes), len(nodes) + 1, rng.uniform(0.1, 0.9)
+        cover = nodes[n][-1]
+        nodes[n] = (rng.choice(names), rng.uniform(0, 10), rng.random() < 0.5, a, b, None, cover)
+        nodes |= {a: (None,) * 5 + (rng.gauss(0, 1), cover * part), b: (None,) * 5 + (rng.gauss(0, 1), cover * (1 - part))}
+    rows = [("m", 0, n, f, t, None, d, a, b, v, c) for n, (f, t, d, a, b, v, c) in nodes.items()]
+    explainer = TreeExplainer(spark.createDataFrame(rows, S.BOOSTER_TREES_SCHEMA), "m")
+    data = [tuple(rng.choice([None, rng.uniform(0, 10), rng.uniform(0, 10)]) for _ in names) for _ in range(30)]
+    table = spark.createDataFrame(data, ", ".join(f"{n} double" for n in names))
+    columns = {n: F.lit(None) for n in S.MODEL_INPUTS} | {n: F.col(n) for n in names}
+    for r in table.select("*", explainer.contributions(columns).alias("c")).collect():
+        want = subset_values(nodes, r.asDict(), names)
+        assert r["c"] == pytest.approx([want.get(n, 0.0) for n in S.MODEL_INPUTS], abs=1e-9)
+
+
 def test_single_split_attribution_is_leaf_minus_mean(spark):
     # A made-up one-split model on delivery_days.
     nodes = [
@@ -208,3 +254,20 @@ def test_published_margin_follows_default_direction(spark):
     cols["payment_type"] = F.col("payment_type")
     got = [r[0] for r in rows.select(booster_margin(trees, "m", cols)).collect()]
     assert got == [2.0, -2.0, -2.0]
+
+
+def test_published_sentiment_equals_its_formula(spark):
+    # A made-up vocabulary and reviews.
+    terms = [(None, None, 0.3), ("bom", 1.5, 2.0), ("muito bom", 2.5, 1.0), ("ruim", 2.0, -3.0), ("zero", None, 9.0)]
+    model = SentimentModel(spark.createDataFrame(terms, "term string, idf double, weight double"))
+    texts = ["Muito BOM, bom", "ruim", "nada disso", "bom", "", None, "abc", "ruim ruim bom zero"]
+    scored = model.score(spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, review_text string"))
+    found = {r["i"]: r["review_sentiment"] for r in scored.collect()}
+
+    def logistic(*parts):
+        length = sum((n * idf) ** 2 for n, idf, _ in parts) ** 0.5
+        return 1 / (1 + np.exp(-0.3 - sum(n * idf * w for n, idf, w in parts) / (length or 1)))
+
+    good, both, bad = (1.5, 2.0), (2.5, 1.0), (2.0, -3.0)
+    want = [logistic((2, *good), (1, *both)), logistic((1, *bad)), logistic(), 0.5, 0.5, 0.5, 0.5, logistic((2, *bad), (1, *good))]
+    assert [found[i] for i in range(8)] == pytest.approx(want)
