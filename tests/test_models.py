@@ -16,7 +16,7 @@ from rebuy.operators import boosting as B
 from rebuy.operators import design as D
 from rebuy.operators import sentiment as SM
 from rebuy.operators.explain import TreeExplainer
-from rebuy.operators.importance import permuted, with_index
+from rebuy.operators.importance import permutation_importance, with_donors, with_index
 from rebuy.operators.published import SentimentModel, booster_margin
 from rebuy.plans import cohort_jobs as CJ
 from rebuy.plans import scoring_jobs as SJ
@@ -234,10 +234,10 @@ def test_permutation_uses_every_value_once(spark, odd):
     indexed = with_index(rows)
     n = indexed.count()
     assert sorted(r["_idx"] for r in indexed.select("_idx").collect()) == list(range(n))
-    shuffled = permuted(indexed, "first_order_value", 3, 42, 2)
+    shuffled = with_donors(indexed, rows.columns, 3, 42)
     original = sorted((r[0] is None, r[0]) for r in indexed.select("first_order_value").collect())
     for rep in range(3):
-        got = shuffled.filter(F.col("_r") == rep).select("first_order_value").collect()
+        got = shuffled.filter(F.col("_r") == rep).select("_donor.first_order_value").collect()
         assert sorted((r[0] is None, r[0]) for r in got) == original
 
 
@@ -271,3 +271,20 @@ def test_published_sentiment_equals_its_formula(spark):
     good, both, bad = (1.5, 2.0), (2.5, 1.0), (2.0, -3.0)
     want = [logistic((2, *good), (1, *both)), logistic((1, *bad)), logistic(), 0.5, 0.5, 0.5, 0.5, logistic((2, *bad), (1, *good))]
     assert [found[i] for i in range(8)] == pytest.approx(want)
+
+
+def test_a_planted_input_is_the_most_important(spark):
+    rng = np.random.default_rng(2)
+    x = rng.normal(size=(1500, 3))
+    y = rng.random(1500) < 1 / (1 + np.exp(-2 * x[:, 1] - 0.3 * x[:, 0]))
+    rows = spark.createDataFrame([(*map(float, r), bool(b)) for r, b in zip(x, y)], "a double, b double, c double, y boolean")
+    found = permutation_importance(rows, ["a", "b", "c", "d"], lambda df: df.withColumn("_score", 0.3 * F.col("a") + 2 * F.col("b")), "y",
+                                   unused={"c", "d"}).orderBy("rank").collect()
+    assert [r["feature"] for r in found] == ["b", "a", "c", "d"]
+    assert found[0]["importance"] > 0.2 > 0.05 > found[1]["importance"] > 0 == found[2]["importance"]
+
+    def auc(s):
+        return (s[y][:, None] > s[~y]).mean()
+
+    drops = [auc(0.3 * x[:, 0] + 2 * x[:, 1]) - auc(0.3 * x[:, 0] + 2 * rng.permutation(x[:, 1])) for _ in range(40)]
+    assert found[0]["importance"] == pytest.approx(np.mean(drops), abs=0.03)
