@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,8 +22,8 @@ from rebuy.operators import incremental as I
 from rebuy.operators.published import DEFAULT_VERSION, SentimentModel, score_published
 from rebuy.session import job_dir
 from rebuy.sources import snapshots
-from rebuy.sources.tables import Tables
-from rebuy.streaming.feature_stream import FeatureStream, read_stream
+from rebuy.sources.tables import Tables, timestamp
+from rebuy.streaming.feature_stream import FeatureStream, read_stream, tagged_stream
 
 log = logging.getLogger(__name__)
 W = S.LABEL_WINDOW_DAYS
@@ -108,6 +108,47 @@ def stream_review_sentiment(spark: SparkSession, root: str, folder: str | None =
     return spark.read.parquet(f"{folder}/scores")
 
 
+COUNTS_SCHEMA = "batch_start timestamp_ntz, added long, changed long"
+
+
+def count_changes(stream: FeatureStream, start: dt.datetime | None, batch: DataFrame, batch_id: int) -> None:
+    """Merge a batch and write once how many customers it added and changed.
+
+    What the batch replaced stays until the next one, so a merge that was finished before a stop can still be counted.
+    """
+    spark, store = stream.spark, f"{stream.folder}/counts"
+    stream.process(batch, batch_id)
+    if snapshots.newest(spark, store)[0] >= batch_id:
+        return
+    old, new = (set(snapshots.bucket_folders(spark, stream.folder, upto).values()) for upto in (batch_id - 1, batch_id))
+    # Buckets that the batch left alone count on neither side.
+    before, after = (snapshots.read_folders(spark, sorted(own), stream.schema) for own in (old - new, new - old))
+    counts = I.change_counts(before, after).select(F.lit(start).cast("timestamp_ntz").alias("batch_start"), "added", "changed")
+    snapshots.add(counts, store, batch_id)
+
+
+def stream_upsert_counts(spark: SparkSession, root: str, since: dt.datetime = UPSERT_SINCE, folder: str | None = None) -> DataFrame:
+    """Merge orders landed after ``since`` by calendar quarter, and count the customers each quarter adds and changes.
+
+    The table starts from orders landed up to ``since`` and all reviews.  A call that
+    was stopped can be repeated with the same ``folder``: finished batches stay as they are.
+    """
+    orders = Tables(spark, root).order_facts(with_loaded_at=True)
+    reviews = Tables(spark, root).reviews(tuple(S.ORDER_REVIEWS_SCHEMA.names))
+    stream = feature_stream(spark, folder or job_dir(spark, "stream_upsert_counts", fresh=True))
+    known = F.col("loaded_at") <= timestamp(since)
+    # The first batch adds everyone in the table that the quarters start from.
+    count_changes(stream, None, tagged_stream(orders.where(known), reviews), 0)
+    quarter = F.date_trunc("quarter", "loaded_at").cast("timestamp_ntz")
+    # One row for each quarter with orders, so a few at most.
+    for n, row in enumerate(orders.where(~known).select(quarter.alias("start")).distinct().orderBy("start").collect(), 1):
+        batch = orders.where(~known & (quarter == timestamp(row["start"])))
+        count_changes(stream, row["start"], tagged_stream(batch, reviews.limit(0)), n)
+    counts = spark.read.schema(COUNTS_SCHEMA).parquet(*snapshots.folders(spark, f"{stream.folder}/counts"))
+    so_far = F.sum("added").over(Window.orderBy(F.col("batch_start").asc_nulls_first()))
+    return counts.select("batch_start", "added", "changed", so_far.alias("customers")).where("batch_start is not null")
+
+
 def upsert_customer_features(spark: SparkSession, root: str, since: dt.datetime = UPSERT_SINCE,
                              store: str | None = None) -> DataFrame:
     """Merge order rows landed after ``since`` into the stored feature table.

@@ -8,7 +8,11 @@ reviews that arrived together.  Each batch:
    replay, so a restarted batch never doubles input);
 2. merges them into the previous snapshot, rebuilding only the customers the
    new rows can change (see ``rebuy.operators.incremental``);
-3. writes the result to a folder of its own and publishes it as snapshot ``<id>``.
+3. writes the buckets of customers that hold any of them to a folder of its own,
+   and publishes it as snapshot ``<id>``; all other buckets stay as they are.
+
+What a run has written itself and replaced goes one batch later, so that a reader
+of the table before the last batch can finish.
 
 A stop before step 3 finishes leaves the previous snapshot the newest one, and
 the checkpoint replays the unfinished batch with the same input.  A batch that
@@ -20,7 +24,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
@@ -28,8 +32,11 @@ from pyspark.errors import AnalysisException
 from rebuy import schemas as S
 from rebuy.operators import cohort as C
 from rebuy.operators import incremental as I
+from rebuy.session import stable
 from rebuy.sources import snapshots
 
+#: Buckets of customers in which a table is kept.
+BUCKETS = 256
 ORDER = "orders"
 REVIEW = "reviews"
 
@@ -51,13 +58,17 @@ class FeatureStream:
     """
 
     def __init__(self, spark: SparkSession, folder: str, rebuild: Callable, schema: T.StructType,
-                 window_days: int = S.LABEL_WINDOW_DAYS, after_batch: Callable | None = None):
+                 window_days: int = S.LABEL_WINDOW_DAYS, after_batch: Callable | None = None, buckets: int = BUCKETS):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.rebuild = rebuild
         self.schema = schema
         self.window_days = window_days
         self.after_batch = after_batch
+        self.buckets = buckets
+        # Folders that this run has written, and those among them that its last batch replaced.
+        self.written: set[str] = set()
+        self.replaced: set[str] = set()
 
     def _landing(self, kind: str) -> str:
         return f"{self.folder}/landing/{kind}"
@@ -71,12 +82,14 @@ class FeatureStream:
             return self.spark.createDataFrame([], schema)
         return df.filter(F.col("batch") <= F.lit(upto)).drop("batch")
 
-    def current(self) -> DataFrame:
-        """The latest complete snapshot (empty before the first batch)."""
-        _, path = snapshots.newest(self.spark, self.folder)
-        if path is None:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(path)
+    def bucket(self) -> Column:
+        """The bucket of a row's customer; null is one customer."""
+        return F.pmod(F.xxhash64(C.KEY), F.lit(self.buckets)).cast("int")
+
+    def current(self, buckets: list[int] | None = None) -> DataFrame:
+        """The table as the last finished batch left it (empty before the first one), or some buckets of it."""
+        folders = snapshots.bucket_folders(self.spark, self.folder)
+        return snapshots.read_folders(self.spark, [f for b, f in folders.items() if buckets is None or b in buckets], self.schema)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Merge a batch unless an earlier attempt published it, then update what depends on the table."""
@@ -97,10 +110,16 @@ class FeatureStream:
         reviews_now = self._landed(REVIEW, review_schema, batch_id)
         old_end = C.dataset_end(C.delivered_orders(orders_before))
         new_end = C.dataset_end(C.delivered_orders(orders_now))
-        affected = I.affected_customers(orders_now, new_orders, new_reviews, old_end, new_end, self.window_days)
-        previous = self.current()
+        affected = stable(I.affected_customers(orders_now, new_orders, new_reviews, old_end, new_end, self.window_days))
+        touched = sorted(r[0] for r in affected.select(self.bucket()).distinct().collect())
+        before = snapshots.bucket_folders(self.spark, self.folder)
+        previous = self.current(touched)
         merged = I.merge_features(previous, orders_now, reviews_now, affected, self.window_days, self.rebuild)
-        snapshots.add(merged, self.folder, batch_id)
+        path = snapshots.add(merged.withColumn(snapshots.BUCKET, self.bucket()), self.folder, batch_id, touched)
+        for folder in self.replaced:
+            snapshots.remove(self.spark, folder)
+        self.replaced = {before[b] for b in touched if b in before} & self.written
+        self.written |= {f"{path}/{snapshots.BUCKET}={b}" for b in touched}
 
     def run(self, orders: DataFrame, reviews: DataFrame, available_now: bool = True):
         """Start the stream (all available input, then stop, when ``available_now``)."""

@@ -96,3 +96,37 @@ def test_changed_customers_are_counted_exactly(spark):
     after = spark.createDataFrame([("same", 1), ("more", 1), ("more", 1), ("other", None), (None, 2), ("new", 1)], names)
     assert tuple(change_counts(before, after).first()) == (1, 3, 5)
     assert tuple(change_counts(after, after).first()) == (0, 0, 5)
+
+
+def test_a_batch_rewrites_only_buckets_of_its_customers(spark, odd):
+    orders = spark.read.schema(S.ORDER_FACTS_SCHEMA).parquet(os.path.join(odd, "order_facts.parquet"))
+    reviews = spark.read.schema(S.ORDER_REVIEWS_SCHEMA).parquet(os.path.join(odd, "order_reviews.parquet"))
+    stream = SJ.feature_stream(spark, tempfile.mkdtemp(prefix="stream-state-"))
+    chosen = [r[0] for r in stream_customers(orders, 3)]
+    late = F.col("customer_unique_id").isin(chosen)
+    stream.process(tagged_stream(orders.where(~late | late.isNull()), reviews), 0)
+    first = set(snapshots.bucket_folders(spark, stream.folder).values())
+    for n, one in enumerate(chosen, 1):
+        stream.process(tagged_stream(orders.where(F.col("customer_unique_id") == one), reviews.limit(0)), n)
+    now = snapshots.bucket_folders(spark, stream.folder)
+    assert 1 <= len(set(now.values()) - first) <= 3 < len(now)
+    assert same_rows(stream.current(), CJ.features(spark, odd))
+    # What was replaced before the last batch is gone.
+    assert 1 <= sum(not os.path.exists(f) for f in first - set(now.values())) <= 2
+
+
+def stream_customers(orders, n):
+    """Customers whose only order leaves the end of the data where it is."""
+    once = orders.where("order_status = 'delivered' and purchased_at < '2022-06-01'").groupBy("customer_unique_id").count()
+    return once.where("count = 1 and customer_unique_id is not null").orderBy("customer_unique_id").limit(n).collect()
+
+
+def test_quarters_count_what_they_add_and_change(spark, odd):
+    folder = tempfile.mkdtemp(prefix="stream-state-")
+    found = [tuple(r) for r in SJ.stream_upsert_counts(spark, odd, folder=folder).orderBy("batch_start").collect()]
+    full = CJ.features(spark, odd)
+    assert found[-1][3] == full.select("customer_unique_id").distinct().count()
+    assert all(b[3] - a[3] == b[1] for a, b in zip(found, found[1:])) and any(r[2] for r in found)
+    assert all((r[0].month - 1) % 3 == 0 and (r[0].day, r[0].hour) == (1, 0) for r in found)
+    again = [tuple(r) for r in SJ.stream_upsert_counts(spark, odd, folder=folder).orderBy("batch_start").collect()]
+    assert again == found
