@@ -8,7 +8,8 @@ sorted or collected globally.  Results are unrounded unless stated.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rebuy.functions.columns import round_half_even, safe_ratio
@@ -184,3 +185,59 @@ def decile_table(table: DataFrame) -> DataFrame:
         "mean_score",
         F.try_divide(F.col("positives") / F.col("rows").cast("double"), base).alias("lift"),
     )
+
+
+#: Score bins of the approximate AUC, and the size of the sketch that cuts them.
+AUC_BINS, SKETCH = 2_000, 32_768
+
+
+def approx_auc(scored: DataFrame, score: str = "propensity", label: str = "repeated_within_window", bins: int = AUC_BINS) -> DataFrame:
+    """``roc_auc`` from bins with about equally many scores, within 0.001 of the exact value.
+
+    A mergeable sketch finds the bins' bounds.  Every bound is a bin of its own, so a
+    score that many rows share counts exactly as in ``auc_expr``.  Scores between
+    two bounds count as ties, which moves the AUC by at most half the largest share
+    that such a bin has of the larger class.  Only the sketch and a few sums per bin leave the rows.
+    """
+    value = F.col(score).cast("double")
+    ranks = F.array(*[F.lit(i / bins) for i in range(bins + 1)])
+    sketch = scored.where(value.isNotNull()).agg(F.kll_sketch_agg_double(value, F.lit(SKETCH)).alias("sketch"), F.count("*").alias("n"))
+    found = sketch.select(F.when(F.col("n") > 0, F.kll_sketch_get_quantile_double("sketch", ranks)).alias("cuts")).first()["cuts"]
+    cuts = sorted(set(found or [0.0]))
+    splits = Bucketizer(splits=[float("-inf"), *cuts, float("inf")], inputCol="_score", outputCol="_bin", handleInvalid="keep")
+    binned = splits.transform(scored.select(value.alias("_score"), F.col(label).cast("boolean").alias("_y")))
+    # A bin's lower bound comes before the scores above it.
+    inside = F.get(F.array(*map(F.lit, [float("-inf"), *cuts])), F.col("_bin").cast("int")) < F.col("_score")
+    sums = binned.groupBy("_bin", inside.alias("_inside")).agg(F.count_if("_y").alias("pos"), F.count("*").alias("n"))
+    before = Window.orderBy("_bin", "_inside").rowsBetween(Window.unboundedPreceding, -1)
+    neg = F.col("n") - F.col("pos")
+    ordered = sums.select("pos", neg.alias("neg"), F.coalesce(F.sum(neg).over(before), F.lit(0)).alias("neg_below"))
+    wins = F.sum(F.col("pos") * (F.col("neg_below") + F.col("neg") / 2))
+    return ordered.agg(F.try_divide(wins, (F.sum("pos") * F.sum("neg")).cast("double")).alias("roc_auc"))
+
+
+def compare_auc(scored: DataFrame, champion: str, challenger: str, label: str = "repeated_within_window") -> DataFrame:
+    """One row: the AUCs of two scores of the same rows, their difference, its standard error and z.
+
+    A row's placement is the share of the other class that it is on the right side of,
+    ties counting half; an AUC is the mean placement of either class.  So the
+    variance of the difference follows from the rows' differences in placement.
+    """
+    rows = stable(scored.select(F.coalesce(F.col(label).cast("boolean"), F.lit(False)).alias("_y"),
+                                F.col(champion).cast("double").alias("_a"), F.col(challenger).cast("double").alias("_b")))
+    aucs, placed = [], rows
+    for c in ("_a", "_b"):
+        table = stable(score_table(rows, c, "_y"))
+        aucs.append(ranking_metrics(table).select(F.col("roc_auc").alias(f"auc{c}")))
+        over = F.try_divide(F.col("neg_below") + F.col("neg") / 2, F.col("neg_total").cast("double"))
+        under = F.try_divide(F.col("pos_total") - F.col("pos_below") - F.col("pos") / 2, F.col("pos_total").cast("double"))
+        places = table.select(F.col("score").alias(c), over.alias(f"over{c}"), under.alias(f"under{c}"))
+        placed = placed.join(places, c).withColumn(f"place{c}", F.when(F.col("_y"), F.col(f"over{c}")).otherwise(F.col(f"under{c}")))
+    change = F.col("place_b") - F.col("place_a")
+    spread = placed.agg(
+        F.count_if("_y").alias("positives"), F.count_if(~F.col("_y")).alias("negatives"),
+        F.var_samp(F.when(F.col("_y"), change)).alias("_v1"), F.var_samp(F.when(~F.col("_y"), change)).alias("_v0"))
+    error = F.sqrt(F.try_divide(F.col("_v1"), F.col("positives")) + F.try_divide(F.col("_v0"), F.col("negatives")))
+    both = spread.crossJoin(aucs[0]).crossJoin(aucs[1]).withColumn("auc_gain", F.col("auc_b") - F.col("auc_a")).withColumn("standard_error", error)
+    return both.select("positives", "negatives", F.col("auc_a").alias("champion_auc"), F.col("auc_b").alias("challenger_auc"),
+                       "auc_gain", "standard_error", F.try_divide("auc_gain", "standard_error").alias("z"))

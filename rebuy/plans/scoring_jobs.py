@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from rebuy import schemas as S
 from rebuy.functions.columns import has_review_text, mask_customer_id, round_half_even
+from rebuy.operators import cohort as C
+from rebuy.operators import drift
 from rebuy.operators import metrics as M
-from rebuy.operators.published import DEFAULT_VERSION, SentimentModel, score_published
+from rebuy.operators.published import DEFAULT_VERSION, SentimentModel, model_inputs, score_published
 from rebuy.plans.cohort_jobs import built_features as features
 from rebuy.session import job_dir, stable
 from rebuy.sources import snapshots
@@ -219,7 +221,7 @@ def what_if_scores(spark: SparkSession, root: str, version: str = DEFAULT_VERSIO
     edited = {n: F.coalesce(F.col(f"_s_{n}").cast(S.MODEL_INPUT_TYPES[n]), F.col(n)) for n in S.MODEL_INPUTS}
     from rebuy.operators.published import booster_margin, sigmoid
 
-    out = scored.crossJoin(F.broadcast(sc)).withColumn("propensity", sigmoid(booster_margin(trees, version, edited)))
+    out = scored.crossJoin(sc).withColumn("propensity", sigmoid(booster_margin(trees, version, edited)))
     return out.select(
         KEY, "scenario_id", "base_propensity", "propensity",
         (F.col("propensity") - F.col("base_propensity")).alias("delta"),
@@ -293,13 +295,7 @@ def permutation_importance_published(spark: SparkSession, root: str, version: st
 def score_recent_first_buyers(spark: SparkSession, root: str, version: str = DEFAULT_VERSION,
                               window_days: int = S.LABEL_WINDOW_DAYS) -> DataFrame:
     """Score the customers too recent for a label and write the campaign list."""
-    from rebuy.operators import cohort as C
-
-    t = Tables(spark, root)
-    rows = C.feature_columns(
-        C.cohort_rows(t.order_facts(), t.reviews(), window_days, censored=True),
-        [F.col("purchased_at").alias("first_purchased_at")],
-    )
+    t, rows = Tables(spark, root), recent_first_buyers(spark, root, window_days)
     scored = score_published(rows, t.booster_trees(), t.sentiment_terms(), version)
     out = job_dir(spark, "score_recent_first_buyers")
     scored.select(KEY, "first_purchased_at", "review_sentiment", "margin", "propensity").write.mode(
@@ -315,30 +311,36 @@ def approx_score_cutoff(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def approx_roc_auc(spark: SparkSession, root: str, places: int = 6, max_error: float = 0.001) -> DataFrame:
-    """AUC from scores rounded to ``places`` decimals, exact when the bound is not met.
+def approx_roc_auc(spark: SparkSession, root: str) -> DataFrame:
+    """AUC of the published scores within 0.001, without sorting or counting distinct scores."""
+    return M.approx_auc(stable(scored_cohort(spark, root).select("propensity", LABEL)))
 
-    Scores sharing a rounded value count as ties, which moves the AUC by at
-    most half the share of positive-negative pairs inside one bin; that bound
-    is computed alongside, and the exact distinct-score AUC is used instead
-    when it exceeds ``max_error``.
-    """
-    scored = stable(scored_cohort(spark, root).select("propensity", LABEL))
-    binned = scored.withColumn("propensity", F.bround("propensity", places))
-    table = M.score_table(binned, "propensity", LABEL)
-    row = table.groupBy().agg(
-        F.sum(F.col("pos") * F.col("neg")).alias("_same"),
-        F.first("pos_total").alias("_p"),
-        F.first("neg_total").alias("_n"),
-    ).first()
-    if row["_p"] and row["_n"] and row["_same"] / (2.0 * row["_p"] * row["_n"]) <= max_error:
-        return M.ranking_metrics(table).select("roc_auc")
-    return M.ranking_metrics(M.score_table(scored, "propensity", LABEL)).select("roc_auc")
+
+def champion_challenger(spark: SparkSession, root: str, champion: str = "2023-w51", challenger: str = DEFAULT_VERSION) -> DataFrame:
+    """Whether one published version ranks the cohort better than another by more than chance."""
+    t, rows = Tables(spark, root), features(spark, root)
+    for name, version in (("_champion", champion), ("_challenger", challenger)):
+        scored = score_published(rows, t.booster_trees(), t.sentiment_terms(), version)
+        rows = scored.withColumn(name, F.round("propensity", 12)).drop("margin", "propensity", "review_sentiment")
+    return M.compare_auc(rows, "_champion", "_challenger", LABEL)
+
+
+def recent_first_buyers(spark: SparkSession, root: str, window_days: int = S.LABEL_WINDOW_DAYS) -> DataFrame:
+    """Feature rows of the customers too recent for a label, with ``first_purchased_at``."""
+    t = Tables(spark, root)
+    rows = C.cohort_rows(t.order_facts(), t.reviews(), window_days, censored=True)
+    return C.feature_columns(rows, [F.col("purchased_at").alias("first_purchased_at")])
+
+
+def input_drift(spark: SparkSession, root: str, version: str = DEFAULT_VERSION) -> DataFrame:
+    """Compare each model input between the training cohort and the recent first-time buyers."""
+    sentiment = SentimentModel.published(Tables(spark, root).sentiment_terms(), version)
+    groups = [model_inputs(sentiment.score(rows)).withColumn("review_sentiment", F.round("review_sentiment", 6))
+              for rows in (features(spark, root), recent_first_buyers(spark, root))]
+    return drift.input_drift(*groups, S.NUMERIC, S.CATEGORICAL).withColumnsRenamed({"first_nulls": "training_nulls", "second_nulls": "recent_nulls"})
 
 
 def approx_distinct_customers(spark: SparkSession, root: str) -> DataFrame:
     """HyperLogLog++ count of distinct customers with a delivered order (0.5% standard error)."""
-    from rebuy.operators import cohort as C
-
     delivered = C.delivered_orders(Tables(spark, root).order_facts())
     return delivered.agg(F.approx_count_distinct(KEY, rsd=0.005).cast("bigint").alias("customers"))

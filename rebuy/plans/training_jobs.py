@@ -18,12 +18,14 @@ from pyspark.sql import functions as F
 from rebuy import schemas as S
 from rebuy.operators import boosting as B
 from rebuy.operators import design as D
+from rebuy.operators import metrics as M
 from rebuy.operators import sentiment as SM
 from rebuy.operators.published import DEFAULT_VERSION, NEUTRAL_SENTIMENT, SentimentModel
 from rebuy.plans.cohort_jobs import built_features as features
 from rebuy.plans.scoring_jobs import top_list, write_top_list
 from rebuy.plans.sentiment_jobs import fit_sentiment, trained_sentiment
 from rebuy.session import job_dir, stable
+from rebuy.sources import snapshots
 from rebuy.sources.tables import Tables
 
 KEY = "customer_unique_id"
@@ -155,8 +157,6 @@ def out_of_fold_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def compare_class_weights(spark: SparkSession, root: str) -> DataFrame:
-    from rebuy.operators import metrics as M
-
     rows = training_rows(spark, root)
     out = None
     for variant, balanced in (("unweighted", False), ("balanced", True)):
@@ -173,3 +173,16 @@ def scored_sample(spark: SparkSession, root: str) -> DataFrame:
     out = job_dir(spark, "scored_sample")
     write_top_list(top_list(scored, score="oof_propensity").drop("rank"), out)
     return spark.read.parquet(out)
+
+
+def oof_calibration_table(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Mean out-of-fold score against the observed repeat rate by score decile.
+
+    Every call adds its table to ``store``, so that retrains can be compared.
+    """
+    scored = cohort_oof(spark, root)
+    deciles = M.decile_table(stable(M.score_table(scored, "oof_propensity", LABEL)))
+    rate = F.col("positives") / F.col("rows")
+    table = deciles.select("decile", "rows", "positives", "mean_score", rate.alias("repeat_rate"), (F.col("mean_score") - rate).alias("gap"))
+    store = store or job_dir(spark, "oof_calibration")
+    return spark.read.parquet(snapshots.add(table.coalesce(1), store, snapshots.newest(spark, store)[0] + 1))
