@@ -86,8 +86,12 @@ def remove_shared_passages(documents: DataFrame, min_words: int = MIN_WORDS, rem
     """
     columns = [c for c in documents.columns if c != "removed_words"]
     docs = documents.select(*[f"`{c}`" for c in columns]).withColumn("__key", F.xxhash64("doc_id", "text"))
+    owner = F.struct("doc_id", "__key")
+    # Whole copies go at once, so their windows needn't be made and compared.
+    same = docs.where("text <> ''").select("__key", owner.alias("owner"), F.unhex(F.substring(F.sha2("text", 256), 1, 32)).alias("same"))
+    copies = persisted(same.join(in_several(same, "same", F.col("owner")), "same").where("owner <> first").select("__key").distinct())
     groups = persisted(
-        docs.select("__key", F.explode(_with(words(F.col("text")), lambda w: window_groups(w, min_words))).alias("g"))
+        docs.join(copies, "__key", "left_anti").select("__key", F.explode(_with(words(F.col("text")), lambda w: window_groups(w, min_words))).alias("g"))
         .select("__key", "g.*")
     )
     met = in_several(groups, "hash", F.col("__key")).select("hash")
@@ -98,7 +102,6 @@ def remove_shared_passages(documents: DataFrame, min_words: int = MIN_WORDS, rem
             lambda at: F.struct(at.alias("at"), digest(w, at, min_words).alias("digest"))))).alias("w"))
         .select("doc_id", "__key", "w.*")
     )
-    owner = F.struct("doc_id", "__key")
     later = (
         windows.join(in_several(windows, "digest", owner), "digest").where(owner != F.col("first"))
         .groupBy("__key").agg(F.array_sort(F.collect_set("at")).alias("__later"))
@@ -114,8 +117,11 @@ def remove_shared_passages(documents: DataFrame, min_words: int = MIN_WORDS, rem
         copy = (F.size(left) > 0) & (F.size(left) < remains * F.size(parts))
         return F.when(~copy, rest) if remains else rest
 
-    new = F.when(F.col("__later").isNotNull(), _with(spaced_words(F.col("text")), kept))
-    return docs.join(later, "__key", "left").withColumn("__new", new).select(
+    n_words = F.size(words(F.col("text")))
+    whole = F.when(F.col("__copy") & (n_words >= min_words), F.struct(F.lit("").alias("text"), n_words.alias("removed")))
+    new = F.when(F.col("__later").isNotNull(), _with(spaced_words(F.col("text")), kept)).otherwise(whole)
+    marked = docs.join(later, "__key", "left").join(copies.withColumn("__copy", F.lit(True)), "__key", "left")
+    return marked.withColumn("__new", new).select(
         *[F.coalesce("__new.text", "text").alias(c) if c == "text" else F.col(f"`{c}`") for c in columns],
         F.coalesce("__new.removed", F.lit(0)).cast("long").alias("removed_words"),
     )
