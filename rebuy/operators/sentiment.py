@@ -103,8 +103,10 @@ class TermWeights:
 
 def tfidf_rows(ngrams: DataFrame, weights: TermWeights, keep: list[str]) -> DataFrame:
     """One row per (input row, vocabulary term it contains) with the unit-length weight."""
-    vec = weights.vectors(ngrams).withColumn("_w", vector_to_array("tfidf"))
-    pairs = vec.select(*keep, F.posexplode("_w").alias("_index", "weight")).filter(F.col("weight") != 0)
+    # The vectors are sparse, so only terms that a review has become rows.
+    parts = F.unwrap_udt("tfidf")
+    present = F.arrays_zip(parts["indices"].alias("_index"), parts["values"].alias("weight"))
+    pairs = weights.vectors(ngrams).select(*keep, F.inline(present)).filter(F.col("weight") != 0)
     terms = weights.as_table(ngrams.sparkSession).select("_index", "term")
     return pairs.join(F.broadcast(terms), "_index").select(*keep, "term", "weight")
 

@@ -9,6 +9,7 @@ import pytest
 
 from rebuy import schemas as S
 from rebuy.operators import cohort as C
+from rebuy.operators import diagnostics as D
 from rebuy.operators import metrics as M
 from rebuy.plans import cohort_jobs
 
@@ -96,3 +97,38 @@ def test_a_null_region_is_ranked_on_its_own(spark):
     assert {r["region"]: r["roc_auc"] for r in M.ranking_metrics(table, ["region"]).collect()} == {None: 1.0, "x": 0.0}
     top = {r["region"]: r["cutoff"] for r in M.top_decile(table, ["region"]).collect()}
     assert top == {None: pytest.approx(0.82), "x": pytest.approx(0.58)}
+
+
+def table(rows, key):
+    """Rows by their key, without it."""
+    return {r[key]: tuple(v for k, v in r.asDict().items() if k != key) for r in rows.collect()}
+
+
+def test_windows_months_and_regions(spark, orders):
+    delivered = C.delivered_orders(orders)
+    sweep = table(D.label_window_sweep(delivered, [30, 180, 365]), "window_days")
+    assert sweep == {30: (8, 1, 1 / 8), 180: (7, 1, 1 / 7), 365: (0, 0, None)}
+    months = table(D.repeat_rate_by_first_month(C.repeat_label(delivered, 180)), "first_month")
+    assert months == {dt.date(2023, 1, 1): (5, 1, 0.2), dt.date(2023, 2, 1): (1, 0, 0.0), dt.date(2023, 5, 1): (1, 0, 0.0)}
+    assert table(D.repeat_rate_by_state(delivered, 180), "customer_state") == {" sp": (1, 1, 1.0), None: (6, 0, 0.0)}
+
+
+def test_second_purchases_and_customers_left_out(spark, orders):
+    delivered = C.delivered_orders(orders)
+    assert table(D.time_to_second_purchase(C.second_purchase(delivered)), "days") == {9: (1, 1 / 3), 180: (2, 1.0)}
+    left_out = table(D.censored_customers(delivered, 180), "customer_unique_id")
+    assert left_out == {"eve": (DAY + dt.timedelta(days=121), True), "zoe": (DAY + dt.timedelta(days=300), False), "una": (None, False)}
+    assert table(D.tied_first_orders(delivered), "customer_unique_id") == {"cas": (DAY + dt.timedelta(days=5), 3, "c1")}
+
+
+def test_reviews_histories_and_defaults(spark, orders):
+    delivered = C.delivered_orders(orders)
+    several = D.multi_review_first_orders(C.censoring_cohort(delivered, 180), reviews(spark))
+    assert [tuple(r) for r in several.collect()] == [("ann", "a1", 3, 2)]
+    history = table(D.customer_purchase_history(delivered), "customer_unique_id")
+    assert history["fay"] == (1, DAY + dt.timedelta(days=120), DAY + dt.timedelta(days=120), Decimal("10.50"))
+    assert history["cas"][0] == 3 and history["cas"][3] == Decimal("31.50") and history["una"][1] is None
+    rows = C.cohort_rows(orders, reviews(spark), 180)
+    assert table(D.imputation_counts(rows), "column_name") == {
+        "installments": (6, 9), "payment_type": (9, 9), "delivery_days": (9, 9), "is_late_delivery": (9, 9), "review_score": (9, 9),
+        "review_text": (7, 9)}
