@@ -4,11 +4,12 @@ A passage is long enough if it holds a window of so many words that an earlier
 document has, too, and it is the union of all such windows.  So it is found and
 cut to the word, whatever lines and sentences it begins or ends in.
 
-Most windows are unique, so few are compared.  Each one is first known by the
-smallest hash among its short n-grams, which neighbouring windows mostly have in
-common.  Equal windows have equal smallest hashes, so only windows whose smallest
-hash occurs in other documents, too, are compared as a whole.  All steps are
-DataFrame expressions.
+Each text is cut into chunks at places that its own words choose: every window is
+known by its word with the smallest hash, and windows that share this word form
+one chunk.  So equal passages are cut alike wherever they stand.  Chunks that an
+earlier document has go whole.  Only where chunks meet in some words but differ in
+others, at the ends of passages and around changed words, are single windows
+compared.  All steps are DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -22,8 +23,10 @@ from rebuy.llm.common import persisted
 
 #: Fewer words than this in a row are no passage.
 MIN_WORDS = 30
-#: Words in the n-grams by which windows are known, at most.
+#: Words in the n-grams by which chunks find each other, at most.
 GRAM = 10
+#: Bits that hold the place of a word; no string has more words.
+PLACE_BITS = 31
 #: Characters between words.
 BLANKS = " \t\n\x0b\f\r"
 
@@ -43,23 +46,48 @@ def spaced_words(text: Column) -> Column:
     return F.split(F.ltrim(text, F.lit(BLANKS)), r"(?<=\s)(?=\S)")
 
 
-def window_groups(found: Column, size: int) -> Column:
-    """Neighbouring windows of ``size`` words with one smallest hash: ``hash``, first window ``at`` and the one after the last, ``end``."""
+def lowest(values: Column, span: int) -> Column:
+    """For each place the smallest of the ``span`` values from there on, in about log2(span) passes."""
+
+    def merged(by: int) -> Callable[[Column], Column]:
+        return lambda low: F.zip_with(low, F.slice(low, by + 1, F.size(low)), lambda x, y: F.least(x, y))
+
+    reach = 1
+    while reach < span:
+        by = min(reach, span - reach)
+        values, reach = _with(values, merged(by)), reach + by
+    return values
+
+
+def chunks(found: Column, size: int) -> Column:
+    """Neighbouring windows of ``size`` words that have their lowest word in common.
+
+    ``at`` is the first window and ``end`` the one after the last; ``hash`` is that
+    of the n-gram from the lowest word on, which each of the windows holds, and
+    ``content`` that of all their words.
+    """
     gram = min(GRAM, size)
-    n = F.size(found) - size + 1
+    span, n = size - gram + 1, F.size(found) - size + 1
+    place = F.lit((1 << PLACE_BITS) - 1)
+    # The place in the lower bits tells words apart and lets the first of equal ones win.
+    ranked = F.transform(found, lambda w, i: F.xxhash64(w).bitwiseAND(F.lit(-1 << PLACE_BITS)).bitwiseOR(i.cast("long")))
 
-    def runs(low: Column) -> Column:
-        starts = F.filter(F.sequence(F.lit(0), F.size(low) - 1), lambda i: (i == 0) | (F.get(low, i) != F.get(low, i - 1)))
-        return _with(starts, lambda s: F.transform(s, lambda at, k: F.struct(
-            F.get(low, at).alias("hash"), at.alias("at"), F.coalesce(F.get(s, k + 1), F.size(low)).alias("end"))))
+    def begun(low: Column) -> Column:
+        """A lower word counts once a window reaches it, a higher one once the last has left."""
+        return F.transform(low, lambda v, k: F.struct(
+            v.bitwiseAND(place).cast("int").alias("low"),
+            F.when(k == 0, 0).when(v < F.get(low, k - 1), v.bitwiseAND(place) - (span - 1))
+            .otherwise(F.get(low, k - 1).bitwiseAND(place) + 1).cast("int").alias("at")))
 
-    def lowest(grams: Column) -> Column:
-        return F.transform(F.sequence(F.lit(1), F.size(grams) - size + gram), lambda i: F.array_min(F.slice(grams, i, size - gram + 1)))
+    def ended(starts: Column) -> Column:
+        return F.transform(starts, lambda c, k: F.struct(c["low"], c["at"], F.coalesce(F.get(starts, k + 1)["at"], n).alias("end")))
 
-    def hashes(each: Column) -> Column:
-        return F.transform(F.sequence(F.lit(1), F.size(each) - gram + 1), lambda i: F.xxhash64(F.slice(each, i, gram)))
+    def known(c: Column) -> Column:
+        return F.struct(
+            F.xxhash64(F.slice(found, c["low"] + 1, gram)).alias("hash"), c["at"].alias("at"), c["end"].alias("end"),
+            F.xxhash64(F.lit(size), F.slice(found, c["at"] + 1, c["end"] - c["at"] + size - 1)).alias("content"))
 
-    return F.when(n > 0, _with(_with(_with(F.transform(found, lambda w: F.xxhash64(w)), hashes), lowest), runs))
+    return F.when(n > 0, F.transform(_with(_with(F.array_distinct(F.slice(lowest(ranked, span), 1, n)), begun), ended), known))
 
 
 def digest(found: Column, at: Column, size: int) -> Column:
@@ -67,10 +95,10 @@ def digest(found: Column, at: Column, size: int) -> Column:
     return F.unhex(F.substring(F.sha2(F.array_join(F.slice(found, at + 1, size), " "), 256), 1, 32))
 
 
-def in_several(rows: DataFrame, key: str, owner: Column) -> DataFrame:
-    """Each ``key`` that different owners have, with the ``first`` of them."""
-    return persisted(rows.groupBy(key).agg(F.min(owner).alias("first"), F.max(owner).alias("last"))
-                     .where("first <> last").select(key, "first"))
+def in_several(rows: DataFrame, keys: list[str], owner: Column) -> DataFrame:
+    """Each combination of ``keys`` that different owners have, with the ``first`` of them."""
+    return persisted(rows.groupBy(*keys).agg(F.min(owner).alias("first"), F.max(owner).alias("last"))
+                     .where("first <> last").select(*keys, "first"))
 
 
 def remove_shared_passages(documents: DataFrame, min_words: int = MIN_WORDS, remains: float = 0.0) -> DataFrame:
@@ -89,28 +117,42 @@ def remove_shared_passages(documents: DataFrame, min_words: int = MIN_WORDS, rem
     owner = F.struct("doc_id", "__key")
     # Whole copies go at once, so their windows needn't be made and compared.
     same = docs.where("text <> ''").select("__key", owner.alias("owner"), F.unhex(F.substring(F.sha2("text", 256), 1, 32)).alias("same"))
-    copies = persisted(same.join(in_several(same, "same", F.col("owner")), "same").where("owner <> first").select("__key").distinct())
-    groups = persisted(
-        docs.join(copies, "__key", "left_anti").select("__key", F.explode(_with(words(F.col("text")), lambda w: window_groups(w, min_words))).alias("g"))
-        .select("__key", "g.*")
+    copies = persisted(same.join(in_several(same, ["same"], F.col("owner")), "same").where("owner <> first").select("__key").distinct())
+    found = persisted(
+        docs.join(copies, "__key", "left_anti")
+        .select("doc_id", "__key", F.explode(_with(words(F.col("text")), lambda w: chunks(w, min_words))).alias("c"))
+        .select("doc_id", "__key", "c.*")
+    )
+    # Chunks that no other document touches are most; they go no further.
+    met = persisted(
+        found.groupBy("hash")
+        .agg(F.min("__key").alias("a"), F.max("__key").alias("b"), (F.min("content") != F.max("content")).alias("differ"))
+        .where("a <> b").select("hash", "differ")
+    )
+    touched = persisted(found.join(met, "hash"))
+    placed = persisted(
+        touched.join(in_several(touched, ["hash", "content"], owner), ["hash", "content"], "left")
+        .select("__key", "at", "end", "differ", F.coalesce(owner != F.col("first"), F.lit(False)).alias("later"))
     )
-    met = in_several(groups, "hash", F.col("__key")).select("hash")
-    near = groups.join(met, "hash").groupBy("__key").agg(F.collect_set(F.struct("at", "end")).alias("__near"))
+    # The first owner of a chunk stands for all others, so copies aren't compared again.
+    near = placed.where("differ and not later").groupBy("__key").agg(F.collect_set(F.struct("at", "end")).alias("__near"))
     windows = persisted(
         docs.join(near, "__key").select("doc_id", "__key", F.explode(_with(words(F.col("text")), lambda w: F.transform(
             F.flatten(F.transform("__near", lambda g: F.sequence(g["at"], g["end"] - 1))),
             lambda at: F.struct(at.alias("at"), digest(w, at, min_words).alias("digest"))))).alias("w"))
         .select("doc_id", "__key", "w.*")
     )
+    single = windows.join(in_several(windows, ["digest"], owner), "digest").where(owner != F.col("first"))
     later = (
-        windows.join(in_several(windows, "digest", owner), "digest").where(owner != F.col("first"))
-        .groupBy("__key").agg(F.array_sort(F.collect_set("at")).alias("__later"))
+        placed.where("later").select("__key", "at", (F.col("end") + min_words - 1).alias("to"))
+        .unionByName(single.select("__key", "at", (F.col("at") + min_words).alias("to")))
+        .groupBy("__key").agg(F.array_sort(F.collect_set(F.struct("at", "to"))).alias("__later"))
     )
 
     def kept(parts: Column) -> Column:
-        """What lies between the end of one shared window and the start of the next."""
-        ends = F.concat(F.array(F.lit(0)), F.transform("__later", lambda at: at + min_words))
-        starts = F.concat(F.col("__later"), F.array(F.size(parts)))
+        """What lies between the end of one shared stretch and the start of the next; both rise together."""
+        ends = F.concat(F.array(F.lit(0)), F.transform("__later", lambda s: s["to"]))
+        starts = F.concat(F.transform("__later", lambda s: s["at"]), F.array(F.size(parts)))
         gaps = F.filter(F.arrays_zip(ends.alias("end"), starts.alias("start")), lambda g: g["start"] > g["end"])
         left = F.flatten(F.transform(gaps, lambda g: F.slice(parts, g["end"] + 1, g["start"] - g["end"])))
         rest = _with(left, lambda p: F.struct(F.array_join(p, "").alias("text"), (F.size(parts) - F.size(p)).alias("removed")))
