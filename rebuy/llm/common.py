@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rebuy.session import shared_dir
@@ -31,6 +31,23 @@ def persisted(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def frequent_level(counts: DataFrame, size: int) -> Column:
+    """Condition that keeps the rows with the highest ``n``, ``size`` of them at most.
+
+    Rows whose counts differ by less than a twentieth may stay or go together.  Only
+    the sizes of such levels are gathered to find the lowest that fits, a few hundred
+    numbers for any table, so what is collected afterwards is never more than ``size``.
+    """
+    level = F.floor(F.log2("n") * 16)
+    lowest, total = 1 << 30, 0
+    for row in sorted(counts.groupBy(level.alias("level")).agg(F.count("*").alias("rows")).collect(), reverse=True):
+        total += row["rows"]
+        if total > size:
+            break
+        lowest = row["level"]
+    return level >= lowest
+
+
 def map_batches(df: DataFrame, work: Callable[[dict[str, list]], dict[str, list]], schema: str) -> DataFrame:
     """Apply ``work`` to column lists of each Arrow batch; it returns the output columns."""
     from pyspark.sql.pandas.types import to_arrow_schema

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rebuy.llm.common import linked_groups, persisted
+from rebuy.llm.common import frequent_level, linked_groups, persisted
 
 #: A signature has at least so many bits for each n-gram.
 BITS_PER_GRAM = 4
@@ -121,10 +121,8 @@ def frequent_shingles(documents: DataFrame, n: int, kept: int = FREQUENT) -> np.
         if grams:
             yield out()
 
-    top = (
-        documents.select("text").mapInArrow(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-        .orderBy(F.desc("n"), "gram").limit(kept).collect()
-    )
+    counts = persisted(documents.select("text").mapInArrow(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")))
+    top = counts.where(frequent_level(counts, kept)).collect()
     found = np.array([[r["gram"] for r in top], [r["n"] for r in top]], np.int64).view(np.uint64)
     return found[:, np.argsort(found[0])]
 

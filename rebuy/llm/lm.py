@@ -20,13 +20,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rebuy.llm.common import persisted
+from rebuy.llm.common import frequent_level, persisted
 
 #: The token that ends every text; no word is empty.
 END = b""
 #: Frequent words with a class of their own, classes of the others, and length of a class's vector.
 FREQUENT, ENDINGS, WIDTH = 512, 64, 16
-#: Words whose counts every task holds; counts of the others are joined.
+#: Words whose counts every task holds, at most; counts of the others are joined.
 HELD = 200_000
 #: Noise classes drawn for each batch of words.
 NOISE, BATCH = 32, 4096
@@ -178,7 +178,8 @@ def count_corpus(training: DataFrame) -> LanguageModel:
     """Corpus statistics over all training texts."""
     counts = persisted(word_counts(training))
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = counts.orderBy(F.col("word") != F.lit(END), F.desc("n"), "word").limit(HELD).collect()
+    held_words = counts.where(frequent_level(counts, HELD) | (F.col("word") == F.lit(END)))
+    top = sorted(held_words.collect(), key=lambda r: (bytes(r["word"]) != END, -r["n"], bytes(r["word"])))
     held = {bytes(r["word"]): i for i, r in enumerate(top)}
     n = np.array([r["n"] for r in top], np.float64)
     classes = np.array([i if i < FREQUENT else FREQUENT + r["ending"] for i, r in enumerate(top)] or [0], np.int32)

@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 
 from rebuy.llm import lm
+from rebuy.llm.common import frequent_level
 
 
 def made_up_texts(n: int, seed: int) -> list[str]:
@@ -50,3 +51,10 @@ def test_empty_tables(spark):
     assert lm.score(none, model).count() == 0
     row = lm.score(spark.createDataFrame([(1, "a b")], "doc_id long, text string"), model).first()
     assert (row["n_tokens"], row["n_known"], row["log_counts"]) == (3, 0, 0.0) and row["score"] < 0
+
+
+def test_only_the_most_frequent_are_kept_and_never_too_many(spark):
+    counts = spark.createDataFrame([(n,) for n in [1] * 50 + [2] * 20 + [7] * 5 + [100, 100, 9000]], "n long")
+    for size, kept in ((1000, 78), (77, 28), (28, 28), (27, 8), (3, 3), (2, 1), (0, 0)):
+        assert counts.where(frequent_level(counts, size)).count() == kept
+    assert counts.limit(0).where(frequent_level(counts.limit(0), 5)).count() == 0
