@@ -141,6 +141,35 @@ def test_values_that_differ_by_little_can_be_split(spark):
     assert len(scored) == 2 and all((r["p"] > 0.5) == r["label"] for r in scored)
 
 
+def test_hundreds_of_trees_score_without_a_larger_plan(spark, capsys):
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(50, 3))
+    trees = [{0: (int(f), float(t), 1, 2, None), 1: (None, None, None, None, float(a)), 2: (None, None, None, None, float(b))}
+             for f, t, a, b in zip(rng.integers(0, 3, 400), *rng.normal(size=(3, 400)))]
+    model = B.BoostedTrees(-1.0, 0.05, trees)
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "i int, x array<double>")
+    got = {r["i"]: r["m"] for r in rows.select("i", model.margin("x").alias("m")).collect()}
+    want = [-1 + 0.05 * sum(t[1 if v[t[0][0]] <= t[0][1] else 2][4] for t in trees) for v in x]
+    assert [got[i] for i in range(50)] == pytest.approx(want)
+    sizes = []
+    for n in (1, 400):
+        rows.select(model.margin("x", n).alias("m")).explain()
+        sizes.append(len(capsys.readouterr().out))
+    assert sizes[1] < sizes[0] + 50
+
+
+def test_weightings_fitted_together_equal_separate_fits(spark):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(900, 2))
+    y = rng.random(900) < np.where(x[:, 0] > 0.5, 0.5, 0.1)
+    rows = spark.createDataFrame([(a.tolist(), int(b), i % 2, i // 2 % 8 == 0) for i, (a, b) in enumerate(zip(x, y))],
+                                 "x array<double>, label int, fold int, held boolean")
+    data = rows.select(array_to_vector("x").alias("features"), "label", "fold", "held")
+    params = B.BoostParams(max_trees=6, patience=9)
+    both = B.fit_folds(data, 2, params, holdout="held", balanced=(False, True))
+    assert both == [m for b in (False, True) for m in B.fit_folds(data, 2, params, holdout="held", balanced=b)]
+
+
 def test_early_stopping_waits_for_a_run_of_useless_trees():
     assert not B._should_stop([5.0, 4.0, 4.0, 4.0], 3, 0.1)
     assert B._should_stop([5.0, 4.0, 4.0, 3.95, 4.2], 3, 0.1)
