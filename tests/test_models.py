@@ -285,6 +285,26 @@ def test_published_margin_follows_default_direction(spark):
     assert got == [2.0, -2.0, -2.0]
 
 
+def test_published_trees_score_without_a_larger_plan(spark, capsys):
+    # Made-up trees: a numeric split whose nulls go left, and below it one by category.
+    def nodes(trees):
+        return [row for t in range(trees) for row in [
+            ("m", t, 0, "delivery_days", 5.0 + t, None, True, 1, 2, None, 9.0), ("m", t, 1, None, None, None, None, None, None, 0.25 * t, 5.0),
+            ("m", t, 2, "payment_type", None, "boleto", False, 3, 4, None, 4.0), ("m", t, 3, None, None, None, None, None, None, -1.0, 2.0),
+            ("m", t, 4, None, None, None, None, None, None, 3.0, 2.0)]]
+
+    values = [(d, p) for d in (None, 1, 5, 6, 40, 300) for p in (None, "boleto", "voucher")]
+    rows = spark.createDataFrame([(i, *v) for i, v in enumerate(values)], "i int, delivery_days bigint, payment_type string")
+    sizes = []
+    for n in (1, 90):
+        scored = rows.select("i", booster_margin(spark.createDataFrame(nodes(n), S.BOOSTER_TREES_SCHEMA), "m").alias("m"))
+        want = [sum(0.25 * t if d is None or d <= 5 + t else -1.0 if p == "boleto" else 3.0 for t in range(n)) for d, p in values]
+        assert [r["m"] for r in scored.orderBy("i").collect()] == want
+        scored.explain()
+        sizes.append(len(capsys.readouterr().out))
+    assert sizes[1] < sizes[0] + 50
+
+
 def test_published_sentiment_equals_its_formula(spark):
     # A made-up vocabulary and reviews.
     terms = [(None, None, 0.3), ("bom", 1.5, 2.0), ("muito bom", 2.5, 1.0), ("ruim", 2.0, -3.0), ("zero", None, 9.0)]
