@@ -133,6 +133,19 @@ def test_fold_models_equal_separate_fits(spark):
     assert balanced.validation_log_loss == pytest.approx(own.validation_log_loss, abs=1e-6)
 
 
+def test_inputs_with_few_bins_are_added_up_together():
+    rng = np.random.default_rng(6)
+    sizes = [5, 1200, 2, 12, 7]
+    codes = [rng.integers(0, n, 500).astype(np.uint16 if n > 256 else np.uint8) for n in sizes]
+    cells = B.Cells(sizes)
+    joined = cells.join(codes)
+    assert len(joined) == 2
+    values = rng.integers(-9, 9, 500)
+    sums = np.concatenate([np.bincount(c, values, b - a) for c, a, b in zip(joined, cells.bounds, cells.bounds[1:])])
+    for found, code, n in zip(cells.by_column(sums[None]), codes, sizes):
+        assert found[0].tolist() == np.bincount(code, values, n).tolist()
+
+
 def test_values_that_differ_by_little_can_be_split(spark):
     rows = spark.createDataFrame([([1000.0 + 4 * (i % 2), 7.0], i % 2) for i in range(100)], "x array<double>, label int")
     model = B.fit(rows.select(array_to_vector("x").alias("features"), "label"), B.BoostParams(max_trees=2))
