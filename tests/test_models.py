@@ -71,6 +71,22 @@ def test_one_hot_levels_sorted_with_null_last(spark):
     assert [r["v"] for r in got][:2] == [[0.0, 0.0, 1.0, 0.0], [0.0, 0.0, 0.0, 1.0]]
 
 
+def test_a_level_is_looked_up_once_however_many_there_are(spark):
+    rows = spark.createDataFrame([("b",), ("zz",), (None,)], "c string")
+    few, many = (D.one_hot("c", [*"abcdefghijklmnopqrst"[:n], None]) for n in (2, 20))
+    assert [r[0] for r in rows.select(few).collect()] == [[0.0, 1.0, 0.0], [0.0, 0.0, 0.0], [0.0, 0.0, 1.0]]
+    assert [r[0] for r in rows.select(D.one_hot("c", ["a", "b"])).collect()] == [[0.0, 1.0], [0.0, 0.0], [0.0, 0.0]]
+    assert [r[0] for r in rows.select(D.one_hot("c", [None])).collect()] == [[0.0], [0.0], [1.0]]
+    assert str(few).count("WHEN") == str(many).count("WHEN")
+
+
+def test_booster_learns_the_same_from_arrays_and_vectors(spark):
+    rows = spark.createDataFrame([([float(i % 2), float(i % 7)], int(i % 7 > 3)) for i in range(300)], "features array<double>, label int")
+    vectors = rows.select(array_to_vector("features").alias("features"), "label")
+    params = B.BoostParams(max_trees=3)
+    assert B.fit(rows, params, flags=1) == B.fit(vectors, params, flags=1)
+
+
 def test_booster_finds_a_planted_signal(spark, sf001):
     rows = D.model_ready(CJ.features(spark, sf001))
     median = rows.approxQuantile("first_order_value", [0.5], 0.0)[0]
