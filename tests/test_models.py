@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from rebuy import schemas as S
 from rebuy.operators import boosting as B
 from rebuy.operators import design as D
+from rebuy.operators import metrics as M
 from rebuy.operators import sentiment as SM
 from rebuy.operators.explain import TreeExplainer
 from rebuy.operators.importance import permutation_importance, with_donors, with_index
-from rebuy.operators.published import SentimentModel, booster_margin
+from rebuy.operators.published import SentimentModel, booster_margin, swapped_margins
 from rebuy.plans import cohort_jobs as CJ
 from rebuy.plans import scoring_jobs as SJ
 from rebuy.plans import training_jobs as TJ
@@ -366,3 +367,21 @@ def test_a_planted_input_is_the_most_important(spark):
 
     drops = [auc(0.3 * x[:, 0] + 2 * x[:, 1]) - auc(0.3 * x[:, 0] + 2 * rng.permutation(x[:, 1])) for _ in range(40)]
     assert found[0]["importance"] == pytest.approx(np.mean(drops), abs=0.03)
+
+
+def test_inputs_swapped_together_are_scored_and_ranked_as_one_by_one(spark, sf001, monkeypatch):
+    trees = Tables(spark, sf001).booster_trees()
+    rows = SJ.scored_cohort(spark, sf001).select(*S.MODEL_INPUTS, F.col("repeated_within_window").alias("y")).limit(400)
+    swapped = ["review_sentiment", "customer_state", "first_order_value"]
+    variants = with_donors(with_index(rows), swapped, 2, 7).persist()
+    assert variants.count() == 2 * rows.count()
+    # Rounding makes scores tie; small blocks and many ranges make tasks merge them.
+    margins = F.transform(swapped_margins(trees, swapped, F.col("_donor")), lambda m: F.round(m, 2))
+    monkeypatch.setattr(M, "BLOCK_ROWS", 50)
+    found = {(r["_r"], r["at"]): r["roc_auc"] for r in M.auc_of_each(variants.withColumn("s", margins), "s", "y", "_r", [-4.0, -3.5, -3.0]).collect()}
+    assert len(found) == 6
+    for at, name in enumerate(swapped):
+        inputs = {n: F.col("_donor")[n] if n == name else F.col(n) for n in S.MODEL_INPUTS}
+        one = variants.withColumn("s", F.round(booster_margin(trees, inputs=inputs), 2))
+        for r in M.ranking_metrics(M.score_table(one, "s", "y", ["_r"]), ["_r"]).collect():
+            assert found[r["_r"], at] == pytest.approx(r["roc_auc"], abs=1e-12)
