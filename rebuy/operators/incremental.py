@@ -27,38 +27,37 @@ KEY = C.KEY
 
 def affected_customers(all_orders: DataFrame, new_orders: DataFrame | None, new_reviews: DataFrame | None,
                        old_end: DataFrame, new_end: DataFrame, window_days: int) -> DataFrame:
-    """Distinct customer ids (null included) whose feature rows may change."""
-    delivered = C.delivered_orders(all_orders)
-    parts = []
-    if new_orders is not None:
-        parts.append(C.delivered_orders(new_orders).select(KEY))
-    if new_reviews is not None:
-        ids = new_reviews.select("order_id").distinct()
-        parts.append(delivered.join(ids, "order_id", "left_semi").select(KEY))
+    """Distinct customer ids (null included) whose feature rows may change.
+
+    ``all_orders`` may leave out ``new_orders``, whose customers count anyway.
+    """
     bounds = old_end.select(F.col("dataset_end").alias("_old")).crossJoin(
         new_end.select(F.col("dataset_end").alias("_new"))
     )
     old_cut = F.coalesce(F.col("_old") - days(window_days), F.lit(None))
     new_cut = F.col("_new") - days(window_days)
-    admitted = delivered.crossJoin(F.broadcast(bounds)).filter(
-        (F.col("purchased_at") <= new_cut) & (old_cut.isNull() | (F.col("purchased_at") > old_cut))
-    )
-    parts.append(admitted.select(KEY))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    admitted = (F.col("purchased_at") <= new_cut) & (old_cut.isNull() | (F.col("purchased_at") > old_cut))
+    orders = C.delivered_orders(all_orders).crossJoin(F.broadcast(bounds)).select(KEY, "order_id", admitted.alias("_hit"))
+    if new_reviews is not None:
+        # Both reasons are checked in one pass over the orders.
+        ids = new_reviews.select("order_id").distinct().withColumn("_reviewed", F.lit(True))
+        orders = orders.join(ids, "order_id", "left").withColumn("_hit", F.col("_hit") | F.col("_reviewed").isNotNull())
+    out = orders.filter("_hit").select(KEY)
+    if new_orders is not None:
+        out = out.unionByName(C.delivered_orders(new_orders).select(KEY))
     return out.distinct()
 
 
 def merge_features(stored: DataFrame, all_orders: DataFrame, reviews: DataFrame, affected: DataFrame,
-                   window_days: int, rebuild=None) -> DataFrame:
+                   window_days: int, rebuild=None, end: DataFrame | None = None) -> DataFrame:
     """Stored rows of unaffected customers plus affected customers rebuilt from all their rows.
 
     ``rebuild(orders, reviews, end)`` builds feature rows (default: the
-    labelled cohort).  The dataset end always comes from all delivered rows.
+    labelled cohort).  The dataset end comes from all delivered rows, unless
+    ``end`` has it already.
     """
     rebuild = rebuild or (lambda o, r, e: C.customer_features(o, r, window_days, end=e))
-    end = C.dataset_end(C.delivered_orders(all_orders))
+    end = C.dataset_end(C.delivered_orders(all_orders)) if end is None else end
     hit = affected.select(F.col(KEY).alias("_k"))
     orders = all_orders.join(hit, all_orders[KEY].eqNullSafe(hit["_k"]), "left_semi")
     rebuilt = rebuild(orders, reviews, end)

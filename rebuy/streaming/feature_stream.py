@@ -22,12 +22,12 @@ is replayed after its snapshot was published leaves the table as it is.
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
 from rebuy import schemas as S
 from rebuy.operators import cohort as C
@@ -69,18 +69,20 @@ class FeatureStream:
         # Folders that this run has written, and those among them that its last batch replaced.
         self.written: set[str] = set()
         self.replaced: set[str] = set()
+        # The last batch that this run has merged, and the dataset end after it.
+        self.merged: tuple[int, DataFrame] | None = None
 
     def _landing(self, kind: str) -> str:
         return f"{self.folder}/landing/{kind}"
 
-    def _landed(self, kind: str, schema: T.StructType, upto: int) -> DataFrame:
-        """Rows landed by batches up to ``upto`` (partition-pruned on the batch number)."""
+    def _landed(self, kind: str, schema: T.StructType, first: int, last: int) -> DataFrame:
+        """Rows landed by batches ``first`` to ``last`` (partition-pruned on the batch number)."""
+        if last < first:
+            # With a limit of 0 Spark knows that there are no rows, and plans no joins with them.
+            return self.spark.createDataFrame([], schema).limit(0)
         full = T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType())])
-        try:
-            df = self.spark.read.schema(full).parquet(self._landing(kind))
-        except AnalysisException:
-            return self.spark.createDataFrame([], schema)
-        return df.filter(F.col("batch") <= F.lit(upto)).drop("batch")
+        df = self.spark.read.schema(full).parquet(self._landing(kind))
+        return df.filter(F.col("batch").between(first, last)).drop("batch")
 
     def bucket(self) -> Column:
         """The bucket of a row's customer; null is one customer."""
@@ -105,21 +107,29 @@ class FeatureStream:
         new_reviews = batch.filter(F.col("r").isNotNull()).select("r.*")
         for kind, rows in ((ORDER, new_orders), (REVIEW, new_reviews)):
             rows.write.mode("overwrite").parquet(f"{self._landing(kind)}/batch={batch_id}")
-        orders_now = self._landed(ORDER, order_schema, batch_id)
-        orders_before = self._landed(ORDER, order_schema, batch_id - 1)
-        reviews_now = self._landed(REVIEW, review_schema, batch_id)
-        old_end = C.dataset_end(C.delivered_orders(orders_before))
-        new_end = C.dataset_end(C.delivered_orders(orders_now))
-        affected = stable(I.affected_customers(orders_now, new_orders, new_reviews, old_end, new_end, self.window_days))
+        orders_now = self._landed(ORDER, order_schema, 0, batch_id)
+        orders_before = self._landed(ORDER, order_schema, 0, batch_id - 1)
+        reviews_now = self._landed(REVIEW, review_schema, 0, batch_id)
+        if self.merged is not None and self.merged[0] == batch_id - 1:
+            old_end = self.merged[1]
+        else:
+            old_end = stable(C.dataset_end(C.delivered_orders(orders_before)))
+        landed_end = C.dataset_end(C.delivered_orders(self._landed(ORDER, order_schema, batch_id, batch_id)))
+        new_end = stable(old_end.unionByName(landed_end).agg(F.max("dataset_end").alias("dataset_end")))
+        # Unlike a checkpoint, a table has a size by which Spark chooses its joins: few customers are broadcast.
+        listed = f"{self.folder}/{uuid.uuid4().hex}"
+        I.affected_customers(orders_before, new_orders, new_reviews, old_end, new_end, self.window_days).write.parquet(listed)
+        affected = self.spark.read.schema(orders_now.select(C.KEY).schema).parquet(listed)
         touched = sorted(r[0] for r in affected.select(self.bucket()).distinct().collect())
         before = snapshots.bucket_folders(self.spark, self.folder)
         previous = self.current(touched)
-        merged = I.merge_features(previous, orders_now, reviews_now, affected, self.window_days, self.rebuild)
+        merged = I.merge_features(previous, orders_now, reviews_now, affected, self.window_days, self.rebuild, new_end)
         path = snapshots.add(merged.withColumn(snapshots.BUCKET, self.bucket()), self.folder, batch_id, touched)
-        for folder in self.replaced:
+        for folder in (listed, *self.replaced):
             snapshots.remove(self.spark, folder)
         self.replaced = {before[b] for b in touched if b in before} & self.written
         self.written |= {f"{path}/{snapshots.BUCKET}={b}" for b in touched}
+        self.merged = batch_id, new_end
 
     def run(self, orders: DataFrame, reviews: DataFrame, available_now: bool = True):
         """Start the stream (all available input, then stop, when ``available_now``)."""

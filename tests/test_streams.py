@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rebuy.plans import cohort_jobs as CJ
 from rebuy.plans import stream_jobs as SJ
 from rebuy import schemas as S
-from rebuy.operators.incremental import change_counts
+from rebuy.operators.incremental import affected_customers, change_counts
 from rebuy.sources import snapshots
 from rebuy.streaming.feature_stream import tagged_stream
 
@@ -98,6 +98,19 @@ def test_changed_customers_are_counted_exactly(spark):
     assert tuple(change_counts(after, after).first()) == (0, 0, 5)
 
 
+def test_customers_to_rebuild_are_found_in_one_pass_over_the_orders(spark):
+    folder = tempfile.mkdtemp(prefix="orders-") + "/orders"
+    rows = [("admitted", "1", "2022-03-01"), ("reviewed", "2", "2020-01-01"), (None, "3", "2020-01-01"), ("untimed", "4", None),
+            ("early", "5", "2020-01-01"), ("early", None, "2020-01-01"), ("recent", "6", "2022-12-01"), ("reviewed", "2", "2020-01-01")]
+    table = spark.createDataFrame(rows, "customer_unique_id string, order_id string, at string")
+    table.selectExpr("*", "cast(at as timestamp_ntz) purchased_at", "'delivered' order_status").write.parquet(folder)
+    reviews = spark.createDataFrame([("2",), ("2",), ("3",), ("4",), (None,), ("no order",)], "order_id string")
+    old, new = (spark.sql(f"select timestamp_ntz'{day}' dataset_end") for day in ("2022-06-01", "2022-12-01"))
+    found = affected_customers(spark.read.parquet(folder), None, reviews, old, new, S.LABEL_WINDOW_DAYS)
+    assert sorted(str(r[0]) for r in found.collect()) == ["None", "admitted", "reviewed", "untimed"]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 1
+
+
 def test_a_batch_rewrites_only_buckets_of_its_customers(spark, odd):
     orders = spark.read.schema(S.ORDER_FACTS_SCHEMA).parquet(os.path.join(odd, "order_facts.parquet"))
     reviews = spark.read.schema(S.ORDER_REVIEWS_SCHEMA).parquet(os.path.join(odd, "order_reviews.parquet"))
