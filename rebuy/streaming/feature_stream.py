stream_first_order_scores: read a streamed batch only to land it

Symptom: A batch was read again after its rows had been written to the landing folder.
Evidence: Spark runs a streamed batch anew for each use and reads all columns of both sources, though the search for changed customers needs two columns of the orders.
Fix: The batch is only read to land its orders and reviews; everything after that reads the landed rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1172 -> 877 s, shuffle 5.45 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 6.95 -> 4.33 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 571 -> 201 MB; at 6 GB of input CPU 7274 -> 5676 s, shuffle 67.50 -> 55.91 GB, spill 0.10 -> 0.10 GB, read 74.79 -> 56.16 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 1210 -> 1210 MB; with hot keys, at 1 GB of input CPU 1250 -> 940 s, shuffle 5.45 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 6.95 -> 4.33 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 571 -> 201 MB.

@@ -103,10 +103,12 @@ class FeatureStream:
     def _merge(self, batch: DataFrame, batch_id: int) -> None:
         order_schema = T.StructType(batch.schema["o"].dataType.fields)
         review_schema = T.StructType(batch.schema["r"].dataType.fields)
-        new_orders = batch.filter(F.col("o").isNotNull()).select("o.*")
-        new_reviews = batch.filter(F.col("r").isNotNull()).select("r.*")
-        for kind, rows in ((ORDER, new_orders), (REVIEW, new_reviews)):
+        for kind, side in ((ORDER, "o"), (REVIEW, "r")):
+            rows = batch.filter(F.col(side).isNotNull()).select(f"{side}.*")
             rows.write.mode("overwrite").parquet(f"{self._landing(kind)}/batch={batch_id}")
+        # Each use of a streamed batch reads both sources in full, so all else reads what has landed.
+        new_orders = self._landed(ORDER, order_schema, batch_id, batch_id)
+        new_reviews = self._landed(REVIEW, review_schema, batch_id, batch_id)
         orders_now = self._landed(ORDER, order_schema, 0, batch_id)
         orders_before = self._landed(ORDER, order_schema, 0, batch_id - 1)
         reviews_now = self._landed(REVIEW, review_schema, 0, batch_id)
@@ -114,8 +116,7 @@ class FeatureStream:
             old_end = self.merged[1]
         else:
             old_end = stable(C.dataset_end(C.delivered_orders(orders_before)))
-        landed_end = C.dataset_end(C.delivered_orders(self._landed(ORDER, order_schema, batch_id, batch_id)))
-        new_end = stable(old_end.unionByName(landed_end).agg(F.max("dataset_end").alias("dataset_end")))
+        new_end = stable(old_end.unionByName(C.dataset_end(C.delivered_orders(new_orders))).agg(F.max("dataset_end").alias("dataset_end")))
         # Unlike a checkpoint, a table has a size by which Spark chooses its joins: few customers are broadcast.
         listed = f"{self.folder}/{uuid.uuid4().hex}"
         I.affected_customers(orders_before, new_orders, new_reviews, old_end, new_end, self.window_days).write.parquet(listed)

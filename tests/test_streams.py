@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from rebuy.plans import cohort_jobs as CJ
 from rebuy.plans import stream_jobs as SJ
 from rebuy import schemas as S
+from rebuy.operators import incremental
 from rebuy.operators.incremental import affected_customers, change_counts
 from rebuy.sources import snapshots
 from rebuy.streaming.feature_stream import tagged_stream
@@ -98,6 +99,22 @@ def test_changed_customers_are_counted_exactly(spark):
     assert tuple(change_counts(after, after).first()) == (0, 0, 5)
 
 
+def test_a_batch_is_read_only_to_land_it(spark, odd, monkeypatch):
+    orders = spark.read.schema(S.ORDER_FACTS_SCHEMA).parquet(os.path.join(odd, "order_facts.parquet"))
+    reviews = spark.read.schema(S.ORDER_REVIEWS_SCHEMA).parquet(os.path.join(odd, "order_reviews.parquet"))
+    stream = SJ.feature_stream(spark, tempfile.mkdtemp(prefix="stream-state-"))
+    files = []
+
+    def watched(before, new_orders, new_reviews, *rest):
+        files.extend([new_orders.inputFiles(), new_reviews.inputFiles()])
+        return affected_customers(before, new_orders, new_reviews, *rest)
+
+    monkeypatch.setattr(incremental, "affected_customers", watched)
+    stream.process(tagged_stream(orders, reviews), 0)
+    assert all(files) and all(stream.folder in f for some in files for f in some)
+    assert same_rows(stream.current(), CJ.features(spark, odd))
+
+
 def test_customers_to_rebuild_are_found_in_one_pass_over_the_orders(spark):
     folder = tempfile.mkdtemp(prefix="orders-") + "/orders"
     rows = [("admitted", "1", "2022-03-01"), ("reviewed", "2", "2020-01-01"), (None, "3", "2020-01-01"), ("untimed", "4", None),
