@@ -49,17 +49,21 @@ def affected_customers(all_orders: DataFrame, new_orders: DataFrame | None, new_
 
 
 def merge_features(stored: DataFrame, all_orders: DataFrame, reviews: DataFrame, affected: DataFrame,
-                   window_days: int, rebuild=None, end: DataFrame | None = None) -> DataFrame:
+                   window_days: int, rebuild=None, end: DataFrame | None = None,
+                   new_orders: DataFrame | None = None) -> DataFrame:
     """Stored rows of unaffected customers plus affected customers rebuilt from all their rows.
 
     ``rebuild(orders, reviews, end)`` builds feature rows (default: the
     labelled cohort).  The dataset end comes from all delivered rows, unless
-    ``end`` has it already.
+    ``end`` has it already.  ``all_orders`` may leave out ``new_orders``, whose
+    customers are all affected, so that these need no join.
     """
     rebuild = rebuild or (lambda o, r, e: C.customer_features(o, r, window_days, end=e))
     end = C.dataset_end(C.delivered_orders(all_orders)) if end is None else end
     hit = affected.select(F.col(KEY).alias("_k"))
     orders = all_orders.join(hit, all_orders[KEY].eqNullSafe(hit["_k"]), "left_semi")
+    if new_orders is not None:
+        orders = orders.unionByName(C.delivered_orders(new_orders))
     rebuilt = rebuild(orders, reviews, end)
     kept = stored.join(hit, stored[KEY].eqNullSafe(hit["_k"]), "left_anti")
     return kept.unionByName(rebuilt.select(*stored.columns))

@@ -109,7 +109,6 @@ class FeatureStream:
         # Each use of a streamed batch reads both sources in full, so all else reads what has landed.
         new_orders = self._landed(ORDER, order_schema, batch_id, batch_id)
         new_reviews = self._landed(REVIEW, review_schema, batch_id, batch_id)
-        orders_now = self._landed(ORDER, order_schema, 0, batch_id)
         orders_before = self._landed(ORDER, order_schema, 0, batch_id - 1)
         reviews_now = self._landed(REVIEW, review_schema, 0, batch_id)
         if self.merged is not None and self.merged[0] == batch_id - 1:
@@ -120,11 +119,11 @@ class FeatureStream:
         # Unlike a checkpoint, a table has a size by which Spark chooses its joins: few customers are broadcast.
         listed = f"{self.folder}/{uuid.uuid4().hex}"
         I.affected_customers(orders_before, new_orders, new_reviews, old_end, new_end, self.window_days).write.parquet(listed)
-        affected = self.spark.read.schema(orders_now.select(C.KEY).schema).parquet(listed)
+        affected = self.spark.read.schema(new_orders.select(C.KEY).schema).parquet(listed)
         touched = sorted(r[0] for r in affected.select(self.bucket()).distinct().collect())
         before = snapshots.bucket_folders(self.spark, self.folder)
         previous = self.current(touched)
-        merged = I.merge_features(previous, orders_now, reviews_now, affected, self.window_days, self.rebuild, new_end)
+        merged = I.merge_features(previous, orders_before, reviews_now, affected, self.window_days, self.rebuild, new_end, new_orders)
         path = snapshots.add(merged.withColumn(snapshots.BUCKET, self.bucket()), self.folder, batch_id, touched)
         for folder in (listed, *self.replaced):
             snapshots.remove(self.spark, folder)

@@ -115,6 +115,21 @@ def test_a_batch_is_read_only_to_land_it(spark, odd, monkeypatch):
     assert same_rows(stream.current(), CJ.features(spark, odd))
 
 
+def test_a_first_batch_is_not_joined_with_its_own_customers(spark, odd, monkeypatch):
+    orders = spark.read.schema(S.ORDER_FACTS_SCHEMA).parquet(os.path.join(odd, "order_facts.parquet"))
+    reviews = spark.read.schema(S.ORDER_REVIEWS_SCHEMA).parquet(os.path.join(odd, "order_reviews.parquet"))
+    stream, add, plans = SJ.feature_stream(spark, tempfile.mkdtemp(prefix="stream-state-")), snapshots.add, []
+
+    def watched(table, *rest):
+        plans.append(table._jdf.queryExecution().optimizedPlan().toString())
+        return add(table, *rest)
+
+    monkeypatch.setattr(snapshots, "add", watched)
+    stream.process(tagged_stream(orders, reviews), 0)
+    assert len(plans) == 1 and "LeftSemi" not in plans[0] and "LeftAnti" not in plans[0]
+    assert same_rows(stream.current(), CJ.features(spark, odd))
+
+
 def test_customers_to_rebuild_are_found_in_one_pass_over_the_orders(spark):
     folder = tempfile.mkdtemp(prefix="orders-") + "/orders"
     rows = [("admitted", "1", "2022-03-01"), ("reviewed", "2", "2020-01-01"), (None, "3", "2020-01-01"), ("untimed", "4", None),
